@@ -39,7 +39,9 @@ class SnapshotStore:
         return f"{self.ledger_path(ledger)}/{AS_OF}={as_date(as_of).isoformat()}"
 
     def exists(self, ledger: str, as_of) -> bool:
-        return fs.exists(self.spark, self.path(ledger, as_of))
+        """Whether a committed snapshot exists: a folder that no unfinished write occupies."""
+        names = fs.list_names(self.spark, self.path(ledger, as_of))
+        return "_SUCCESS" in names or (bool(names) and "_temporary" not in names)
 
     def dates(self, ledger: str) -> list[dt.date]:
         """Committed as-of dates of a ledger, oldest first."""
@@ -55,12 +57,18 @@ class SnapshotStore:
         return self.spark.read.schema(schema).parquet(self.path(ledger, as_of))
 
     def write(self, ledger: str, as_of, df: DataFrame) -> None:
-        """Write (or replace) the snapshot of one date."""
-        self.write_dates(ledger, df.withColumn(AS_OF, F.lit(as_date(as_of))))
+        """Write (or replace) the snapshot of one date; an empty snapshot still exists."""
+        df.write.mode("overwrite").parquet(self.path(ledger, as_of))
 
-    def write_dates(self, ledger: str, df: DataFrame) -> None:
-        """Write several dates at once from a frame with an ``as_of`` date column."""
+    def write_dates(self, ledger: str, df: DataFrame, expected=()) -> None:
+        """Write several dates at once from a frame with an ``as_of`` date column.
+
+        Dates in ``expected`` that received no row are written as empty snapshots.
+        """
         (df.write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(AS_OF)
            .parquet(self.ledger_path(ledger)))
+        for as_of in expected:
+            if not self.exists(ledger, as_of):
+                self.write(ledger, as_of, df.drop(AS_OF).limit(0))
