@@ -53,19 +53,20 @@ def limb_names(prefix: str) -> list[str]:
     return [f"{prefix}{i}" for i in range(LIMBS)]
 
 
-def to_limbs(text: Column, sign: Column | int | None = None) -> list[Column]:
-    """Limbs of a validated, optionally '-'-signed digit string, least significant first.
-
-    ``sign`` (1 or -1, or a column of those) multiplies the amount. NULL text gives
-    NULL limbs, which sums skip.
-    """
+def _split_columns(text: Column, sign: Column | int | None) -> tuple[Column, Column]:
+    """(zero-padded magnitude, factor) of a validated, optionally '-'-signed digit string."""
     negative = text.startswith("-")
     magnitude = F.when(negative, text.substr(F.lit(2), F.length(text))).otherwise(text)
-    padded = F.when(F.length(magnitude) <= MAX_DIGITS, F.lpad(magnitude, MAX_DIGITS, "0")) \
+    padded = F.when(magnitude.isNull() | (F.length(magnitude) <= MAX_DIGITS),
+                    F.lpad(magnitude, MAX_DIGITS, "0")) \
         .otherwise(F.raise_error(F.concat(F.lit("amount too long: "), text)))
     factor = F.when(negative, F.lit(-1)).otherwise(F.lit(1))
     if sign is not None:
         factor = factor * (sign if isinstance(sign, Column) else F.lit(sign))
+    return padded, factor
+
+
+def _limbs_of(padded: Column, factor: Column) -> list[Column]:
     out = []
     for i in range(LIMBS):
         if i < LIMBS - 1:
@@ -76,11 +77,25 @@ def to_limbs(text: Column, sign: Column | int | None = None) -> list[Column]:
     return out
 
 
+def to_limbs(text: Column, sign: Column | int | None = None) -> list[Column]:
+    """Limbs of a validated, optionally '-'-signed digit string, least significant first.
+
+    ``sign`` (1 or -1, or a column of those) multiplies the amount. NULL text gives
+    NULL limbs, which sums skip.
+    """
+    return _limbs_of(*_split_columns(text, sign))
+
+
 def with_limbs(df: DataFrame, keep: Sequence[str], text: str, sign: str | None = None,
                prefix: str = "_l") -> DataFrame:
-    """Project ``keep`` plus the limbs of column ``text`` (times column ``sign``)."""
-    limbs = to_limbs(F.col(text), F.col(sign) if sign else None)
-    return df.select(*keep, *[c.alias(n) for c, n in zip(limbs, limb_names(prefix))])
+    """Project ``keep`` plus the limbs of column ``text`` (times column ``sign``).
+
+    The padded text is projected first so that its validation runs once per row.
+    """
+    padded, factor = _split_columns(F.col(text), F.col(sign) if sign else None)
+    staged = df.select(*keep, padded.alias("_pad"), factor.alias("_factor"))
+    limbs = _limbs_of(F.col("_pad"), F.col("_factor"))
+    return staged.select(*keep, *[c.alias(n) for c, n in zip(limbs, limb_names(prefix))])
 
 
 def limb_sums(prefix: str = "_l", when: Column | None = None, out: str | None = None) -> list[Column]:
@@ -91,57 +106,69 @@ def limb_sums(prefix: str = "_l", when: Column | None = None, out: str | None =
     return [F.sum(c.cast(LIMB)).alias(t) for c, t in zip(cols, target)]
 
 
-def _normalise(limbs: Sequence[Column]) -> tuple[list[Column], Column]:
-    """Carry so that every limb but the top lies in [0, base); the top keeps the sign."""
+def _normalised(df: DataFrame, prefix: str, tag: str, factor: int) -> tuple[DataFrame, list[str], str]:
+    """Add carried limbs of ``factor`` times the limb vector: every limb but the top in
+    [0, base), the top keeping the sign. Each carry is its own projected column, so the
+    chain stays linear in the plan. Returns the frame, the low limb names and the top name."""
     base = _base()
+    names = limb_names(prefix)
+    zero = F.lit(0).cast(LIMB)
     lows, carry = [], None
-    for limb in limbs[:-1]:
-        value = limb if carry is None else limb + carry
-        low = F.pmod(value, base)
-        carry = ((value - low) / base).cast(LIMB)
+    for i, name in enumerate(names[:-1]):
+        value = F.coalesce(F.col(name), zero) * F.lit(factor)
+        if carry is not None:
+            value = value + F.col(carry)
+        v, low, nxt = f"{prefix}{tag}v{i}", f"{prefix}{tag}r{i}", f"{prefix}{tag}c{i}"
+        df = df.withColumn(v, value)
+        df = df.withColumns({low: F.pmod(F.col(v), base),
+                             nxt: ((F.col(v) - F.pmod(F.col(v), base)) / base).cast(LIMB)})
         lows.append(low)
-    top = limbs[-1] if carry is None else limbs[-1] + carry
-    return lows, top
+        carry = nxt
+    top = f"{prefix}{tag}top"
+    value = F.coalesce(F.col(names[-1]), zero) * F.lit(factor)
+    df = df.withColumn(top, value if carry is None else value + F.col(carry))
+    return df, lows, top
 
 
-def _digits(lows: Sequence[Column], top: Column) -> Column:
-    parts = [top.cast("string")] + [F.lpad(low.cast("string"), LIMB_DIGITS, "0") for low in reversed(lows)]
+def _digits(lows: Sequence[str], top: str) -> Column:
+    parts = [F.col(top).cast("string")] + [F.lpad(F.col(n).cast("string"), LIMB_DIGITS, "0")
+                                           for n in reversed(lows)]
     return F.regexp_replace(F.concat(*parts), r"^0+(?=[0-9])", "")
 
 
-def _zero_filled(limbs: Sequence[Column]) -> list[Column]:
-    return [F.coalesce(c, F.lit(0).cast(LIMB)) for c in limbs]
+def _temporaries(df: DataFrame, prefix: str) -> list[str]:
+    own = set(limb_names(prefix))
+    return [c for c in df.columns if c.startswith(prefix) and c not in own and c[len(prefix):][:1] in "pn"]
 
 
-def render(limbs: Sequence[Column]) -> Column:
-    """Canonical digit string of a limb vector: no leading zeros, '-' when negative, '0' for zero.
+def add_rendered(df: DataFrame, prefix: str = "_l", out: str = "balance", keep_limbs: bool = False) -> DataFrame:
+    """Add ``out``: canonical digit string of the limb columns ``prefix0..``.
 
-    All-NULL limbs (an empty sum) render as '0'.
+    No leading zeros, '-' when negative, '0' for zero; all-NULL limbs (an empty
+    sum) give '0'. The limb columns are dropped unless ``keep_limbs``.
     """
-    limbs = _zero_filled(limbs)
-    lows, top = _normalise(limbs)
-    neg_lows, neg_top = _normalise([c * F.lit(-1) for c in limbs])
-    return F.when(top < 0, F.concat(F.lit("-"), _digits(neg_lows, neg_top))).otherwise(_digits(lows, top))
-
-
-def render_prefix(prefix: str = "_l") -> Column:
-    return render([F.col(n) for n in limb_names(prefix)])
-
-
-def order_key(limbs: Sequence[Column]) -> list[Column]:
-    """Columns whose lexicographic order is the numeric order of the amount."""
-    lows, top = _normalise(_zero_filled(limbs))
-    return [top, *reversed(lows)]
+    df, pos_lows, pos_top = _normalised(df, prefix, "p", 1)
+    df, neg_lows, neg_top = _normalised(df, prefix, "n", -1)
+    text = F.when(F.col(pos_top) < 0, F.concat(F.lit("-"), _digits(neg_lows, neg_top))) \
+        .otherwise(_digits(pos_lows, pos_top))
+    df = df.withColumn(out, text)
+    drop = _temporaries(df, prefix) + ([] if keep_limbs else limb_names(prefix))
+    return df.drop(*drop)
 
 
-def order_key_prefix(prefix: str = "_l") -> list[Column]:
-    return order_key([F.col(n) for n in limb_names(prefix)])
+def add_order_key(df: DataFrame, prefix: str = "_l", key: str = "_k") -> tuple[DataFrame, list[str]]:
+    """Add columns whose lexicographic order is the numeric order of the limb vector."""
+    df, lows, top = _normalised(df, prefix, "p", 1)
+    names = [f"{key}{i}" for i in range(LIMBS)]
+    df = df.withColumns(dict(zip(names, [F.col(top), *[F.col(n) for n in reversed(lows)]])))
+    return df.drop(*_temporaries(df, prefix)), names
 
 
-def minus(a: str, b: str) -> list[Column]:
-    """Limb-wise difference of two limb column groups (a - b)."""
-    return [F.coalesce(F.col(x), F.lit(0).cast(LIMB)) - F.coalesce(F.col(y), F.lit(0).cast(LIMB))
-            for x, y in zip(limb_names(a), limb_names(b))]
+def subtract_limbs(df: DataFrame, a: str, b: str, out: str) -> DataFrame:
+    """Add limb columns ``out`` = ``a`` - ``b`` (NULL counts as zero)."""
+    zero = F.lit(0).cast(LIMB)
+    return df.withColumns({o: F.coalesce(F.col(x), zero) - F.coalesce(F.col(y), zero)
+                           for o, x, y in zip(limb_names(out), limb_names(a), limb_names(b))})
 
 
 def exact_sum(df: DataFrame, keys: Sequence[str], value: str = "value", sign: str | None = "sign",
@@ -151,8 +178,7 @@ def exact_sum(df: DataFrame, keys: Sequence[str], value: str = "value", sign: st
     ``value`` must already be validated (digits, optionally with a '-' sign).
     """
     limbs = with_limbs(df, keys, value, sign)
-    return (limbs.groupBy(*keys).agg(*limb_sums())
-                 .select(*keys, render_prefix().alias(out)))
+    return add_rendered(limbs.groupBy(*keys).agg(*limb_sums()), out=out)
 
 
 def canonical(text: Column) -> Column:
