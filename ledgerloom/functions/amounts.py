@@ -2,14 +2,16 @@
 
 On-chain amounts are 256-bit integers (up to 78 decimal digits) and balances can
 grow past that, while a Spark decimal holds at most 38 digits. An amount is
-therefore cut into ``LIMBS`` signed limbs of base 10^``LIMB_DIGITS``, each a
-``decimal(38,0)``. Spark sums every limb natively, with partial aggregation
-before the shuffle, and the carry between limbs is propagated once per group
-after the aggregation, just before rendering the canonical digit string.
+therefore cut into ``LIMBS`` signed limbs of base 10^``LIMB_DIGITS``. A limb is
+parsed as a BIGINT (a cheap parse, with the sign applied as a long multiply) and
+widened to ``decimal(38,0)`` only inside the sum. Spark sums every limb natively,
+with partial aggregation before the shuffle, and the carry between limbs is
+propagated once per group after the aggregation, just before rendering the
+canonical digit string.
 
-A limb holds less than 10^24, so its running sum has room for 10^14 legs per
-key before it could reach 38 digits; with ANSI mode on, an overflow raises
-rather than producing a wrong total.
+A limb is below 10^18, so its sum has room for 10^20 legs per key before it
+could reach 38 digits; with ANSI mode on, an overflow raises rather than
+producing a wrong total.
 
 Negation multiplies by -1: unary minus on a 38-digit decimal rounds it.
 """
@@ -22,11 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LIMB_DIGITS = 19
-LIMBS = 4
-# The most significant limb may hold more digits than the others.
-TOP_DIGITS = 24
-MAX_DIGITS = LIMB_DIGITS * (LIMBS - 1) + TOP_DIGITS
+LIMB_DIGITS = 18
+LIMBS = 5
+MAX_DIGITS = LIMB_DIGITS * LIMBS
 LIMB = T.DecimalType(38, 0)
 
 # An amount is one or more ASCII digits; a stored balance may carry a '-' sign.
@@ -34,8 +34,15 @@ DIGITS = r"^[0-9]+$"
 SIGNED_DIGITS = r"^-?[0-9]+$"
 
 
-def _base() -> Column:
-    return F.lit("1" + "0" * LIMB_DIGITS).cast(T.DecimalType(LIMB_DIGITS + 1, 0))
+# SQL text of the expressions below; each helper hands Spark one expression
+# string, so building a plan costs one call per projection rather than one per
+# operator.
+_LIMB_SQL = "DECIMAL(38,0)"
+_BASE_SQL = f"CAST('1{'0' * LIMB_DIGITS}' AS DECIMAL({LIMB_DIGITS + 1},0))"
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def require_digits(text: Column, what: str = "amount", signed: bool = False) -> Column:
@@ -53,92 +60,59 @@ def limb_names(prefix: str) -> list[str]:
     return [f"{prefix}{i}" for i in range(LIMBS)]
 
 
-def _split_columns(text: Column, sign: Column | int | None) -> tuple[Column, Column]:
-    """(zero-padded magnitude, factor) of a validated, optionally '-'-signed digit string."""
-    negative = text.startswith("-")
-    magnitude = F.when(negative, text.substr(F.lit(2), F.length(text))).otherwise(text)
-    padded = F.when(magnitude.isNull() | (F.length(magnitude) <= MAX_DIGITS),
-                    F.lpad(magnitude, MAX_DIGITS, "0")) \
-        .otherwise(F.raise_error(F.concat(F.lit("amount too long: "), text)))
-    factor = F.when(negative, F.lit(-1)).otherwise(F.lit(1))
-    if sign is not None:
-        factor = factor * (sign if isinstance(sign, Column) else F.lit(sign))
-    return padded, factor
-
-
-def _limbs_of(padded: Column, factor: Column) -> list[Column]:
-    out = []
-    for i in range(LIMBS):
-        if i < LIMBS - 1:
-            piece = F.substring(padded, MAX_DIGITS - LIMB_DIGITS * (i + 1) + 1, LIMB_DIGITS)
-        else:
-            piece = F.substring(padded, 1, TOP_DIGITS)
-        out.append(piece.cast(LIMB) * factor)
-    return out
-
-
-def to_limbs(text: Column, sign: Column | int | None = None) -> list[Column]:
-    """Limbs of a validated, optionally '-'-signed digit string, least significant first.
-
-    ``sign`` (1 or -1, or a column of those) multiplies the amount. NULL text gives
-    NULL limbs, which sums skip.
-    """
-    return _limbs_of(*_split_columns(text, sign))
-
-
 def with_limbs(df: DataFrame, keep: Sequence[str], text: str, sign: str | None = None,
                prefix: str = "_l") -> DataFrame:
     """Project ``keep`` plus the limbs of column ``text`` (times column ``sign``).
 
-    The padded text is projected first so that its validation runs once per row.
+    ``text`` must be validated: digits, optionally after a '-'. NULL text gives
+    NULL limbs, which sums skip. Each limb is a BIGINT below 10^18 in magnitude.
+    The padded text is projected first so that it is computed once per row.
     """
-    padded, factor = _split_columns(F.col(text), F.col(sign) if sign else None)
-    staged = df.select(*keep, padded.alias("_pad"), factor.alias("_factor"))
-    limbs = _limbs_of(F.col("_pad"), F.col("_factor"))
-    return staged.select(*keep, *[c.alias(n) for c, n in zip(limbs, limb_names(prefix))])
+    t = _q(text)
+    magnitude = f"(CASE WHEN startswith({t}, '-') THEN substr({t}, 2) ELSE {t} END)"
+    padded = (f"CASE WHEN {magnitude} IS NULL OR length({magnitude}) <= {MAX_DIGITS} "
+              f"THEN lpad({magnitude}, {MAX_DIGITS}, '0') "
+              f"ELSE raise_error(concat('amount too long: ', {t})) END")
+    factor = f"CASE WHEN startswith({t}, '-') THEN -1 ELSE 1 END"
+    if sign:
+        factor = f"({factor}) * {_q(sign)}"
+    staged = df.select(*keep, F.expr(padded).alias("_pad"), F.expr(factor).alias("_factor"))
+    limbs = [F.expr(f"CAST(substring(_pad, {MAX_DIGITS - LIMB_DIGITS * (i + 1) + 1}, {LIMB_DIGITS}) AS BIGINT)"
+                    f" * _factor").alias(n) for i, n in enumerate(limb_names(prefix))]
+    return staged.select(*keep, *limbs)
 
 
 def limb_sums(prefix: str = "_l", when: Column | None = None, out: str | None = None) -> list[Column]:
-    """Aggregates summing each limb column, optionally only over rows where ``when`` holds."""
+    """Aggregates summing each limb column as DECIMAL(38,0), optionally only where ``when`` holds."""
     names = limb_names(prefix)
     target = limb_names(out or prefix)
     cols = [F.col(n) if when is None else F.when(when, F.col(n)) for n in names]
     return [F.sum(c.cast(LIMB)).alias(t) for c, t in zip(cols, target)]
 
 
-def _normalised(df: DataFrame, prefix: str, tag: str, factor: int) -> tuple[DataFrame, list[str], str]:
-    """Add carried limbs of ``factor`` times the limb vector: every limb but the top in
-    [0, base), the top keeping the sign. Each carry is its own projected column, so the
-    chain stays linear in the plan. Returns the frame, the low limb names and the top name."""
-    base = _base()
-    names = limb_names(prefix)
-    zero = F.lit(0).cast(LIMB)
-    lows, carry = [], None
-    for i, name in enumerate(names[:-1]):
-        value = F.coalesce(F.col(name), zero) * F.lit(factor)
-        if carry is not None:
-            value = value + F.col(carry)
-        v, low, nxt = f"{prefix}{tag}v{i}", f"{prefix}{tag}r{i}", f"{prefix}{tag}c{i}"
-        df = df.withColumn(v, value)
-        df = df.withColumns({low: F.pmod(F.col(v), base),
-                             nxt: ((F.col(v) - F.pmod(F.col(v), base)) / base).cast(LIMB)})
-        lows.append(low)
-        carry = nxt
-    top = f"{prefix}{tag}top"
-    value = F.coalesce(F.col(names[-1]), zero) * F.lit(factor)
-    df = df.withColumn(top, value if carry is None else value + F.col(carry))
-    return df, lows, top
-
-
-def _digits(lows: Sequence[str], top: str) -> Column:
-    parts = [F.col(top).cast("string")] + [F.lpad(F.col(n).cast("string"), LIMB_DIGITS, "0")
-                                           for n in reversed(lows)]
-    return F.regexp_replace(F.concat(*parts), r"^0+(?=[0-9])", "")
-
-
-def _temporaries(df: DataFrame, prefix: str) -> list[str]:
-    own = set(limb_names(prefix))
-    return [c for c in df.columns if c.startswith(prefix) and c not in own and c[len(prefix):][:1] in "pn"]
+def _carried_sql(names: Sequence[str], factor: int) -> str:
+    """struct(top, lows) of ``factor`` times a limb vector after carrying.
+
+    ``lows`` (least significant first) lie in [0, base) and ``top`` keeps the sign,
+    so (top, lows reversed) orders like the number. The carry runs as one
+    ``aggregate`` over the lower limbs, an expression linear in the limb count.
+    """
+    def scaled(n: str) -> str:
+        return f"CAST(coalesce({_q(n)}, 0) * {factor} AS {_LIMB_SQL})"
+
+    lower = ", ".join(scaled(n) for n in names[:-1])
+    value = "(x + acc.carry)"
+    step = (f"(acc, x) -> named_struct("
+            f"'carry', CAST(({value} - pmod({value}, {_BASE_SQL})) / {_BASE_SQL} AS {_LIMB_SQL}), "
+            f"'lows', concat(acc.lows, array(CAST(pmod({value}, {_BASE_SQL}) AS {_LIMB_SQL}))))")
+    finish = f"acc -> named_struct('top', CAST({scaled(names[-1])} + acc.carry AS {_LIMB_SQL}), 'lows', acc.lows)"
+    start = f"named_struct('carry', CAST(0 AS {_LIMB_SQL}), 'lows', CAST(array() AS ARRAY<{_LIMB_SQL}>))"
+    return f"aggregate(array({lower}), {start}, {step}, {finish})"
+
+
+def _digits_sql(carried: str) -> str:
+    lows = f"array_join(transform(reverse({carried}.lows), x -> lpad(CAST(x AS STRING), {LIMB_DIGITS}, '0')), '')"
+    return f"regexp_replace(concat(CAST({carried}.top AS STRING), {lows}), '^0+(?=[0-9])', '')"
 
 
 def add_rendered(df: DataFrame, prefix: str = "_l", out: str = "balance", keep_limbs: bool = False) -> DataFrame:
@@ -147,21 +121,24 @@ def add_rendered(df: DataFrame, prefix: str = "_l", out: str = "balance", keep_l
     No leading zeros, '-' when negative, '0' for zero; all-NULL limbs (an empty
     sum) give '0'. The limb columns are dropped unless ``keep_limbs``.
     """
-    df, pos_lows, pos_top = _normalised(df, prefix, "p", 1)
-    df, neg_lows, neg_top = _normalised(df, prefix, "n", -1)
-    text = F.when(F.col(pos_top) < 0, F.concat(F.lit("-"), _digits(neg_lows, neg_top))) \
-        .otherwise(_digits(pos_lows, pos_top))
-    df = df.withColumn(out, text)
-    drop = _temporaries(df, prefix) + ([] if keep_limbs else limb_names(prefix))
-    return df.drop(*drop)
+    names = limb_names(prefix)
+    original = [c for c in df.columns if keep_limbs or c not in names]
+    pos, neg = f"{prefix}_pos", f"{prefix}_neg"
+    staged = df.select(*original, F.expr(_carried_sql(names, 1)).alias(pos),
+                       F.expr(_carried_sql(names, -1)).alias(neg))
+    text = (f"CASE WHEN {_q(pos)}.top < 0 THEN concat('-', {_digits_sql(_q(neg))}) "
+            f"ELSE {_digits_sql(_q(pos))} END")
+    return staged.select(*original, F.expr(text).alias(out))
 
 
 def add_order_key(df: DataFrame, prefix: str = "_l", key: str = "_k") -> tuple[DataFrame, list[str]]:
     """Add columns whose lexicographic order is the numeric order of the limb vector."""
-    df, lows, top = _normalised(df, prefix, "p", 1)
-    names = [f"{key}{i}" for i in range(LIMBS)]
-    df = df.withColumns(dict(zip(names, [F.col(top), *[F.col(n) for n in reversed(lows)]])))
-    return df.drop(*_temporaries(df, prefix)), names
+    original = list(df.columns)
+    carried = f"{key}_carried"
+    staged = df.select(*original, F.expr(_carried_sql(limb_names(prefix), 1)).alias(carried))
+    names = [f"{key}top", f"{key}lows"]
+    return staged.select(*original, F.col(carried)["top"].alias(names[0]),
+                         F.reverse(F.col(carried)["lows"]).alias(names[1])), names
 
 
 def subtract_limbs(df: DataFrame, a: str, b: str, out: str) -> DataFrame:

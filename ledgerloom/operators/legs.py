@@ -24,17 +24,18 @@ def _sides(debits: bool = True) -> Column:
 def native_legs(txs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """(address, value, sign) per native transaction with a value; the sender is debited
     even when there is no recipient (contract creation)."""
-    return (txs.where(F.col("value").isNotNull())
-               .select(*extra, require_digits(F.col("value")).alias("value"), F.inline(_sides()))
-               .where(F.col("address").isNotNull()))
+    checked = txs.where(F.col("value").isNotNull()).select(
+        *extra, "from_address", "to_address", require_digits(F.col("value")).alias("value"))
+    return (checked.select(*extra, "value", F.inline(_sides()))
+                   .where(F.col("address").isNotNull()))
 
 
 def token_legs(transfers: DataFrame, debits: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
     """(address, token_address, value, sign); ``debits=False`` keeps credits only."""
-    return (transfers.where(F.col("value").isNotNull())
-                     .select(*extra, "token_address", require_digits(F.col("value")).alias("value"),
-                             F.inline(_sides(debits)))
-                     .where(F.col("address").isNotNull()))
+    checked = transfers.where(F.col("value").isNotNull()).select(
+        *extra, "token_address", "from_address", "to_address", require_digits(F.col("value")).alias("value"))
+    return (checked.select(*extra, "token_address", "value", F.inline(_sides(debits)))
+                   .where(F.col("address").isNotNull()))
 
 
 def nft_legs(transfers: DataFrame, debits: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:

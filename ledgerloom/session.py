@@ -35,6 +35,7 @@ def build_session(master: str | None = None, app_name: str = "ledgerloom",
     settings = {
         **REQUIRED_CONF,
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }

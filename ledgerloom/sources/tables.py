@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The raw inputs of one ledger deployment, read lazily by name."""
+    """The raw inputs of one ledger deployment, read lazily by name (each scan defined once)."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -30,5 +30,7 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
-            return read_table(self.spark, self.data_dir, name)
+            df = read_table(self.spark, self.data_dir, name)
+            setattr(self, name, df)
+            return df
         raise AttributeError(name)
