@@ -23,16 +23,22 @@ class BatchVersions:
     def path(self, batch: int) -> str:
         return f"{self.root}/{PREFIX}{batch:012d}"
 
+    def _is_complete(self, batch: int) -> bool:
+        return fs.exists(self.spark, f"{self.path(batch)}/_SUCCESS")
+
     def committed(self) -> list[int]:
-        found = []
-        for name in fs.list_names(self.spark, self.root):
-            if name.startswith(PREFIX) and "_SUCCESS" in fs.list_names(self.spark, f"{self.root}/{name}"):
-                found.append(int(name[len(PREFIX):]))
-        return sorted(found)
+        found = [int(name[len(PREFIX):]) for name in fs.list_names(self.spark, self.root)
+                 if name.startswith(PREFIX)]
+        return sorted(b for b in found if self._is_complete(b))
 
     def latest_before(self, batch: int) -> int | None:
-        older = [b for b in self.committed() if b < batch]
-        return older[-1] if older else None
+        """Newest complete version below ``batch`` (checks from the newest down)."""
+        found = sorted((int(name[len(PREFIX):]) for name in fs.list_names(self.spark, self.root)
+                        if name.startswith(PREFIX)), reverse=True)
+        for b in found:
+            if b < batch and self._is_complete(b):
+                return b
+        return None
 
     def read(self, batch: int, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(batch))
