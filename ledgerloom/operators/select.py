@@ -6,7 +6,7 @@
   token ledger means.
 - ``'endpoint'``: ``from_address`` or ``to_address`` is in C, both within the time bound.
 - ``'as_written'``: ``(time AND from_address IN C) OR to_address IN C`` -- the time
-  bound covers only the sender branch. This reproduces the original job's
+  bound covers only the sender branch. This reproduces the legacy job's
   selection, including rows to flagged contracts from any date.
 
 Membership tests are semi or existence joins against the distinct flagged

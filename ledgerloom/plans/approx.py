@@ -24,7 +24,7 @@ from ledgerloom.functions.dates import utc_day
 from ledgerloom.operators.select import flagged
 from ledgerloom.plans import native
 from ledgerloom.plans.analytics import _endpoints
-from ledgerloom.plans.runs import REBUILD_CUTOFF
+from ledgerloom.plans.runs import REBUILD_CUTOFF, Run
 from ledgerloom.sources.tables import Tables
 
 RSD = 0.01
@@ -57,25 +57,40 @@ def approx_percentiles(balances: DataFrame, percentiles=PERCENTILES) -> DataFram
 
 
 def _misra_gries(counters: int):
+    """Per partition: at most ``counters`` (address, count) candidates, plus one row
+    with a NULL address carrying the number of rows the partition scanned."""
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
+        scanned = 0
         for batch in batches:
+            scanned += len(batch)
             same = batch["from_address"] == batch["to_address"]
             items = pd.concat([batch["from_address"], batch["to_address"][~same]]).dropna()
             counts = counts.add(items.value_counts(), fill_value=0)
             if len(counts) > counters:
                 cut = counts.nlargest(counters + 1).iloc[-1]
                 counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"address": counts.index.astype(str), "count": counts.values.astype("int64")})
+        yield pd.DataFrame({"address": pd.Series(counts.index.astype(str), dtype="object"),
+                            "count": counts.values.astype("int64")})
+        yield pd.DataFrame({"address": pd.Series([None], dtype="object"), "count": [scanned]})
     return summarise
 
 
-def heavy_hitters(transfers: DataFrame, share: float = HEAVY_SHARE, counters: int = COUNTERS) -> DataFrame:
-    """Addresses in at least ``share`` of the rows (as sender or recipient, once per row)."""
-    rows = transfers.count()
-    summaries = transfers.select("from_address", "to_address") \
-        .mapInPandas(_misra_gries(counters), "address string, count long")
-    estimates = summaries.groupBy("address").agg(F.sum("count").alias("est_rows"))
+def heavy_hitters(transfers: DataFrame, summary_path: str, share: float = HEAVY_SHARE,
+                  counters: int = COUNTERS) -> DataFrame:
+    """Addresses in at least ``share`` of the rows (as sender or recipient, once per row).
+
+    The log is scanned once; the per-partition summaries (bounded by partitions x
+    counters rows) are written to ``summary_path`` and read back for the total row
+    count and the estimates.
+    """
+    transfers.select("from_address", "to_address") \
+        .mapInPandas(_misra_gries(counters), "address string, count long") \
+        .write.mode("overwrite").parquet(summary_path)
+    summaries = transfers.sparkSession.read.parquet(summary_path)
+    rows = summaries.where(F.col("address").isNull()).agg(F.sum("count")).first()[0] or 0
+    estimates = summaries.where(F.col("address").isNotNull()) \
+        .groupBy("address").agg(F.sum("count").alias("est_rows"))
     slack = 2 * rows / (counters + 1)
     return estimates.where(F.col("est_rows") >= F.lit(share * rows - slack)) \
                     .select("address", F.col("est_rows").cast("long"))
@@ -100,6 +115,7 @@ def approx_balance_percentiles(spark: SparkSession, data_dir: str, cutoff=REBUIL
     return approx_percentiles(native.native_balances(Tables(spark, data_dir).native_txs, cutoff))
 
 
-def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses involved in at least one percent of token transfer rows."""
-    return heavy_hitters(Tables(spark, data_dir).token_transfers)
+def approx_heavy_hitters(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Addresses involved in at least one percent of token transfer rows, in one pass over the log."""
+    run = Run(spark, data_dir, "approx_heavy_hitters", run_dir)
+    return heavy_hitters(run.tables.token_transfers, run.path("heavy_hitter_summaries"))

@@ -80,7 +80,7 @@ def multi_holder_ids(state: DataFrame) -> DataFrame:
 
 
 def original_reducer(transfers: DataFrame, contracts: DataFrame, cutoff=REBUILD_CUTOFF) -> DataFrame:
-    """NFT holdings as the original pairwise set reducer produces them once debits fire.
+    """NFT holdings as the legacy pairwise set reducer produces them once debits fire.
 
     The reducer merges two partial results by uniting each side and cancelling
     ids found on both. Per id that is a count clamped to [-1, 1], so it is
@@ -147,7 +147,7 @@ def nft_multi_holder_ids(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTO
 
 
 def nft_rebuild_original_reducer(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF) -> DataFrame:
-    """NFT holdings before ``cutoff`` as the original pairwise reducer computes them."""
+    """NFT holdings before ``cutoff`` as the legacy pairwise reducer computes them."""
     t = Tables(spark, data_dir)
     return original_reducer(t.token_transfers, t.contracts, cutoff)
 

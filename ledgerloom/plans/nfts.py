@@ -114,7 +114,7 @@ def nft_rebuild_endpoint(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTO
 
 def nft_rebuild_as_written(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF,
                            run_dir: str | None = None) -> DataFrame:
-    """Rebuild as the original job computes it: credits only, sender-only time bound."""
+    """Rebuild as the legacy job computes it: credits only, sender-only time bound."""
     return _rebuild(spark, data_dir, "nft_rebuild_as_written", cutoff, "as_written", False, run_dir)
 
 
@@ -133,7 +133,7 @@ def nft_daily_update_endpoint(spark: SparkSession, data_dir: str, start=OPENING_
 
 def nft_daily_update_as_written(spark: SparkSession, data_dir: str, start=OPENING_AS_OF, end=UPDATE_END,
                                 run_dir: str | None = None, store_root: str | None = None) -> DataFrame:
-    """Roll forward as the original job does: credits only, sender-only time bound."""
+    """Roll forward as the legacy job does: credits only, sender-only time bound."""
     return _update(spark, data_dir, "nft_daily_update_as_written", start, end, "as_written", False,
                    run_dir, store_root)
 

@@ -72,7 +72,7 @@ def repeated_rows(txs: DataFrame, transfers: DataFrame) -> DataFrame:
 
 
 def scope_difference(transfers: DataFrame, contracts: DataFrame, cutoff=REBUILD_CUTOFF) -> DataFrame:
-    """Keys whose intended fungible balance differs from what the original job computes."""
+    """Keys whose intended fungible balance differs from what the legacy job computes."""
     intended = tokens.token_balances(transfers, contracts, cutoff, "token", True) \
         .withColumnRenamed("balance", "intended_balance")
     written = tokens.token_balances(transfers, contracts, cutoff, "as_written", False) \
@@ -158,7 +158,7 @@ def repeated_transfer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scope_difference_report(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF) -> DataFrame:
-    """Where the original fungible balances differ from the intended ones."""
+    """Where the legacy fungible balances differ from the intended ones."""
     t = Tables(spark, data_dir)
     return scope_difference(t.token_transfers, t.contracts, cutoff)
 

@@ -4,7 +4,7 @@ Transfers are selected by their token contract (``scope='token'``) and split int
 a credit for the recipient and a debit for the sender, so with no NULL address
 each token's balances sum to zero. ``scope='endpoint'`` selects transfers with a
 flagged contract at either end instead, and ``scope='as_written', debits=False``
-reproduces the original job: credits only, with the time bound on the sender
+reproduces the legacy job: credits only, with the time bound on the sender
 branch alone (see :mod:`ledgerloom.operators.select`).
 """
 
@@ -103,7 +103,7 @@ def token_rebuild_endpoint(spark: SparkSession, data_dir: str, cutoff=REBUILD_CU
 
 def token_rebuild_as_written(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF,
                              run_dir: str | None = None) -> DataFrame:
-    """Rebuild as the original job computes it: credits only, sender-only time bound."""
+    """Rebuild as the legacy job computes it: credits only, sender-only time bound."""
     return _rebuild(spark, data_dir, "token_rebuild_as_written", cutoff, "as_written", False, run_dir)
 
 
@@ -123,7 +123,7 @@ def token_daily_update_endpoint(spark: SparkSession, data_dir: str, start=OPENIN
 def token_daily_update_as_written(spark: SparkSession, data_dir: str, start=OPENING_AS_OF,
                                   end=UPDATE_END, run_dir: str | None = None,
                                   store_root: str | None = None) -> DataFrame:
-    """Roll forward as the original job does; not additive over ranges."""
+    """Roll forward as the legacy job does; not additive over ranges."""
     return _update(spark, data_dir, "token_daily_update_as_written", start, end, "as_written", False,
                    run_dir, store_root)
 

@@ -9,7 +9,7 @@ has arrived and stops, replacing a scheduled fetch-and-merge.
 
 Balances never expire, so there is no watermark: a late row still counts.
 Addition commutes, so the order in which files arrive does not matter.
-Selection is by token contract only, since the original job's selection
+Selection is by token contract only, since the legacy selection
 depends on rereading the whole log on every run.
 """
 

@@ -1,6 +1,7 @@
 """Queries without fixed SQL output: checked against brute force and exact values."""
 
 import os
+import tempfile
 from functools import reduce
 
 import pytest
@@ -100,6 +101,7 @@ def test_heavy_hitter_summary_is_bounded_under_skew(spark):
     """With few counters and one address in a third of the rows, the estimate stays within bound."""
     rows = [("hot", f"w{i}") if i % 3 == 0 else (f"s{i}", f"r{i}") for i in range(3000)]
     df = spark.createDataFrame(rows, "from_address string, to_address string").repartition(4)
-    got = {r["address"]: r["est_rows"] for r in approx.heavy_hitters(df, share=0.2, counters=50).collect()}
+    summaries = tempfile.mkdtemp(prefix="ledgerloom-mg-") + "/summaries"
+    got = {r["address"]: r["est_rows"] for r in approx.heavy_hitters(df, summaries, share=0.2, counters=50).collect()}
     assert set(got) == {"hot"}
     assert abs(got["hot"] - 1000) <= 2 * 3000 / 51
