@@ -21,8 +21,9 @@ def net_ids(legs: DataFrame) -> DataFrame:
     return legs.groupBy(*KEY, "token_id").agg(F.sum("sign").cast("long").alias("net"))
 
 
-def id_lists(state: DataFrame) -> DataFrame:
-    """Published form: one row per key with sorted, space-joined ``deposit`` and ``debit``.
+def id_lists(state: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Published form: one row per key (and ``by`` columns) with sorted, space-joined
+    ``deposit`` and ``debit``.
 
     Keys whose ids all cancel keep '' and ''. Only the ids themselves are
     collected: the state is already one row per id, so the lists carry no
@@ -30,6 +31,6 @@ def id_lists(state: DataFrame) -> DataFrame:
     """
     held = F.when(F.col("net") > 0, F.col("token_id"))
     owed = F.when(F.col("net") < 0, F.col("token_id"))
-    return (state.groupBy(*KEY)
+    return (state.groupBy(*by, *KEY)
                  .agg(join_ids(F.collect_list(held)).alias("deposit"),
                       join_ids(F.collect_list(owed)).alias("debit")))

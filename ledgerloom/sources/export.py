@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.sources.tables import TIMESTAMP_FORMAT, read_records
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return a scan of it.
 
-    The frame must not read ``path`` itself; callers write to a table other than
-    the one they read.
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return a scan of it.
+
+    ``fmt`` is 'parquet' (default) or 'json' (one record per line, for staged
+    tables other tools read). The frame must not read ``path`` itself; callers
+    write to a table other than the one they read.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    writer = df.write.mode("overwrite").format(fmt)
+    if fmt != "parquet":
+        writer = writer.option("timestampFormat", TIMESTAMP_FORMAT)
+    writer.save(path)
+    return read_records(df.sparkSession, path, df.schema, fmt)
 
 
 def as_strings(df: DataFrame, schema: T.StructType) -> DataFrame:
