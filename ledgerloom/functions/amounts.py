@@ -90,29 +90,58 @@ def limb_sums(prefix: str = "_l", when: Column | None = None, out: str | None =
     return [F.sum(c.cast(LIMB)).alias(t) for c, t in zip(cols, target)]
 
 
-def _carried_sql(names: Sequence[str], factor: int) -> str:
-    """struct(top, lows) of ``factor`` times a limb vector after carrying.
-
-    ``lows`` (least significant first) lie in [0, base) and ``top`` keeps the sign,
-    so (top, lows reversed) orders like the number. The carry runs as one
-    ``aggregate`` over the lower limbs, an expression linear in the limb count.
+def _carried(df: DataFrame, prefix: str) -> tuple[DataFrame, list[str], str]:
+    """Add the carried form of the limb columns ``prefix0..``.
+
+    Every limb but the top lies in [0, base) and the top keeps the sign, so
+    (top, lows from the most significant down) orders like the number. Each carry
+    level is one projection whose inputs are the previous level's columns: the
+    plan stays linear in the limb count and every level is compiled by
+    whole-stage code generation. Returns the frame, the low limb names (least
+    significant first) and the top name.
     """
-    def scaled(n: str) -> str:
-        return f"CAST(coalesce({_q(n)}, 0) * {factor} AS {_LIMB_SQL})"
-
-    lower = ", ".join(scaled(n) for n in names[:-1])
-    value = "(x + acc.carry)"
-    step = (f"(acc, x) -> named_struct("
-            f"'carry', CAST(({value} - pmod({value}, {_BASE_SQL})) / {_BASE_SQL} AS {_LIMB_SQL}), "
-            f"'lows', concat(acc.lows, array(CAST(pmod({value}, {_BASE_SQL}) AS {_LIMB_SQL}))))")
-    finish = f"acc -> named_struct('top', CAST({scaled(names[-1])} + acc.carry AS {_LIMB_SQL}), 'lows', acc.lows)"
-    start = f"named_struct('carry', CAST(0 AS {_LIMB_SQL}), 'lows', CAST(array() AS ARRAY<{_LIMB_SQL}>))"
-    return f"aggregate(array({lower}), {start}, {step}, {finish})"
-
-
-def _digits_sql(carried: str) -> str:
-    lows = f"array_join(transform(reverse({carried}.lows), x -> lpad(CAST(x AS STRING), {LIMB_DIGITS}, '0')), '')"
-    return f"regexp_replace(concat(CAST({carried}.top AS STRING), {lows}), '^0+(?=[0-9])', '')"
+    names = limb_names(prefix)
+    keep = list(df.columns)
+    lows: list[str] = []
+    carry: str | None = None
+    for i in range(LIMBS - 1):
+        value = f"CAST(coalesce({_q(names[i])}, 0) AS {_LIMB_SQL})"
+        if carry:
+            value = f"({value} + {_q(carry)})"
+        low, nxt = f"{prefix}_r{i}", f"{prefix}_c{i}"
+        df = df.select(*keep, *lows,
+                       F.expr(f"CAST(pmod({value}, {_BASE_SQL}) AS {_LIMB_SQL})").alias(low),
+                       F.expr(f"CAST(({value} - pmod({value}, {_BASE_SQL})) / {_BASE_SQL} AS {_LIMB_SQL})")
+                       .alias(nxt))
+        lows.append(low)
+        carry = nxt
+    top = f"{prefix}_top"
+    df = df.select(*keep, *lows, F.expr(f"CAST(coalesce({_q(names[-1])}, 0) + {_q(carry)} AS {_LIMB_SQL})")
+                   .alias(top))
+    return df, lows, top
+
+
+def _digits_sql(lows: Sequence[str], top: str) -> str:
+    parts = [f"CAST({top} AS STRING)"] + [f"lpad(CAST({n} AS STRING), {LIMB_DIGITS}, '0')" for n in reversed(lows)]
+    return f"regexp_replace(concat({', '.join(parts)}), '^0+(?=[0-9])', '')"
+
+
+def _magnitude_of_negative(lows: Sequence[str], top: str) -> tuple[list[str], str]:
+    """Limbs of -V for a carried V with a negative top, without another carry chain.
+
+    With R the value of the low limbs, -V = (-top)*B^n when R = 0 and otherwise
+    (-top - 1)*B^n + (B^n - R); the limbs of B^n - R are B - r at the lowest
+    non-zero limb, 0 below it and B - 1 - r above it.
+    """
+    q = [_q(n) for n in lows]
+    out = []
+    for i, r in enumerate(q):
+        below_zero = " AND ".join(f"{x} = 0" for x in q[:i]) or "TRUE"
+        out.append(f"(CASE WHEN {below_zero} THEN (CASE WHEN {r} = 0 THEN 0 ELSE {_BASE_SQL} - {r} END) "
+                   f"ELSE {_BASE_SQL} - 1 - {r} END)")
+    all_zero = " AND ".join(f"{x} = 0" for x in q)
+    neg_top = f"(CASE WHEN {all_zero} THEN {_q(top)} * -1 ELSE {_q(top)} * -1 - 1 END)"
+    return out, neg_top
 
 
 def add_rendered(df: DataFrame, prefix: str = "_l", out: str = "balance", keep_limbs: bool = False) -> DataFrame:
@@ -123,22 +152,20 @@ def add_rendered(df: DataFrame, prefix: str = "_l", out: str = "balance", keep_l
     """
     names = limb_names(prefix)
     original = [c for c in df.columns if keep_limbs or c not in names]
-    pos, neg = f"{prefix}_pos", f"{prefix}_neg"
-    staged = df.select(*original, F.expr(_carried_sql(names, 1)).alias(pos),
-                       F.expr(_carried_sql(names, -1)).alias(neg))
-    text = (f"CASE WHEN {_q(pos)}.top < 0 THEN concat('-', {_digits_sql(_q(neg))}) "
-            f"ELSE {_digits_sql(_q(pos))} END")
+    staged, lows, top = _carried(df, prefix)
+    neg_lows, neg_top = _magnitude_of_negative(lows, top)
+    text = (f"CASE WHEN {_q(top)} < 0 THEN concat('-', {_digits_sql(neg_lows, neg_top)}) "
+            f"ELSE {_digits_sql([_q(n) for n in lows], _q(top))} END")
     return staged.select(*original, F.expr(text).alias(out))
 
 
 def add_order_key(df: DataFrame, prefix: str = "_l", key: str = "_k") -> tuple[DataFrame, list[str]]:
     """Add columns whose lexicographic order is the numeric order of the limb vector."""
     original = list(df.columns)
-    carried = f"{key}_carried"
-    staged = df.select(*original, F.expr(_carried_sql(limb_names(prefix), 1)).alias(carried))
-    names = [f"{key}top", f"{key}lows"]
-    return staged.select(*original, F.col(carried)["top"].alias(names[0]),
-                         F.reverse(F.col(carried)["lows"]).alias(names[1])), names
+    staged, lows, top = _carried(df, prefix)
+    names = [f"{key}{i}" for i in range(LIMBS)]
+    ordered = [top, *reversed(lows)]
+    return staged.select(*original, *[F.col(c).alias(n) for c, n in zip(ordered, names)]), names
 
 
 def subtract_limbs(df: DataFrame, a: str, b: str, out: str) -> DataFrame:

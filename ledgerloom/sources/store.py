@@ -63,9 +63,12 @@ class SnapshotStore:
     def write_dates(self, ledger: str, df: DataFrame, expected=()) -> None:
         """Write several dates at once from a frame with an ``as_of`` date column.
 
-        Dates in ``expected`` that received no row are written as empty snapshots.
+        The rebalance hint lets adaptive execution size the output partitions per
+        date (small dates coalesced, large ones split), so a day is neither one
+        huge task nor spread over every task as small files. Dates in
+        ``expected`` that received no row are written as empty snapshots.
         """
-        (df.write.mode("overwrite")
+        (df.hint("rebalance", AS_OF).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(AS_OF)
            .parquet(self.ledger_path(ledger)))

@@ -85,3 +85,14 @@ def test_sums_match_python_integers(spark, legs):
 def test_display_scaling(spark, raw, decimals, shown):
     df = spark.createDataFrame([(raw, decimals)], "b string, d int")
     assert df.select(scale(F.col("b"), F.col("d"))).first()[0] == shown
+
+
+@pytest.mark.parametrize("value", [
+    -1, -(10 ** 18), -(10 ** 18) + 1, -(10 ** 18) - 1, -(10 ** 36), -(10 ** 36) - 1, -(10 ** 72),
+    -(10 ** 72) + 1, -(10 ** 72) - 10 ** 18, -(10 ** 89) + 1, -(2 ** 256 - 1) * 7, 10 ** 72 - 1, 0,
+])
+def test_limb_boundaries_render_exactly(spark, value):
+    """A sum landing on or next to a limb boundary, reached as credit minus debit."""
+    credit, debit = (value, 0) if value >= 0 else (0, -value)
+    out = summed(spark, [("k", str(credit), 1), ("k", str(debit), -1)])
+    assert out["k"] == str(value)
