@@ -79,3 +79,16 @@ def nft_opening_legs(snapshot: DataFrame) -> DataFrame:
 def nft_state_legs(state: DataFrame) -> DataFrame:
     """Stored NFT state (net per id) as legs, for merging with new legs."""
     return state.select("address", "token_address", "token_id", F.col("net").alias("sign"))
+
+
+def for_holders(legs: DataFrame, holders: DataFrame | None) -> DataFrame:
+    """Keep legs whose address, lower-cased, is in ``holders.holder_key``; all legs when None.
+
+    A semi join, so a repeated holder key never multiplies legs; filtering legs
+    before the reduction means only those holders are aggregated and shuffled.
+    """
+    if holders is None:
+        return legs
+    keys = holders.select("holder_key").distinct()
+    return legs.join(keys, F.lower(legs["address"]) == keys["holder_key"], "left_semi")
+

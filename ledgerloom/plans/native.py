@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.functions.amounts import canonical, exact_sum, require_digits
-from ledgerloom.operators.legs import balance_legs, native_legs, signed_text
+from ledgerloom.operators.legs import balance_legs, for_holders, native_legs, signed_text
 from ledgerloom.operators.select import time_bound
 from ledgerloom.plans.runs import OPENING_AS_OF, REBUILD_CUTOFF, UPDATE_END, Run
 from ledgerloom.sources.export import publish, publish_via_csv, replace_table
@@ -24,9 +24,9 @@ LEDGER = "native"
 KEY = ("address",)
 
 
-def native_balances(txs: DataFrame, cutoff=REBUILD_CUTOFF) -> DataFrame:
-    """Balance of every address from all transactions before ``cutoff``."""
-    return exact_sum(native_legs(txs.where(time_bound(end=cutoff))), KEY)
+def native_balances(txs: DataFrame, cutoff=REBUILD_CUTOFF, holders: DataFrame | None = None) -> DataFrame:
+    """Balance of every address (or of ``holders`` only) from all transactions before ``cutoff``."""
+    return exact_sum(for_holders(native_legs(txs.where(time_bound(end=cutoff))), holders), KEY)
 
 
 def native_update(snapshot: DataFrame, txs: DataFrame, start, end) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.functions.ids import split_ids
-from ledgerloom.operators.legs import nft_legs, nft_opening_legs, nft_state_legs
+from ledgerloom.operators.legs import for_holders, nft_legs, nft_opening_legs, nft_state_legs
 from ledgerloom.operators.netting import id_lists, net_ids
 from ledgerloom.operators.select import select_transfers
 from ledgerloom.plans.runs import OPENING_AS_OF, REBUILD_CUTOFF, UPDATE_END, Run
@@ -26,10 +26,11 @@ STANDARD = "erc721"
 
 
 def nft_state(transfers: DataFrame, contracts: DataFrame, cutoff=REBUILD_CUTOFF,
-              scope: str = "token", debits: bool = True) -> DataFrame:
-    """Net count per (address, token_address, token_id) from selected transfers before ``cutoff``."""
+              scope: str = "token", debits: bool = True, holders: DataFrame | None = None) -> DataFrame:
+    """Net count per (address, token_address, token_id) from selected transfers before ``cutoff``
+    (for ``holders`` only when given)."""
     selected = select_transfers(transfers, contracts, STANDARD, end=cutoff, scope=scope)
-    return net_ids(nft_legs(selected, debits))
+    return net_ids(for_holders(nft_legs(selected, debits), holders))
 
 
 def nft_state_update(state: DataFrame, transfers: DataFrame, contracts: DataFrame, start, end,

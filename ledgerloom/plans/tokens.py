@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
 from ledgerloom.functions.amounts import exact_sum
-from ledgerloom.operators.legs import balance_legs, signed_text, token_legs
+from ledgerloom.operators.legs import balance_legs, for_holders, signed_text, token_legs
 from ledgerloom.operators.select import select_transfers
 from ledgerloom.plans.runs import OPENING_AS_OF, REBUILD_CUTOFF, UPDATE_END, Run
 from ledgerloom.sources.export import publish, publish_via_csv, replace_table
@@ -26,10 +26,11 @@ STANDARD = "erc20"
 
 
 def token_balances(transfers: DataFrame, contracts: DataFrame, cutoff=REBUILD_CUTOFF,
-                   scope: str = "token", debits: bool = True) -> DataFrame:
-    """Balance per (address, token_address) from selected transfers before ``cutoff``."""
+                   scope: str = "token", debits: bool = True, holders: DataFrame | None = None) -> DataFrame:
+    """Balance per (address, token_address) from selected transfers before ``cutoff``
+    (for ``holders`` only when given)."""
     selected = select_transfers(transfers, contracts, STANDARD, end=cutoff, scope=scope)
-    return exact_sum(token_legs(selected, debits), KEY)
+    return exact_sum(for_holders(token_legs(selected, debits), holders), KEY)
 
 
 def token_update(snapshot: DataFrame, transfers: DataFrame, contracts: DataFrame, start, end,
