@@ -21,9 +21,13 @@ ORDER = ("block_timestamp", "log_index", "transaction_hash")
 
 
 def id_moves(transfers: DataFrame, contracts: DataFrame) -> DataFrame:
-    """One row per distinct NFT transfer row and id it carries, any time."""
+    """One row per distinct NFT transfer row and id it carries, any time.
+
+    Rows sharing (transaction_hash, log_index) are exact copies, so a ``distinct``
+    over the columns used keeps each transfer once.
+    """
     rows = select_transfers(transfers, contracts, nfts.STANDARD, scope="token") \
-        .dropDuplicates(["transaction_hash", "log_index"])
+        .select(*ORDER, "token_address", "from_address", "to_address", "value").distinct()
     return rows.select(*ORDER, "token_address", "from_address", "to_address",
                        F.explode(split_ids(F.col("value"))).alias("token_id"))
 
