@@ -21,16 +21,33 @@ def net_ids(legs: DataFrame) -> DataFrame:
     return legs.groupBy(*KEY, "token_id").agg(F.sum("sign").cast("long").alias("net"))
 
 
+# Ids are grouped by their first characters before a key's lists are joined. The
+# order of strings is preserved under truncation, so sorting inside each prefix
+# bucket and concatenating buckets in prefix order gives code-point order.
+ID_PREFIX = 3
+
+
 def id_lists(state: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Published form: one row per key (and ``by`` columns) with sorted, space-joined
-    ``deposit`` and ``debit``.
+    ``deposit`` and ``debit``; keys whose ids all cancel keep '' and ''.
 
-    Keys whose ids all cancel keep '' and ''. Only the ids themselves are
-    collected: the state is already one row per id, so the lists carry no
-    duplicates and nothing but the output text is gathered per key.
+    A key that holds very many ids (a mint address, a collection's treasury) is
+    not sorted in one task: the ids are first joined per (key, id prefix), each
+    bucket in its own group, and the key's row then concatenates the already
+    sorted bucket texts in prefix order. Only the output text itself is gathered
+    per key.
     """
+    keys = (*by, *KEY)
     held = F.when(F.col("net") > 0, F.col("token_id"))
     owed = F.when(F.col("net") < 0, F.col("token_id"))
-    return (state.groupBy(*by, *KEY)
-                 .agg(join_ids(F.collect_list(held)).alias("deposit"),
-                      join_ids(F.collect_list(owed)).alias("debit")))
+    bucket = F.coalesce(F.substring("token_id", 1, ID_PREFIX), F.lit(""))
+    per_bucket = state.groupBy(*keys, bucket.alias("_bucket")).agg(
+        join_ids(F.collect_list(held)).alias("_deposit"),
+        join_ids(F.collect_list(owed)).alias("_debit"))
+    pieces = F.array_sort(F.collect_list(F.struct("_bucket", "_deposit", "_debit")))
+
+    def joined(field: str):
+        texts = F.transform(pieces, lambda p: p[field])
+        return F.array_join(F.filter(texts, lambda t: t != ""), " ")
+
+    return per_bucket.groupBy(*keys).agg(joined("_deposit").alias("deposit"), joined("_debit").alias("debit"))

@@ -105,3 +105,15 @@ def test_reacquired_id_is_held_under_any_partitioning(spark, contracts):
     log = transfers(spark, NFT_ROWS).repartition(5)
     state = nft_state(log, contracts, CUTOFF)
     assert holdings(state)["A"] == ("1 10 2", "")
+
+
+def test_many_ids_of_one_holder_sort_by_code_point(spark):
+    """One holder with thousands of ids of mixed length, some sent back, across id prefixes."""
+    ids = [str(i) for i in range(1, 3000)] + ["0" + str(i) for i in range(50)] + [str(10 ** 70 + i) for i in range(20)]
+    sent = {i for i in ids[::7]}
+    state = spark.createDataFrame(
+        [("Z", "N", i, -1 if i in sent else 1) for i in ids] + [("Y", "N", None, 0)],
+        schemas.NFT_STATE)
+    got = {r["address"]: (r["deposit"], r["debit"]) for r in id_lists(state).collect()}
+    assert got["Z"] == (" ".join(sorted(i for i in ids if i not in sent)), " ".join(sorted(sent)))
+    assert got["Y"] == ("", "")
