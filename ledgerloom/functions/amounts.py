@@ -91,33 +91,45 @@ def limb_sums(prefix: str = "_l", when: Column | None = None, out: str | None =
 
 
 def _carried(df: DataFrame, prefix: str) -> tuple[DataFrame, list[str], str]:
-    """Add the carried form of the limb columns ``prefix0..``.
+    """Add the carried form of the limb-sum columns ``prefix0..``.
 
     Every limb but the top lies in [0, base) and the top keeps the sign, so
-    (top, lows from the most significant down) orders like the number. Each carry
-    level is one projection whose inputs are the previous level's columns: the
-    plan stays linear in the limb count and every level is compiled by
-    whole-stage code generation. Returns the frame, the low limb names (least
-    significant first) and the top name.
+    (top, lows from the most significant down) orders like the number. Each sum
+    is split once into quotient and remainder by the base (``DIV`` and ``%``, the
+    only decimal operations); the remainders and quotients are then carried in
+    BIGINT arithmetic, one projection per limb. A quotient is bounded by the
+    number of legs summed, so it fits a BIGINT (ANSI mode would raise otherwise).
+    Returns the frame, the low limb names (least significant first) and the top
+    name (a DECIMAL(38,0)).
     """
     names = limb_names(prefix)
     keep = list(df.columns)
+    split = []
+    for i, n in enumerate(names[:-1]):
+        total = f"CAST(coalesce({_q(n)}, 0) AS {_LIMB_SQL})"
+        split += [F.expr(f"{total} DIV {_BASE_SQL}").alias(f"{prefix}_q{i}"),
+                  F.expr(f"CAST({total} % {_BASE_SQL} AS BIGINT)").alias(f"{prefix}_m{i}")]
+    df = df.select(*keep, *split, F.col(names[-1]).alias(f"{prefix}_t"))
+    base = 10 ** LIMB_DIGITS
     lows: list[str] = []
-    carry: str | None = None
+    carry = "0"
+    pending = [f"{prefix}_q{i}" for i in range(LIMBS - 1)] + [f"{prefix}_m{i}" for i in range(LIMBS - 1)]
     for i in range(LIMBS - 1):
-        value = f"CAST(coalesce({_q(names[i])}, 0) AS {_LIMB_SQL})"
-        if carry:
-            value = f"({value} + {_q(carry)})"
+        incoming = f"{_q(prefix + '_q' + str(i - 1))}" if i else "0"
+        value = f"({_q(prefix + '_m' + str(i))} + {incoming} + {carry})"
         low, nxt = f"{prefix}_r{i}", f"{prefix}_c{i}"
-        df = df.select(*keep, *lows,
-                       F.expr(f"CAST(pmod({value}, {_BASE_SQL}) AS {_LIMB_SQL})").alias(low),
-                       F.expr(f"CAST(({value} - pmod({value}, {_BASE_SQL})) / {_BASE_SQL} AS {_LIMB_SQL})")
-                       .alias(nxt))
+        rest = [c for c in pending if c not in (f"{prefix}_m{i}", f"{prefix}_q{i - 1}")]
+        df = df.select(*keep, *lows, *rest, f"{prefix}_t",
+                       F.expr(f"pmod({value}, {base})").alias(low),
+                       F.expr(f"({value} - pmod({value}, {base})) DIV {base}").alias(nxt))
+        pending = rest
         lows.append(low)
-        carry = nxt
+        carry = _q(nxt)
     top = f"{prefix}_top"
-    df = df.select(*keep, *lows, F.expr(f"CAST(coalesce({_q(names[-1])}, 0) + {_q(carry)} AS {_LIMB_SQL})")
-                   .alias(top))
+    last_q = _q(f"{prefix}_q{LIMBS - 2}")
+    df = df.select(*keep, *lows, F.expr(
+        f"CAST(coalesce({_q(prefix + '_t')}, 0) AS {_LIMB_SQL}) + CAST({last_q} + {carry} AS {_LIMB_SQL})")
+        .alias(top))
     return df, lows, top
 
 
@@ -134,11 +146,12 @@ def _magnitude_of_negative(lows: Sequence[str], top: str) -> tuple[list[str], st
     non-zero limb, 0 below it and B - 1 - r above it.
     """
     q = [_q(n) for n in lows]
+    base = 10 ** LIMB_DIGITS
     out = []
     for i, r in enumerate(q):
         below_zero = " AND ".join(f"{x} = 0" for x in q[:i]) or "TRUE"
-        out.append(f"(CASE WHEN {below_zero} THEN (CASE WHEN {r} = 0 THEN 0 ELSE {_BASE_SQL} - {r} END) "
-                   f"ELSE {_BASE_SQL} - 1 - {r} END)")
+        out.append(f"(CASE WHEN {below_zero} THEN (CASE WHEN {r} = 0 THEN 0 ELSE {base} - {r} END) "
+                   f"ELSE {base - 1} - {r} END)")
     all_zero = " AND ".join(f"{x} = 0" for x in q)
     neg_top = f"(CASE WHEN {all_zero} THEN {_q(top)} * -1 ELSE {_q(top)} * -1 - 1 END)"
     return out, neg_top
@@ -159,6 +172,19 @@ def add_rendered(df: DataFrame, prefix: str = "_l", out: str = "balance", keep_l
     return staged.select(*original, F.expr(text).alias(out))
 
 
+def add_sign(df: DataFrame, prefix: str = "_l", out: str = "_sign") -> DataFrame:
+    """Add ``out``: -1, 0 or 1, the sign of the limb columns ``prefix0..`` (kept).
+
+    Filtering on this column keeps a filter on the amount's sign away from the
+    text rendering, which Catalyst would otherwise inline into the filter.
+    """
+    original = list(df.columns)
+    staged, lows, top = _carried(df, prefix)
+    any_low = " OR ".join(f"{_q(n)} <> 0" for n in lows)
+    sign = f"CASE WHEN {_q(top)} < 0 THEN -1 WHEN {_q(top)} > 0 OR {any_low} THEN 1 ELSE 0 END"
+    return staged.select(*original, F.expr(sign).alias(out))
+
+
 def add_order_key(df: DataFrame, prefix: str = "_l", key: str = "_k") -> tuple[DataFrame, list[str]]:
     """Add columns whose lexicographic order is the numeric order of the limb vector."""
     original = list(df.columns)

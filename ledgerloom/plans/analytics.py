@@ -47,6 +47,23 @@ def top_holders(token_balances: DataFrame, size: int = 10) -> DataFrame:
         "token_address", "rank", "address", "balance")
 
 
+def holder_concentration(token_balances: DataFrame, top: int = 10) -> DataFrame:
+    """Per token: positive holders, exact positive supply, exact supply of the ``top``
+    largest holders and its share of the positive supply."""
+    signed = token_balances.withColumn("_positive", sign_of(F.col("balance")) > 0)
+    # Positive balances rank first, so the top positive holders are the positive
+    # rows among the top ranks of all holders.
+    ranked = _ranked(signed, ("token_address",), top).select("token_address", "balance", "_positive")
+    top_sums = add_rendered(with_limbs(ranked, ("token_address", "_positive"), "balance")
+                            .groupBy("token_address").agg(*limb_sums(when=F.col("_positive"))), out="top_supply")
+    all_sums = with_limbs(signed, ("token_address", "_positive"), "balance").groupBy("token_address") \
+        .agg(F.count(F.when(F.col("_positive"), 1)).alias("holders"), *limb_sums(when=F.col("_positive")))
+    all_sums = add_rendered(all_sums.where(F.col("holders") > 0), out="positive_supply")
+    joined = all_sums.join(top_sums, "token_address")
+    share = F.col("top_supply").cast("double") / F.col("positive_supply").cast("double")
+    return joined.select("token_address", "holders", "positive_supply", "top_supply", share.alias("top_share"))
+
+
 def holder_counts(token_balances: DataFrame) -> DataFrame:
     s = sign_of(F.col("balance"))
     return token_balances.groupBy("token_address").agg(
@@ -176,6 +193,12 @@ def token_holder_counts(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOF
     return holder_counts(tokens.token_balances(t.token_transfers, t.contracts, cutoff))
 
 
+def token_holder_concentration(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF) -> DataFrame:
+    """Share of each fungible token's positive supply held by its ten largest holders."""
+    t = Tables(spark, data_dir)
+    return holder_concentration(tokens.token_balances(t.token_transfers, t.contracts, cutoff))
+
+
 def token_supply_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minted, burned and net supply per fungible token over the whole log."""
     t = Tables(spark, data_dir)
@@ -303,3 +326,12 @@ COUNTERPARTY_EDGES_SQL = (
 FLAGGED_CONTRACTS_SQL = (
     "SELECT DISTINCT address, 'erc20' AS standard FROM contracts WHERE is_erc20 IS TRUE UNION "
     "SELECT DISTINCT address, 'erc721' FROM contracts WHERE is_erc721 IS TRUE")
+
+TOKEN_HOLDER_CONCENTRATION_SQL = (
+    "WITH b AS (SELECT token_address, address, balance::BIGNUM AS v FROM (" + tokens.TOKEN_BALANCES_SQL + ") x "
+    "WHERE balance::BIGNUM > 0), r AS (SELECT *, row_number() OVER (PARTITION BY token_address "
+    "ORDER BY v DESC, address) AS rank FROM b) "
+    "SELECT token_address, count(*) AS holders, CAST(sum(v) AS VARCHAR) AS positive_supply, "
+    "CAST(sum(v) FILTER (WHERE rank <= 10) AS VARCHAR) AS top_supply, "
+    "CAST(CAST(sum(v) FILTER (WHERE rank <= 10) AS VARCHAR) AS DOUBLE) / CAST(CAST(sum(v) AS VARCHAR) AS DOUBLE) "
+    "AS top_share FROM r GROUP BY token_address")

@@ -25,6 +25,7 @@ from ledgerloom.operators.select import flagged
 from ledgerloom.plans import native
 from ledgerloom.plans.analytics import _endpoints
 from ledgerloom.plans.runs import REBUILD_CUTOFF, Run
+from ledgerloom.sources.export import replace_table
 from ledgerloom.sources.tables import Tables
 
 RSD = 0.01
@@ -110,9 +111,16 @@ def approx_token_daily_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_token_senders(t.token_transfers, t.contracts)
 
 
-def approx_balance_percentiles(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of native balances at ``cutoff``."""
-    return approx_percentiles(native.native_balances(Tables(spark, data_dir).native_txs, cutoff))
+def approx_balance_percentiles(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF,
+                               run_dir: str | None = None) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of native balances at ``cutoff``.
+
+    The balances are written once; the sketch pass and the lookup of the chosen
+    balances both read that table.
+    """
+    run = Run(spark, data_dir, "approx_balance_percentiles", run_dir)
+    balances = replace_table(native.native_balances(run.tables.native_txs, cutoff), run.path("balances"))
+    return approx_percentiles(balances)
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.amounts import add_rendered, is_digits, limb_sums, with_limbs
+from ledgerloom.functions.amounts import add_rendered, add_sign, is_digits, limb_sums, with_limbs
 from ledgerloom.functions.dates import day_start, utc_day
 from ledgerloom.operators.legs import balance_legs, native_legs
 from ledgerloom.operators.select import flagged, standards
@@ -46,7 +46,10 @@ def late_arrivals(txs: DataFrame, transfers: DataFrame, contracts: DataFrame) ->
 
 
 def restatement(opening: DataFrame, txs: DataFrame) -> DataFrame:
-    """Addresses whose balance from on-time rows differs from the balance over all rows."""
+    """Addresses whose balance from on-time rows differs from the balance over all rows.
+
+    The two differ exactly when the late rows' legs do not sum to zero.
+    """
     on_time = F.col("loaded_at") <= fetched_at(F.col("block_timestamp"), FETCH_MINUTES["native"])
     legs = native_legs(txs, extra=("block_timestamp", "loaded_at")) \
         .select("address", "value", "sign", on_time.alias("_on_time"))
@@ -55,10 +58,10 @@ def restatement(opening: DataFrame, txs: DataFrame) -> DataFrame:
     sums = limbs.groupBy("address").agg(*limb_sums(out="_f"),
                                         *limb_sums(when=F.col("_on_time"), out="_d"),
                                         *limb_sums(when=~F.col("_on_time"), out="_x"))
-    out = add_rendered(add_rendered(add_rendered(sums, "_f", "restated_balance"), "_d", "daily_balance"),
+    differs = add_sign(sums, "_x", "_late").where(F.col("_late") != 0)
+    out = add_rendered(add_rendered(add_rendered(differs, "_f", "restated_balance"), "_d", "daily_balance"),
                        "_x", "difference")
-    return out.where(F.col("daily_balance") != F.col("restated_balance")) \
-              .select("address", "daily_balance", "restated_balance", "difference")
+    return out.select("address", "daily_balance", "restated_balance", "difference")
 
 
 def repeated_rows(txs: DataFrame, transfers: DataFrame) -> DataFrame:
