@@ -218,12 +218,6 @@ def canonical(text: Column) -> Column:
     return F.when(negative & (magnitude != "0"), F.concat(F.lit("-"), magnitude)).otherwise(magnitude)
 
 
-def negated(text: Column) -> Column:
-    """A canonical amount with its sign flipped, as text ('0' stays '0')."""
-    return F.when(text == "0", text).when(text.startswith("-"), text.substr(F.lit(2), F.length(text))) \
-        .otherwise(F.concat(F.lit("-"), text))
-
-
 def sign_of(balance: Column) -> Column:
     """-1, 0 or 1 for a canonical balance string."""
     return F.when(balance.startswith("-"), -1).when(balance == "0", 0).otherwise(1)
