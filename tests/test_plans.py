@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerloom.plans import history, native, nfts, portfolio, tokens
+from ledgerloom.plans import analytics, history, native, nfts, portfolio, tokens
 from ledgerloom.sources.tables import Tables
 
 
@@ -46,3 +46,23 @@ def test_scan_reads_only_needed_columns(t):
 def test_partial_aggregation_before_the_shuffle(t):
     text = plan(tokens.token_balances(t.token_transfers, t.contracts))
     assert "partial_sum" in text
+
+
+def test_top_k_per_token_limits_before_the_shuffle(t):
+    t.token_transfers.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(analytics.top_holders(tokens.token_balances(t.token_transfers, t.contracts)))
+    finally:
+        t.token_transfers.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_lookup_reduces_only_searched_holders(t):
+    holders = portfolio.searched(t.address_queries)
+    text = plan(native.native_balances(t.native_txs, holders=holders))
+    assert "LeftSemi" in text
+
+
+def test_contracts_are_not_forced_into_a_broadcast(t):
+    optimized = tokens.token_balances(t.token_transfers, t.contracts)._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" not in optimized.lower()
