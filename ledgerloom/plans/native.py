@@ -16,7 +16,7 @@ from ledgerloom import schemas
 from ledgerloom.functions.amounts import canonical, exact_sum, require_digits
 from ledgerloom.operators.legs import balance_legs, for_holders, native_legs, signed_text
 from ledgerloom.operators.select import time_bound
-from ledgerloom.plans.runs import OPENING_AS_OF, REBUILD_CUTOFF, UPDATE_END, Run
+from ledgerloom.plans.runs import OPENING_AS_OF, REBUILD_CUTOFF, UPDATE_END, Run, ensure_opening
 from ledgerloom.sources.export import publish, publish_via_csv, replace_table
 from ledgerloom.sources.tables import read_table
 
@@ -81,8 +81,7 @@ def native_daily_update(spark: SparkSession, data_dir: str, start=OPENING_AS_OF,
                         run_dir: str | None = None, store_root: str | None = None) -> DataFrame:
     """Roll the opening snapshot forward over [start, end) and return the new snapshot."""
     run = Run(spark, data_dir, "native_daily_update", run_dir, store_root)
-    if not run.store.exists(LEDGER, start):
-        seed_native(run, start)
+    ensure_opening(run, LEDGER, start, seed_native)
     return update_native(run, start, end)
 
 

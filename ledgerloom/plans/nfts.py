@@ -17,7 +17,7 @@ from ledgerloom.functions.ids import split_ids
 from ledgerloom.operators.legs import for_holders, nft_legs, nft_opening_legs, nft_state_legs
 from ledgerloom.operators.netting import id_lists, net_ids
 from ledgerloom.operators.select import select_transfers
-from ledgerloom.plans.runs import OPENING_AS_OF, REBUILD_CUTOFF, UPDATE_END, Run
+from ledgerloom.plans.runs import OPENING_AS_OF, REBUILD_CUTOFF, UPDATE_END, Run, ensure_opening
 from ledgerloom.sources.export import publish, publish_via_csv, replace_table
 from ledgerloom.sources.tables import Tables
 
@@ -96,8 +96,7 @@ def _rebuild(spark, data_dir, job, cutoff, scope, debits, run_dir):
 
 def _update(spark, data_dir, job, start, end, scope, debits, run_dir, store_root):
     run = Run(spark, data_dir, job, run_dir, store_root)
-    if not run.store.exists(LEDGER, start):
-        seed_nfts(run, start)
+    ensure_opening(run, LEDGER, start, seed_nfts)
     return id_lists(update_nfts(run, start, end, scope, debits))
 
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from ledgerloom.functions.dates import as_date
 from ledgerloom.session import new_run_dir
-from ledgerloom.sources.store import SnapshotStore
+from ledgerloom.sources.store import MissingSnapshot, SnapshotStore
 from ledgerloom.sources.tables import Tables
 
 # The deployment's schedule. The full rebuild covers every transfer before the
@@ -33,3 +34,17 @@ class Run:
 
     def path(self, name: str) -> str:
         return f"{self.dir}/{name}"
+
+
+def ensure_opening(run: Run, ledger: str, start, seed) -> None:
+    """Make sure the snapshot as of ``start`` exists.
+
+    A store without it is seeded from the opening table only when ``start`` is the
+    opening snapshot's own date; any other missing start date is an error, since
+    the opening balances describe no other day.
+    """
+    if run.store.exists(ledger, start):
+        return
+    if as_date(start) != as_date(OPENING_AS_OF):
+        raise MissingSnapshot(f"no {ledger} snapshot as of {as_date(start)} in {run.store.root}")
+    seed(run, start)

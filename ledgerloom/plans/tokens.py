@@ -16,7 +16,7 @@ from ledgerloom import schemas
 from ledgerloom.functions.amounts import exact_sum
 from ledgerloom.operators.legs import balance_legs, for_holders, signed_text, token_legs
 from ledgerloom.operators.select import select_transfers
-from ledgerloom.plans.runs import OPENING_AS_OF, REBUILD_CUTOFF, UPDATE_END, Run
+from ledgerloom.plans.runs import OPENING_AS_OF, REBUILD_CUTOFF, UPDATE_END, Run, ensure_opening
 from ledgerloom.sources.export import publish, publish_via_csv, replace_table
 from ledgerloom.sources.tables import Tables
 
@@ -85,8 +85,7 @@ def _rebuild(spark, data_dir, job, cutoff, scope, debits, run_dir):
 
 def _update(spark, data_dir, job, start, end, scope, debits, run_dir, store_root):
     run = Run(spark, data_dir, job, run_dir, store_root)
-    if not run.store.exists(LEDGER, start):
-        seed_tokens(run, start)
+    ensure_opening(run, LEDGER, start, seed_tokens)
     return update_tokens(run, start, end, scope, debits)
 
 

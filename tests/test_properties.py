@@ -96,3 +96,10 @@ def test_results_ignore_partitioning(spark, odd):
     base = rows(tokens.token_balances(t.token_transfers, t.contracts))
     shuffled = rows(tokens.token_balances(t.token_transfers.repartition(7), t.contracts.repartition(3)))
     assert base == shuffled
+
+
+@pytest.mark.parametrize("job", [native.native_daily_update, tokens.token_daily_update, nfts.nft_daily_update,
+                                 history.native_catch_up], ids=["native", "token", "nft", "catch_up"])
+def test_missing_start_snapshot_fails_instead_of_using_the_opening(spark, sf0001, job):
+    with pytest.raises(MissingSnapshot):
+        job(spark, sf0001, "2019-04-10", "2019-04-12", store_root=fresh())
