@@ -86,10 +86,10 @@ def native_daily_update(spark: SparkSession, data_dir: str, start=OPENING_AS_OF,
 
 
 def native_fetch_legs(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF,
-                      run_dir: str | None = None) -> DataFrame:
-    """Stage the signed legs before ``cutoff``, replacing the staging table."""
+                      run_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Stage the signed legs before ``cutoff``, replacing the staging table (Parquet or JSON lines)."""
     run = Run(spark, data_dir, "native_fetch_legs", run_dir)
-    return replace_table(native_fetch(run.tables.native_txs, cutoff), run.path("staging/native_legs"))
+    return replace_table(native_fetch(run.tables.native_txs, cutoff), run.path("staging/native_legs"), fmt)
 
 
 def native_snapshot_publish(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF,

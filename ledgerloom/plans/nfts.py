@@ -139,11 +139,11 @@ def nft_daily_update_as_written(spark: SparkSession, data_dir: str, start=OPENIN
 
 
 def nft_fetch_staging(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF,
-                      run_dir: str | None = None) -> DataFrame:
-    """Stage the transfers an NFT rebuild reads, replacing the staging table."""
+                      run_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Stage the transfers an NFT rebuild reads, replacing the staging table (Parquet or JSON lines)."""
     run = Run(spark, data_dir, "nft_fetch_staging", run_dir)
     staged = nft_fetch(run.tables.token_transfers, run.tables.contracts, cutoff)
-    return replace_table(staged, run.path("staging/nft_transfers"))
+    return replace_table(staged, run.path("staging/nft_transfers"), fmt)
 
 
 def nft_snapshot_publish(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF,

@@ -129,11 +129,11 @@ def token_daily_update_as_written(spark: SparkSession, data_dir: str, start=OPEN
 
 
 def token_fetch_staging(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF,
-                        run_dir: str | None = None) -> DataFrame:
-    """Stage the transfers a token rebuild reads, replacing the staging table."""
+                        run_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Stage the transfers a token rebuild reads, replacing the staging table (Parquet or JSON lines)."""
     run = Run(spark, data_dir, "token_fetch_staging", run_dir)
     staged = token_fetch(run.tables.token_transfers, run.tables.contracts, cutoff)
-    return replace_table(staged, run.path("staging/token_transfers"))
+    return replace_table(staged, run.path("staging/token_transfers"), fmt)
 
 
 def token_snapshot_publish(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF,

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from ledgerloom import schemas
-from ledgerloom.plans import tokens
+from ledgerloom.plans import native, nfts, tokens
 from ledgerloom.sources.export import export_csv, load_csv, publish_via_csv, replace_table
 from ledgerloom.sources.store import MissingSnapshot, SnapshotStore
 from ledgerloom.sources.tables import TIMESTAMP_FORMAT, Tables, read_records
@@ -63,3 +63,12 @@ def test_snapshot_store_dates_and_missing(spark):
     assert store.read("native", "2019-03-01", schemas.NATIVE_SNAPSHOT).count() == 0
     with pytest.raises(MissingSnapshot):
         store.read("native", "2019-03-03", schemas.NATIVE_SNAPSHOT)
+
+
+def test_staging_jobs_write_json_records_and_replace_on_rerun(spark, sf0001):
+    run_dir = tempfile.mkdtemp(prefix="ledgerloom-stage-")
+    first = rows(native.native_fetch_legs(spark, sf0001, run_dir=run_dir, fmt="json"))
+    again = rows(native.native_fetch_legs(spark, sf0001, run_dir=run_dir, fmt="json"))
+    assert first == again == rows(native.native_fetch_legs(spark, sf0001))
+    assert os.listdir(os.path.join(run_dir, "staging", "native_legs"))
+    assert rows(nfts.nft_fetch_staging(spark, sf0001, fmt="json")) == rows(nfts.nft_fetch_staging(spark, sf0001))
