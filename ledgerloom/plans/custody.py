@@ -8,13 +8,17 @@ history, never a whole collection.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import as_date, instant, utc_day
+
 from ledgerloom.functions.ids import join_ids, split_ids
 from ledgerloom.operators.select import ZERO_ADDRESS, select_transfers
 from ledgerloom.plans import nfts
-from ledgerloom.plans.runs import REBUILD_CUTOFF
+from ledgerloom.plans.runs import HISTORY_FIRST_DAY, HISTORY_LAST_DAY, REBUILD_CUTOFF
 from ledgerloom.sources.tables import Tables
 
 ORDER = ("block_timestamp", "log_index", "transaction_hash")
@@ -65,6 +69,26 @@ def provenance(moves: DataFrame) -> DataFrame:
         (first_from == F.lit(ZERO_ADDRESS)).alias("minted"))
 
 
+def daily_owner(moves: DataFrame, first_day, last_day) -> DataFrame:
+    """(day, token_address, token_id, owner) at the close of every day in [first_day, last_day].
+
+    An id appears from the first day it has closed a move; moves before
+    ``first_day`` count towards that day. The last move of each id and day is a
+    grouped ``max_by``; quiet days repeat it through ``lead`` and ``sequence``.
+    """
+    first, last = as_date(first_day), as_date(last_day)
+    end = last + dt.timedelta(days=1)
+    dated = moves.where(F.col("block_timestamp") < instant(end)) \
+        .withColumn("day", F.greatest(utc_day(F.col("block_timestamp")), F.lit(first)))
+    order = F.struct(*[F.col(c) for c in ORDER])
+    per_day = dated.groupBy("token_address", "token_id", "day").agg(F.max_by("to_address", order).alias("owner"))
+    w = Window.partitionBy("token_address", "token_id").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(w), 1), F.lit(last))
+    filled = per_day.withColumn("_until", until) \
+        .withColumn("day", F.explode(F.sequence(F.col("day"), F.col("_until"))))
+    return filled.select("day", "token_address", "token_id", "owner")
+
+
 def collection_summary(state: DataFrame) -> DataFrame:
     per_key = state.groupBy("address", "token_address").agg(
         F.count(F.when(F.col("net") > 0, 1)).alias("_held"),
@@ -150,6 +174,13 @@ def nft_multi_holder_ids(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTO
     return multi_holder_ids(nfts.nft_state(t.token_transfers, t.contracts, cutoff))
 
 
+def nft_daily_owner(spark: SparkSession, data_dir: str, first_day=HISTORY_FIRST_DAY,
+                    last_day=HISTORY_LAST_DAY) -> DataFrame:
+    """Owner of every NFT id at the close of each day of a range, from its transfers."""
+    t = Tables(spark, data_dir)
+    return daily_owner(id_moves(t.token_transfers, t.contracts), first_day, last_day)
+
+
 def nft_rebuild_original_reducer(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF) -> DataFrame:
     """NFT holdings before ``cutoff`` as the legacy pairwise reducer computes them."""
     t = Tables(spark, data_dir)
@@ -200,3 +231,10 @@ NFT_COLLECTION_SUMMARY_SQL = (
 NFT_MULTI_HOLDER_IDS_SQL = (
     "SELECT token_address, token_id, count(*) AS holders, list(address ORDER BY address) AS addresses "
     f"FROM ({_STATE_SQL}) s WHERE net > 0 GROUP BY token_address, token_id HAVING count(*) >= 2")
+
+NFT_DAILY_OWNER_SQL = (
+    "SELECT d.day, m.token_address, m.token_id, "
+    "arg_max(m.to_address, (m.block_timestamp, m.log_index, m.transaction_hash)) AS owner "
+    "FROM (SELECT CAST(x AS DATE) AS day FROM range(DATE '2019-04-14', DATE '2019-04-21', INTERVAL 1 DAY) t(x)) d "
+    f"JOIN ({_MOVES_SQL}) m ON m.block_timestamp < (CAST(d.day + 1 AS TIMESTAMP) AT TIME ZONE 'UTC') "
+    "GROUP BY d.day, m.token_address, m.token_id")
