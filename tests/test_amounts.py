@@ -96,3 +96,9 @@ def test_limb_boundaries_render_exactly(spark, value):
     credit, debit = (value, 0) if value >= 0 else (0, -value)
     out = summed(spark, [("k", str(credit), 1), ("k", str(debit), -1)])
     assert out["k"] == str(value)
+
+
+def test_amount_beyond_ninety_digits_fails(spark):
+    with pytest.raises(PySparkException):
+        summed(spark, [("k", "9" * 91, 1)])
+    assert summed(spark, [("k", "9" * 90, 1), ("k", "1", 1)])["k"] == "1" + "0" * 90
