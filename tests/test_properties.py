@@ -4,7 +4,7 @@ import tempfile
 
 import pytest
 
-from ledgerloom.plans import history, native, nfts, tokens
+from ledgerloom.plans import history, native, nfts, portfolio, tokens
 from ledgerloom.plans.runs import Run
 from ledgerloom.sources.store import MissingSnapshot
 from ledgerloom.sources.tables import Tables
@@ -103,3 +103,12 @@ def test_results_ignore_partitioning(spark, odd):
 def test_missing_start_snapshot_fails_instead_of_using_the_opening(spark, sf0001, job):
     with pytest.raises(MissingSnapshot):
         job(spark, sf0001, "2019-04-10", "2019-04-12", store_root=fresh())
+
+
+def test_full_refresh_rerun_replaces_rather_than_appends(spark, sf0001):
+    run_dir = fresh()
+    first = rows(portfolio.ledger_full_refresh(spark, sf0001, run_dir=run_dir))
+    again = rows(portfolio.ledger_full_refresh(spark, sf0001, run_dir=run_dir))
+    assert first == again
+    published = spark.read.parquet(f"{run_dir}/published/native")
+    assert published.count() == published.select("address").distinct().count()
