@@ -1,0 +1 @@
+"""Column expressions: exact amounts, NFT id lists, display scaling, UTC dates."""

@@ -1,0 +1 @@
+"""Transfer selection, leg generation and NFT netting."""

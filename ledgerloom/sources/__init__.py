@@ -1,0 +1 @@
+"""Table scans, the snapshot store, staging and publishing sinks."""
