@@ -61,14 +61,14 @@ def expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
-def parts(ids: pa.Array, texts: pa.Array, most_bytes: int) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """Documents in ascending order of ids, in portions of about ``most_bytes``."""
+def parts(ids: pa.Array, texts: pa.Array, most_bytes: int, *more: pa.Array) -> Iterator[tuple]:
+    """Ids, texts (and ``more``) in ascending order of ids, in portions of about ``most_bytes``."""
     order = np.argsort(ids.to_numpy(zero_copy_only=False), kind="stable")
-    ids, texts = ids.take(pa.array(order)), texts.cast(pa.large_binary()).take(pa.array(order))
+    ids, texts, *more = (x.take(pa.array(order)) for x in (ids, texts.cast(pa.large_binary()), *more))
     portion = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // most_bytes
     edges = [0, *np.flatnonzero(np.diff(portion)) + 1, len(ids)] if len(ids) else [0]
     for low, high in pairwise(edges):
-        yield ids[low:high].to_numpy(zero_copy_only=False), texts[low:high].to_pylist()
+        yield ids[low:high].to_numpy(zero_copy_only=False), texts[low:high].to_pylist(), *(x[low:high] for x in more)
 
 
 def part_of_id(text: bytes) -> int:
