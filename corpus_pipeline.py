@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import language, lines, mixing, pieces
+from ledgerloom.llm import language, lines, mixing, pieces, simhash
 from ledgerloom.llm.corpus import read
 from ledgerloom.session import new_run_dir
 
@@ -22,10 +22,14 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove the lines that an earlier document holds, and documents that had nothing else."""
-    kept = lines.drop_seen_lines(docs, into="line counts")
-    emptied = (F.col("line counts.n_dropped") > 0) & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    return kept.where(~emptied).withColumn("n_chars", F.length("text").cast("long")).drop("line counts")
+    """Remove the lines that an earlier document holds; a document that had no others stays, empty."""
+    kept = lines.drop_seen_lines(docs, into="line counts").drop("line counts")
+    return kept.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the first document of each group of near-duplicates."""
+    return simhash.keep_first(docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,6 +45,7 @@ def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 STAGES: list[tuple[str, Stage]] = [
     ("known_language", known_language),
     ("fresh_lines", fresh_lines),
+    ("distinct_documents", distinct_documents),
     ("mixed_sources", mixed_sources),
     ("token_ids", token_ids),
 ]

@@ -11,9 +11,11 @@ buckets of first bytes, and reads the repeats off the common prefixes of neighbo
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +86,8 @@ def suffix_order(text: np.ndarray, needed: np.ndarray, depth: int) -> np.ndarray
 
 def repeated_windows(text: np.ndarray, starts: np.ndarray, doc: np.ndarray, size: int) -> np.ndarray:
     """Which of the windows at ``starts`` also occur in a document with a smaller number."""
+    if not len(starts):
+        return np.zeros(0, dtype=bool)
     rank = np.empty(len(text), dtype=np.int64)
     rank[starts] = np.arange(len(starts))
     order = suffix_order(text, starts, size)
@@ -101,24 +105,31 @@ def repeated_windows(text: np.ndarray, starts: np.ndarray, doc: np.ndarray, size
     return repeated
 
 
+def least_hashes(text: np.ndarray, window: int) -> np.ndarray:
+    """For every window, the least hash of ``GRAM`` bytes within it."""
+    if len(text) < window:
+        return np.zeros(0, dtype=np.uint64)
+    return windows.sliding_least(windows.window_hashes(text, GRAM), window - GRAM + 1)
+
+
 class Blocks:
     """The blocks of some documents: document, first window, number of windows, and least hash."""
 
-    def __init__(self, ids: np.ndarray, texts: list[bytes], window: int):
+    def __init__(self, ids: np.ndarray, texts: list[bytes], window: int, hot: np.ndarray):
         self.text = np.frombuffer(b"".join(texts), dtype=np.uint8)
         lengths = np.array([len(t) for t in texts], dtype=np.int64)
         counts = np.maximum(lengths - window + 1, 0)
         begins = np.cumsum(lengths) - lengths
         self.place = windows.expand(begins, counts)
         owner = np.repeat(np.arange(len(ids)), counts)
-        hashes = windows.window_hashes(self.text, GRAM)
-        least = windows.sliding_least(hashes, window - GRAM + 1)[self.place] if len(self.place) else hashes[:0]
+        least = windows.spread(least_hashes(self.text, window), hot, lambda: windows.window_hashes(self.text, window))[self.place]
         first, self.n = windows.runs_of(owner, self.place, least) if len(least) else (self.place, self.place)
         self.least, self.owner, self.place = least[first], owner[first], self.place[first]
         self.doc, self.offset = ids[self.owner], self.place - begins[self.owner]
 
     @property
     def key(self) -> np.ndarray:
+        """Half of the least hash: enough within a bucket, where a chance match only costs time."""
         return (self.least >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
@@ -142,6 +153,36 @@ def _lists(bucket: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.Record
         name: pa.ListArray.from_arrays(ends, pa.array(values[order])) for name, values in columns.items()})
 
 
+def copied(found: Blocks, chosen: np.ndarray, window: int) -> np.ndarray:
+    """Which of the chosen blocks equal one of a document with a smaller id here."""
+    import xxhash
+
+    text = found.text.tobytes()
+    ends = found.place + found.n + window - 1
+    digests = np.array([xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(found.place[chosen].tolist(), ends[chosen].tolist(), strict=True)],
+                       dtype=np.uint64)
+    doc, least = found.doc[chosen], found.least[chosen]
+    order = np.lexsort((doc, least, digests))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (digests[order[1:]] != digests[order[:-1]]) | (least[order[1:]] != least[order[:-1]])
+    first = np.flatnonzero(new)
+    known = np.zeros(len(order), dtype=bool)
+    known[order] = doc[order] > np.repeat(doc[order[first]], np.diff(first, append=len(order)))
+    return known
+
+
+def _blocks(found: Blocks, chosen: np.ndarray, start: np.ndarray, bucket: np.ndarray, buckets: int, window: int | None) -> pa.RecordBatch:
+    """The chosen blocks by bucket; with their bytes if ``window`` is given."""
+    rows = _lists(bucket, buckets, ids=found.doc[chosen], starts=start[chosen], lengths=found.n[chosen].astype(np.int32))
+    if window is None:
+        return rows.append_column("bytes", pa.nulls(buckets, pa.binary()))
+    order = np.argsort(bucket, kind="stable")
+    sizes = found.n[chosen[order]] + window - 1
+    whole = found.text[windows.expand(found.place[chosen[order]], sizes)].tobytes()
+    edges = np.append(0, np.cumsum(sizes))[np.searchsorted(bucket[order], np.arange(buckets + 1))].tolist()
+    return rows.append_column("bytes", pa.array([whole[a:b] for a, b in pairwise(edges)], pa.binary()))
+
+
 def _flat(table: pa.Table, name: str) -> np.ndarray:
     return table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
@@ -160,26 +201,29 @@ def drop_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.withColumn(text, F.coalesce(F.col(text), F.lit(""))).withColumn(order, sortable_id(doc_id))
 
+    hot = windows.hot_hashes(rows, order, text, lambda texts: least_hashes(np.frombuffer(texts[0], dtype=np.uint8), window))
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The least hashes by bucket. Of a hash that several documents have here, one asks for all."""
+        """One entry for each least hash, by bucket; and those that several documents have here."""
         for batch in batches:
             for ids, texts in windows.parts(batch.column(0), batch.column(1), PORTION_BYTES):
-                found = Blocks(ids, texts, window)
+                found = Blocks(ids, texts, window, hot)
                 if not len(found.key):
                     continue
-                several, first = shared(found.key, found.doc)
-                asks = np.zeros(len(several), dtype=bool)
-                asks[first] = True
-                asks |= several
-                bucket = (found.least[asks] % np.uint64(buckets)).astype(np.int32)
-                yield _lists(bucket, buckets, keys=found.key[asks], ids=found.doc[asks])
+                several, first = shared(found.least, found.doc)
+                asked = _lists((found.least[first] % np.uint64(buckets)).astype(np.int32), buckets,
+                               keys=found.key[first], ids=found.doc[first])
+                known = _lists((found.doc[several] % buckets).astype(np.int32), buckets,
+                               known_keys=found.key[several], known_ids=found.doc[several])
+                yield pa.RecordBatch.from_arrays([*asked.columns, *known.columns[1:]], [*asked.schema.names, *known.schema.names[1:]])
 
     def answer(table: pa.Table) -> pa.Table:
         values, ids = _flat(table, "keys"), _flat(table, "ids")
         several, _ = shared(values, ids)
-        return pa.table({"id": ids[several], "key": values[several]})
+        return pa.table({"id": np.concatenate([ids[several], _flat(table, "known_ids")]),
+                         "key": np.concatenate([values[several], _flat(table, "known_keys")])})
 
-    common = (rows.select(order, text).mapInArrow(ask, "bucket int, keys array<int>, ids array<long>")
+    common = (rows.select(order, text).mapInArrow(ask, "bucket int, keys array<int>, ids array<long>, known_keys array<int>, known_ids array<long>")
               .groupBy("bucket").applyInArrow(answer, "id long, key int")
               .groupBy(F.col("id").alias(order)).agg(F.collect_set("key").alias(keys)))
 
@@ -188,24 +232,21 @@ def drop_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
         for batch in batches:
             lists = batch.column(keys)
             for ids, texts, wanted in windows.parts(batch.column(order), batch.column(text), PORTION_BYTES, lists):
-                found = Blocks(ids, texts, window)
+                found = Blocks(ids, texts, window, hot)
                 if not len(found.key):
                     continue
                 own = np.repeat(np.arange(len(ids)), wanted.value_lengths().to_numpy(zero_copy_only=False))
                 pairs = own << 32 | wanted.flatten().to_numpy(zero_copy_only=False).view(np.uint32)
                 chosen = np.flatnonzero(np.isin(found.owner << 32 | found.key.view(np.uint32), pairs))
                 start = found.offset + np.array([windows.part_of_id(t) for t in texts])[found.owner]
-                bucket = (found.least[chosen] % np.uint64(buckets)).astype(np.int32)
-                by_bucket = chosen[np.argsort(bucket, kind="stable")]
-                sizes = found.n[by_bucket] + window - 1
-                whole = found.text[windows.expand(found.place[by_bucket], sizes)].tobytes()
-                ends = np.append(0, np.cumsum(sizes))
-                edges = ends[np.searchsorted(np.sort(bucket), np.arange(buckets + 1))]
-                rows = _lists(bucket, buckets, ids=found.doc[chosen], starts=start[chosen], lengths=found.n[chosen].astype(np.int32))
-                blobs = pa.array([whole[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())
-                yield rows.append_column("bytes", blobs)
+                known = copied(found, chosen, window)
+                yield _blocks(found, chosen[known], start, (found.doc[chosen[known]] % buckets).astype(np.int32), buckets, None)
+                chosen = chosen[~known]
+                yield _blocks(found, chosen, start, (found.least[chosen] % np.uint64(buckets)).astype(np.int32), buckets, window)
 
     def compare(table: pa.Table) -> pa.Table:
+        known = table.filter(pc.is_null(table["bytes"]))
+        table = table.filter(pc.is_valid(table["bytes"]))
         ids, starts, lengths = (_flat(table, name) for name in ("ids", "starts", "lengths"))
         whole = np.frombuffer(b"".join(table["bytes"].to_pylist()), dtype=np.uint8)
         begins = np.cumsum(lengths + window - 1) - (lengths + window - 1)
@@ -213,11 +254,13 @@ def drop_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
         repeated = repeated_windows(whole, windows.expand(begins, lengths), doc, window)
         doc, at = doc[repeated], at[repeated]
         first, n = windows.runs_of(doc, at) if len(doc) else (doc, doc)
-        return pa.table({"id": doc[first], "start": at[first], "n": n.astype(np.int32)})
+        return pa.table({"id": np.concatenate([doc[first], _flat(known, "ids")]),
+                         "start": np.concatenate([at[first], _flat(known, "starts")]),
+                         "n": np.concatenate([n, _flat(known, "lengths")]).astype(np.int32)})
 
     found = (rows.join(common, order)
              .mapInArrow(send, "bucket int, ids array<long>, starts array<long>, lengths array<int>, bytes binary")
-             .where(F.length("bytes") > 0).groupBy("bucket").applyInArrow(compare, windows.RUNS))
+             .where(F.size("ids") > 0).groupBy("bucket").applyInArrow(compare, windows.RUNS))
 
     @F.arrow_udf("struct<bytes: binary, n_bytes: long, n_removed: long, n_spans: long>")
     def without(texts: pa.Array, lists: pa.Array) -> pa.Array:

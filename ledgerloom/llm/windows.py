@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 ODD = 0x9E3779B97F4A7C15
 
+#: Documents looked at for hot hashes, and the fewest of them that make a hash hot.
+SAMPLE, HOT_DOCS = 1000, 8
+
 #: Runs of windows: document, first window, number of windows.
 RUNS = "id long, start long, n int"
 
@@ -71,6 +74,33 @@ def parts(ids: pa.Array, texts: pa.Array, most_bytes: int, *more: pa.Array) -> I
         yield ids[low:high].to_numpy(zero_copy_only=False), texts[low:high].to_pylist(), *(x[low:high] for x in more)
 
 
+def hot_hashes(docs: DataFrame, order: str, text: str, least_of: Callable[[list[bytes]], np.ndarray]) -> np.ndarray:
+    """Least hashes that at least a hundredth of the documents have, by a sample of ``SAMPLE`` documents.
+
+    Windows with such a hash are dealt out by their own hashes instead, as a passage that
+    very many documents share would otherwise gather all its surroundings in one bucket.
+    Results don't depend on the sample. At most a hundred hashes for each hash of an average
+    document reach the driver.
+    """
+    chosen = [row[0] for row in docs.select(order).orderBy(F.xxhash64(order), order).limit(SAMPLE).collect()]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for value in batch.column(0):
+                yield pa.record_batch({"least": np.unique(least_of([value.as_py().encode()])).view(np.int64)})
+
+    rows = (docs.where(F.col(order).isin(chosen)).select(text).mapInArrow(count, "least long")
+            .groupBy("least").count().where(F.col("count") >= max(HOT_DOCS, len(chosen) // 100)).collect())
+    return np.array([row[0] for row in rows], dtype=np.int64).view(np.uint64)
+
+
+def spread(least: np.ndarray, hot: np.ndarray, own: Callable[[], np.ndarray]) -> np.ndarray:
+    """``least``, but each window's own hash where the least one is hot."""
+    change = np.flatnonzero(np.diff(least, prepend=~least[:1]))
+    busy = np.repeat(np.isin(least[change], hot), np.diff(change, append=len(least)))
+    return np.where(busy, own(), least) if busy.any() else least
+
+
 def part_of_id(text: bytes) -> int:
     """Tells apart the texts of rows that share an id: a number that goes above the positions."""
     import xxhash

@@ -30,20 +30,31 @@ BUCKETS_PER_PARTITION = 2
 PORTION_BYTES = 24_000_000
 
 
-def edges_of(ids: np.ndarray, texts: list[bytes], buckets: int, window: int) -> Iterator[pa.RecordBatch]:
+def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
+    import xxhash
+
+    number = lru_cache(maxsize=1_000_000)(xxhash.xxh64_intdigest)
+    return [np.fromiter(map(number, text.split()), dtype=np.uint64) for text in texts]
+
+
+def least_hashes(words: np.ndarray, window: int) -> np.ndarray:
+    """For every window, the least hash of ``KMER`` words within it."""
+    if len(words) < window:
+        return np.zeros(0, dtype=np.uint64)
+    return windows.sliding_least(windows.window_hashes(words, KMER), window - KMER + 1)
+
+
+def edges_of(ids: np.ndarray, texts: list[bytes], buckets: int, window: int, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The edges of some documents by bucket; of equal edges here, only the first.
 
     The others are known to be repeated. They come as runs without hashes.
     """
-    import xxhash
-
-    number = lru_cache(maxsize=1_000_000)(xxhash.xxh64_intdigest)
-    words = [np.fromiter(map(number, text.split()), dtype=np.uint64) for text in texts]
+    words = word_hashes(texts)
     lengths = np.array([len(w) for w in words])
     edges = windows.window_hashes(np.concatenate(words), window)
     if not len(edges):
         return
-    least = windows.sliding_least(windows.window_hashes(np.concatenate(words), KMER), window - KMER + 1)
+    least = windows.spread(least_hashes(np.concatenate(words), window), hot, lambda: edges)
     counts = np.maximum(lengths - window + 1, 0)
     inside = windows.expand(np.cumsum(lengths) - lengths, counts)
     owner = np.repeat(np.arange(len(ids)), counts)
@@ -122,10 +133,12 @@ def drop_repeated_words(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.withColumn(order, sortable_id(doc_id)).withColumn(whole, F.coalesce(F.col(text), F.lit("")))
 
+    hot = windows.hot_hashes(rows, order, whole, lambda texts: least_hashes(word_hashes(texts)[0], window))
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, texts in windows.parts(batch.column(0), batch.column(1), PORTION_BYTES):
-                yield from edges_of(ids, texts, buckets, window)
+                yield from edges_of(ids, texts, buckets, window, hot)
 
     found = (rows.select(order, whole).mapInArrow(send, SENT_SQL)
              .groupBy("bucket").applyInArrow(repeated_edges, windows.RUNS))
