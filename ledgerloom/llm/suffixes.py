@@ -25,8 +25,8 @@ from ledgerloom.llm.corpus import fresh, read, sortable_id
 WINDOW = 50
 GRAM = 24
 #: Buckets for each shuffle partition; a bucket is one group in memory.
-BUCKETS_PER_PARTITION = 2
-PORTION_BYTES = 4_000_000
+BUCKETS_PER_PARTITION = 4
+PORTION_BYTES = 2_000_000
 
 
 def suffix_order(text: np.ndarray, needed: np.ndarray, depth: int) -> np.ndarray:
@@ -39,9 +39,8 @@ def suffix_order(text: np.ndarray, needed: np.ndarray, depth: int) -> np.ndarray
     """
     size = len(text)
     changes = np.flatnonzero(text[1:] != text[:-1])
-    run = np.searchsorted(changes, np.arange(size))
     up = np.append(text[changes + 1] > text[changes], False)  # the end counts as a smaller byte
-    rising = up[run]
+    rising = np.repeat(up, np.diff(changes, prepend=-1, append=size - 1))
 
     # A falling suffix needs the chain of its successors up to the first rising one.
     wanted = np.zeros(size + 1, dtype=bool)

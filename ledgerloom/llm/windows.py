@@ -21,21 +21,22 @@ RUNS = "id long, start long, n int"
 
 
 def window_hashes(items: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit hash of every ``size`` consecutive items, from those of half the size."""
-    known = {1: items.astype(np.uint64, copy=False)}
-
-    def of(width: int) -> np.ndarray:
-        if width not in known:
-            left = 1 << (width - 1).bit_length() - 1
-            right = width - left
-            end = len(items) - width + 1
-            known[width] = of(left)[:end] * np.uint64(pow(ODD, right, 1 << 64)) + of(right)[left:left + end]
-        return known[width]
-
+    """A 64-bit hash of every ``size`` consecutive items, from hashes of fewer."""
     if len(items) < size:
         return np.zeros(0, dtype=np.uint64)
-    mixed = of(size) * np.uint64(0xD6E8FEB86659FD93)
-    return mixed ^ mixed >> np.uint64(32)
+    # Hashes of doubling widths; those that make up ``size`` are joined from the right.
+    power, width, done = items.astype(np.uint64), 1, 0
+    hashes = np.zeros(len(items) - size + 1, dtype=np.uint64)
+    while True:
+        if size & width:
+            part = power[size - done - width:][:len(hashes)]  # the last items not yet in
+            hashes += part * np.uint64(pow(ODD, done, 1 << 64))
+            done += width
+        if done == size:
+            hashes *= np.uint64(0xD6E8FEB86659FD93)
+            return hashes ^ hashes >> np.uint64(32)
+        power = power[:-width] * np.uint64(pow(ODD, width, 1 << 64)) + power[width:]
+        width *= 2
 
 
 def sliding_least(values: np.ndarray, size: int) -> np.ndarray:

@@ -27,7 +27,7 @@ KMER = 6
 #: Buckets for each shuffle partition; a bucket is one group in memory.
 BUCKETS_PER_PARTITION = 2
 #: So much text is searched for repeats before anything is sent to the buckets.
-PORTION_BYTES = 24_000_000
+PORTION_BYTES = 8_000_000
 
 
 def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
