@@ -27,6 +27,8 @@ GRAM = 24
 #: Buckets for each shuffle partition; a bucket is one group in memory.
 BUCKETS_PER_PARTITION = 4
 PORTION_BYTES = 2_000_000
+#: How the blocks' bytes are compressed on their way to the buckets.
+CODEC = "zstd"
 
 
 def suffix_order(text: np.ndarray, needed: np.ndarray, depth: int) -> np.ndarray:
@@ -179,7 +181,7 @@ def _blocks(found: Blocks, chosen: np.ndarray, start: np.ndarray, bucket: np.nda
     sizes = found.n[chosen[order]] + window - 1
     whole = found.text[windows.expand(found.place[chosen[order]], sizes)].tobytes()
     edges = np.append(0, np.cumsum(sizes))[np.searchsorted(bucket[order], np.arange(buckets + 1))].tolist()
-    return rows.append_column("bytes", pa.array([whole[a:b] for a, b in pairwise(edges)], pa.binary()))
+    return rows.append_column("bytes", pa.array([pa.compress(whole[a:b], CODEC, asbytes=True) for a, b in pairwise(edges)], pa.binary()))
 
 
 def _flat(table: pa.Table, name: str) -> np.ndarray:
@@ -247,7 +249,9 @@ def drop_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
         known = table.filter(pc.is_null(table["bytes"]))
         table = table.filter(pc.is_valid(table["bytes"]))
         ids, starts, lengths = (_flat(table, name) for name in ("ids", "starts", "lengths"))
-        whole = np.frombuffer(b"".join(table["bytes"].to_pylist()), dtype=np.uint8)
+        whole = np.frombuffer(b"".join(
+            pa.decompress(row["bytes"], sum(row["lengths"]) + len(row["lengths"]) * (window - 1), CODEC, asbytes=True)
+            for row in table.select(["lengths", "bytes"]).to_pylist()), dtype=np.uint8)
         begins = np.cumsum(lengths + window - 1) - (lengths + window - 1)
         doc, at = np.repeat(ids, lengths), windows.expand(starts, lengths)
         repeated = repeated_windows(whole, windows.expand(begins, lengths), doc, window)
