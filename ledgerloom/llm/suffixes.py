@@ -25,8 +25,8 @@ from ledgerloom.llm.corpus import fresh, read, sortable_id
 WINDOW = 50
 GRAM = 24
 #: Buckets for each shuffle partition; a bucket is one group in memory.
-BUCKETS_PER_PARTITION = 4
-PORTION_BYTES = 2_000_000
+BUCKETS_PER_PARTITION = 2
+PORTION_BYTES = 3_000_000
 #: How the blocks' bytes are compressed on their way to the buckets.
 CODEC = "zstd"
 
