@@ -2,7 +2,8 @@
 
 On-chain amounts are 256-bit integers (up to 78 decimal digits) and balances can
 grow past that, while a Spark decimal holds at most 38 digits. An amount is
-therefore cut into ``LIMBS`` signed limbs of base 10^``LIMB_DIGITS``. A limb is
+therefore cut into signed limbs of base 10^``LIMB_DIGITS``, as many as the setting
+``ledgerloom.amount.digits`` (90 unless set) needs. A limb is
 parsed as a BIGINT (a cheap parse, with the sign applied as a long multiply) and
 widened to ``decimal(38,0)`` only inside the sum. Spark sums every limb natively,
 with partial aggregation before the shuffle, and the carry between limbs is
@@ -20,18 +21,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LIMB_DIGITS = 18
-LIMBS = 5
-MAX_DIGITS = LIMB_DIGITS * LIMBS
+#: Session setting: the most digits of an amount or balance, apart from leading zeros.
+DIGITS_CONF = "ledgerloom.amount.digits"
+DEFAULT_DIGITS = 90
 LIMB = T.DecimalType(38, 0)
 
 # An amount is one or more ASCII digits; a stored balance may carry a '-' sign.
-DIGITS = r"^[0-9]+$"
-SIGNED_DIGITS = r"^-?[0-9]+$"
+# The anchors are those of the whole text: '$' would let a final newline pass.
+DIGITS = r"\A[0-9]+\z"
+SIGNED_DIGITS = r"\A-?[0-9]+\z"
 
 
 # SQL text of the expressions below; each helper hands Spark one expression
@@ -56,8 +59,15 @@ def is_digits(text: Column, signed: bool = False) -> Column:
     return text.rlike(SIGNED_DIGITS if signed else DIGITS)
 
 
+def limb_count() -> int:
+    """Limbs of an amount in this session; a longer amount fails the job and names the setting."""
+    spark = SparkSession.getActiveSession()
+    digits = int(spark.conf.get(DIGITS_CONF, str(DEFAULT_DIGITS))) if spark else DEFAULT_DIGITS
+    return max(2, -(-digits // LIMB_DIGITS))
+
+
 def limb_names(prefix: str) -> list[str]:
-    return [f"{prefix}{i}" for i in range(LIMBS)]
+    return [f"{prefix}{i}" for i in range(limb_count())]
 
 
 def with_limbs(df: DataFrame, keep: Sequence[str], text: str, sign: str | None = None,
@@ -70,14 +80,16 @@ def with_limbs(df: DataFrame, keep: Sequence[str], text: str, sign: str | None =
     """
     t = _q(text)
     magnitude = f"(CASE WHEN startswith({t}, '-') THEN substr({t}, 2) ELSE {t} END)"
-    padded = (f"CASE WHEN {magnitude} IS NULL OR length({magnitude}) <= {MAX_DIGITS} "
-              f"THEN lpad({magnitude}, {MAX_DIGITS}, '0') "
-              f"ELSE raise_error(concat('amount too long: ', {t})) END")
+    most = LIMB_DIGITS * limb_count()
+    short = f"ltrim('0', {magnitude})"
+    padded = (f"CASE WHEN {magnitude} IS NULL OR length({magnitude}) <= {most} THEN lpad({magnitude}, {most}, '0') "
+              f"WHEN length({short}) <= {most} THEN lpad({short}, {most}, '0') "
+              f"ELSE raise_error(concat('amount longer than {DIGITS_CONF}: ', {t})) END")
     factor = f"CASE WHEN startswith({t}, '-') THEN -1 ELSE 1 END"
     if sign:
         factor = f"({factor}) * {_q(sign)}"
     staged = df.select(*keep, F.expr(padded).alias("_pad"), F.expr(factor).alias("_factor"))
-    limbs = [F.expr(f"CAST(substring(_pad, {MAX_DIGITS - LIMB_DIGITS * (i + 1) + 1}, {LIMB_DIGITS}) AS BIGINT)"
+    limbs = [F.expr(f"CAST(substring(_pad, {most - LIMB_DIGITS * (i + 1) + 1}, {LIMB_DIGITS}) AS BIGINT)"
                     f" * _factor").alias(n) for i, n in enumerate(limb_names(prefix))]
     return staged.select(*keep, *limbs)
 
@@ -103,6 +115,7 @@ def _carried(df: DataFrame, prefix: str) -> tuple[DataFrame, list[str], str]:
     name (a DECIMAL(38,0)).
     """
     names = limb_names(prefix)
+    limbs = len(names)
     keep = list(df.columns)
     split = []
     for i, n in enumerate(names[:-1]):
@@ -113,8 +126,8 @@ def _carried(df: DataFrame, prefix: str) -> tuple[DataFrame, list[str], str]:
     base = 10 ** LIMB_DIGITS
     lows: list[str] = []
     carry = "0"
-    pending = [f"{prefix}_q{i}" for i in range(LIMBS - 1)] + [f"{prefix}_m{i}" for i in range(LIMBS - 1)]
-    for i in range(LIMBS - 1):
+    pending = [f"{prefix}_q{i}" for i in range(limbs - 1)] + [f"{prefix}_m{i}" for i in range(limbs - 1)]
+    for i in range(limbs - 1):
         incoming = f"{_q(prefix + '_q' + str(i - 1))}" if i else "0"
         value = f"({_q(prefix + '_m' + str(i))} + {incoming} + {carry})"
         low, nxt = f"{prefix}_r{i}", f"{prefix}_c{i}"
@@ -126,7 +139,7 @@ def _carried(df: DataFrame, prefix: str) -> tuple[DataFrame, list[str], str]:
         lows.append(low)
         carry = _q(nxt)
     top = f"{prefix}_top"
-    last_q = _q(f"{prefix}_q{LIMBS - 2}")
+    last_q = _q(f"{prefix}_q{limbs - 2}")
     df = df.select(*keep, *lows, F.expr(
         f"CAST(coalesce({_q(prefix + '_t')}, 0) AS {_LIMB_SQL}) + CAST({last_q} + {carry} AS {_LIMB_SQL})")
         .alias(top))
@@ -189,7 +202,7 @@ def add_order_key(df: DataFrame, prefix: str = "_l", key: str = "_k") -> tuple[D
     """Add columns whose lexicographic order is the numeric order of the limb vector."""
     original = list(df.columns)
     staged, lows, top = _carried(df, prefix)
-    names = [f"{key}{i}" for i in range(LIMBS)]
+    names = [f"{key}{i}" for i in range(limb_count())]
     ordered = [top, *reversed(lows)]
     return staged.select(*original, *[F.col(c).alias(n) for c, n in zip(ordered, names)]), names
 

@@ -9,7 +9,7 @@
   bound covers only the sender branch. This reproduces the legacy job's
   selection, including rows to flagged contracts from any date.
 
-Membership tests are semi or existence joins against the distinct flagged
+Membership tests are semi or outer joins against the distinct flagged
 addresses, so repeated contract rows never multiply transfers. No broadcast is
 forced: adaptive execution broadcasts C when its runtime size is small and
 falls back to a shuffled join when it is not.
@@ -63,8 +63,9 @@ def select_transfers(transfers: DataFrame, contracts: DataFrame, standard: str,
     if scope == "token":
         return transfers.where(in_time).join(
             c.withColumnRenamed("address", "token_address"), "token_address", "left_semi")
-    from_c = F.col("from_address").isin(c)
-    to_c = F.col("to_address").isin(c)
-    if scope == "endpoint":
-        return transfers.where(in_time & (from_c | to_c))
-    return transfers.where((in_time & from_c) | to_c)
+    rows = transfers.where(in_time) if scope == "endpoint" else transfers
+    # Outer joins, as adaptive execution splits a hot address there but not in an existence join.
+    marked = rows.join(c.select(F.col("address").alias("_from_flagged")), F.col("from_address") == F.col("_from_flagged"), "left") \
+        .join(c.select(F.col("address").alias("_to_flagged")), F.col("to_address") == F.col("_to_flagged"), "left")
+    return marked.where((in_time & F.col("_from_flagged").isNotNull()) | F.col("_to_flagged").isNotNull()) \
+        .select(*transfers.columns)

@@ -29,6 +29,8 @@ from ledgerloom.sources.export import replace_table
 from ledgerloom.sources.tables import Tables
 
 RSD = 0.01
+#: Sketches of 2^12 registers; small groups keep their few values as they are.
+SKETCH_BITS = 12
 PERCENTILES = (0.5, 0.9, 0.99)
 PERCENTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.01
@@ -44,7 +46,7 @@ def approx_token_senders(transfers: DataFrame, contracts: DataFrame) -> DataFram
     fungible = flagged(contracts, "erc20").withColumnRenamed("address", "token_address")
     rows = transfers.join(fungible, "token_address", "left_semi")
     return rows.groupBy(utc_day(F.col("block_timestamp")).alias("day"), "token_address").agg(
-        F.approx_count_distinct("from_address", RSD).cast("double").alias("estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("from_address", SKETCH_BITS)).cast("double").alias("estimate"))
 
 
 def approx_percentiles(balances: DataFrame, percentiles=PERCENTILES) -> DataFrame:

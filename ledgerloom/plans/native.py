@@ -35,9 +35,9 @@ def native_update(snapshot: DataFrame, txs: DataFrame, start, end) -> DataFrame:
     return exact_sum(legs, KEY)
 
 
-def native_fetch(txs: DataFrame, cutoff=REBUILD_CUTOFF) -> DataFrame:
-    """The signed legs before ``cutoff`` as (address, balance) text rows, a bag."""
-    legs = native_legs(txs.where(time_bound(end=cutoff)))
+def native_fetch(txs: DataFrame, end=REBUILD_CUTOFF, start=None) -> DataFrame:
+    """The signed legs in [start, end) as (address, balance) text rows, a bag."""
+    legs = native_legs(txs.where(time_bound(start, end)))
     return signed_text(legs, KEY, out="balance")
 
 
@@ -92,6 +92,13 @@ def native_fetch_legs(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF,
     return replace_table(native_fetch(run.tables.native_txs, cutoff), run.path("staging/native_legs"), fmt)
 
 
+def native_daily_fetch(spark: SparkSession, data_dir: str, start=REBUILD_CUTOFF, end=UPDATE_END,
+                       run_dir: str | None = None) -> DataFrame:
+    """Stage the signed legs of one update's days; each run replaces the staging table."""
+    run = Run(spark, data_dir, "native_daily_fetch", run_dir)
+    return replace_table(native_fetch(run.tables.native_txs, end, start), run.path("staging/native_day"))
+
+
 def native_snapshot_publish(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF,
                             run_dir: str | None = None) -> DataFrame:
     """Rebuild, export as headerless CSV, load under an all-string schema and publish."""
@@ -146,6 +153,16 @@ NATIVE_FETCH_LEGS_SQL = f"""
 SELECT address, CAST(amount AS VARCHAR) AS balance FROM ({NATIVE_LEGS_BEFORE_CUTOFF_SQL}) legs
 """
 
+NATIVE_DAILY_FETCH_SQL = """
+SELECT from_address AS address, CAST(-(value::BIGNUM) AS VARCHAR) AS balance FROM native_txs
+ WHERE value IS NOT NULL AND block_timestamp >= TIMESTAMPTZ '2019-04-14 00:00:00+00'
+   AND block_timestamp < TIMESTAMPTZ '2019-04-15 00:00:00+00'
+UNION ALL
+SELECT to_address, CAST(value::BIGNUM AS VARCHAR) FROM native_txs
+ WHERE value IS NOT NULL AND to_address IS NOT NULL AND block_timestamp >= TIMESTAMPTZ '2019-04-14 00:00:00+00'
+   AND block_timestamp < TIMESTAMPTZ '2019-04-15 00:00:00+00'
+"""
+
 OPENING_BALANCES_CLEAN_SQL = """
 SELECT address, CAST(coalesce(balance, '0')::BIGNUM AS VARCHAR) AS balance FROM native_opening
 """

@@ -51,8 +51,10 @@ def nft_holdings(transfers: DataFrame, contracts: DataFrame, cutoff=REBUILD_CUTO
     return id_lists(nft_state(transfers, contracts, cutoff, scope, debits))
 
 
-def nft_fetch(transfers: DataFrame, contracts: DataFrame, cutoff=REBUILD_CUTOFF) -> DataFrame:
-    selected = select_transfers(transfers, contracts, STANDARD, end=cutoff)
+def nft_fetch(transfers: DataFrame, contracts: DataFrame, end=REBUILD_CUTOFF, scope: str = "token",
+              start=None) -> DataFrame:
+    """The transfers in [start, end) that an NFT job reads, unchanged, copies kept."""
+    selected = select_transfers(transfers, contracts, STANDARD, start, end, scope)
     return selected.select("from_address", "to_address", "token_address", "value")
 
 
@@ -146,6 +148,20 @@ def nft_fetch_staging(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF,
     return replace_table(staged, run.path("staging/nft_transfers"), fmt)
 
 
+def nft_daily_fetch(spark: SparkSession, data_dir: str, start=REBUILD_CUTOFF, end=UPDATE_END,
+                   run_dir: str | None = None) -> DataFrame:
+    """Stage the NFT transfers of one update's days; each run replaces the staging table."""
+    run = Run(spark, data_dir, "nft_daily_fetch", run_dir)
+    staged = nft_fetch(run.tables.token_transfers, run.tables.contracts, end, start=start)
+    return replace_table(staged, run.path("staging/nft_day"))
+
+
+def nft_ledger_preview(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF, rows: int = 5) -> DataFrame:
+    """The first rows of the NFT rebuild by address and token, for an operator to eyeball a run."""
+    t = Tables(spark, data_dir)
+    return nft_holdings(t.token_transfers, t.contracts, cutoff).orderBy("address", "token_address").limit(rows)
+
+
 def nft_snapshot_publish(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF,
                          run_dir: str | None = None) -> DataFrame:
     """Rebuild, export as headerless CSV, load under an all-string schema and publish."""
@@ -231,3 +247,8 @@ NFT_OPENING_DECODE_SQL = (
     f"SELECT address, token_address, unnest({_IDS.format(col='deposit')}) AS token_id, 'deposit' AS side "
     f"FROM nft_opening UNION ALL "
     f"SELECT address, token_address, unnest({_IDS.format(col='debit')}), 'debit' FROM nft_opening")
+
+NFT_DAILY_FETCH_SQL = ("SELECT from_address, to_address, token_address, value FROM ("
+                      + _selection_sql("token", "2019-04-14", "2019-04-15") + ") s")
+
+NFT_LEDGER_PREVIEW_SQL = f"SELECT * FROM ({NFT_HOLDINGS_SQL}) b ORDER BY address, token_address LIMIT 5"

@@ -41,10 +41,10 @@ def token_update(snapshot: DataFrame, transfers: DataFrame, contracts: DataFrame
     return exact_sum(legs, KEY)
 
 
-def token_fetch(transfers: DataFrame, contracts: DataFrame, cutoff=REBUILD_CUTOFF,
-                scope: str = "token") -> DataFrame:
+def token_fetch(transfers: DataFrame, contracts: DataFrame, end=REBUILD_CUTOFF, scope: str = "token",
+                start=None) -> DataFrame:
     """The transfers a rebuild reads, unchanged: (from, to, token, value), copies kept."""
-    selected = select_transfers(transfers, contracts, STANDARD, end=cutoff, scope=scope)
+    selected = select_transfers(transfers, contracts, STANDARD, start, end, scope)
     return selected.select("from_address", "to_address", "token_address", "value")
 
 
@@ -136,6 +136,20 @@ def token_fetch_staging(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOF
     return replace_table(staged, run.path("staging/token_transfers"), fmt)
 
 
+def token_daily_fetch(spark: SparkSession, data_dir: str, start=REBUILD_CUTOFF, end=UPDATE_END,
+                     run_dir: str | None = None) -> DataFrame:
+    """Stage the fungible transfers of one update's days; each run replaces the staging table."""
+    run = Run(spark, data_dir, "token_daily_fetch", run_dir)
+    staged = token_fetch(run.tables.token_transfers, run.tables.contracts, end, start=start)
+    return replace_table(staged, run.path("staging/token_day"))
+
+
+def token_ledger_preview(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF, rows: int = 5) -> DataFrame:
+    """The first rows of the fungible rebuild by address and token, for an operator to eyeball a run."""
+    t = Tables(spark, data_dir)
+    return token_balances(t.token_transfers, t.contracts, cutoff).orderBy("address", "token_address").limit(rows)
+
+
 def token_snapshot_publish(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF,
                            run_dir: str | None = None) -> DataFrame:
     """Rebuild, export as headerless CSV, load under an all-string schema and publish."""
@@ -201,3 +215,8 @@ TOKEN_FETCH_STAGING_SQL = (
 
 TOKEN_LEGS_SQL = ("SELECT address, token_address, CAST(amount AS VARCHAR) AS amount FROM ("
                   + _legs_sql("token", None, "2019-04-14", True) + ") legs")
+
+TOKEN_DAILY_FETCH_SQL = ("SELECT from_address, to_address, token_address, value FROM ("
+                        + _selection_sql("token", "2019-04-14", "2019-04-15") + ") s")
+
+TOKEN_LEDGER_PREVIEW_SQL = f"SELECT * FROM ({TOKEN_BALANCES_SQL}) b ORDER BY address, token_address LIMIT 5"

@@ -9,6 +9,10 @@ from pyspark.sql import types as T
 from ledgerloom.sources.tables import TIMESTAMP_FORMAT, read_records
 
 
+# Spaces at the ends of a value are part of it.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return a scan of it.
 
@@ -34,7 +38,7 @@ def publish(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
 
 def export_csv(df: DataFrame, folder: str) -> None:
     """Headerless CSV part files; fails if ``folder`` already exists."""
-    df.write.mode("errorifexists").option("header", "false").csv(folder)
+    df.write.mode("errorifexists").options(header="false", **EXACT_TEXT).csv(folder)
 
 
 def load_csv(spark: SparkSession, folder: str, schema: T.StructType,
@@ -44,7 +48,7 @@ def load_csv(spark: SparkSession, folder: str, schema: T.StructType,
     CSV cannot tell an empty string from a missing one, so the columns in
     ``empty_as_text`` read back NULL as ''.
     """
-    df = spark.read.schema(schema).option("header", "false").csv(folder)
+    df = spark.read.schema(schema).options(header="false", **EXACT_TEXT).csv(folder)
     return df.select(*[
         (F.coalesce(F.col(f.name), F.lit("")) if f.name in empty_as_text else F.col(f.name)).alias(f.name)
         for f in schema.fields])

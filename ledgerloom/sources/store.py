@@ -48,7 +48,7 @@ class SnapshotStore:
         for name in fs.list_names(self.spark, self.ledger_path(ledger)):
             if name.startswith(AS_OF + "="):
                 found.append(dt.date.fromisoformat(name.split("=", 1)[1]))
-        return sorted(found)
+        return sorted(d for d in found if self.exists(ledger, d))
 
     def read(self, ledger: str, as_of, schema: T.StructType) -> DataFrame:
         if not self.exists(ledger, as_of):

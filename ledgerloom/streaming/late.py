@@ -6,9 +6,9 @@ block time is earlier than that. This is the per-row form of the watermark
 Structured Streaming keeps per micro-batch.
 
 Within a micro-batch the running maximum is computed without gathering the
-batch into one task: the batch is range-partitioned by arrival time, each range
-computes its own running maximum with a window, and the maxima of all earlier
-ranges (one row per range, broadcast) are carried in. The latest block time of
+batch into one task: rows are dealt out by fixed steps of their arrival time,
+each step computes its own running maximum with a window, and the latest block
+time of all earlier steps (one row per step) is carried in. The latest block time of
 all earlier batches, a single value, is the only state kept between batches.
 """
 
@@ -22,25 +22,26 @@ from ledgerloom import schemas
 from ledgerloom.streaming.versions import BatchVersions
 
 DELAY = "1 hour"
+#: Rows that arrive within one such step are ordered in one task.
+STEP_SECONDS = 600
 LATE_SCHEMA = T.StructType([
     T.StructField("hash", T.StringType()), T.StructField("block_timestamp", T.TimestampType()),
     T.StructField("loaded_at", T.TimestampType()), T.StructField("watermark", T.TimestampType())])
 STATE_SCHEMA = T.StructType([T.StructField("max_block_timestamp", T.TimestampType())])
 
 
-def late_rows(batch: DataFrame, carried, ranges: int, delay: str = DELAY) -> DataFrame:
+def late_rows(batch: DataFrame, carried, delay: str = DELAY, step_seconds: int = STEP_SECONDS) -> DataFrame:
     """Late rows of one batch, given the latest block time of all earlier batches (or None)."""
     arrival = F.unix_micros(F.col("loaded_at"))
-    ranged = batch.select("hash", "block_timestamp", "loaded_at") \
-        .repartitionByRange(ranges, "loaded_at").withColumn("_range", F.spark_partition_id())
-    per_range = ranged.groupBy("_range").agg(F.max("block_timestamp").alias("_range_max"))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carry_in = per_range.select("_range", F.max("_range_max").over(earlier).alias("_before_range"))
-    within = Window.partitionBy("_range").orderBy(arrival).rangeBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.max("block_timestamp").over(within))
-    joined = local.join(F.broadcast(carry_in), "_range", "left")
+    stepped = batch.select("hash", "block_timestamp", "loaded_at",
+                           F.floor(arrival / (step_seconds * 1_000_000)).alias("_step"))
+    per_step = stepped.groupBy("_step").agg(F.max("block_timestamp").alias("_step_max"))
+    earlier = Window.orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
+    carry_in = per_step.select("_step", F.max("_step_max").over(earlier).alias("_before_step"))
+    within = Window.partitionBy("_step").orderBy(arrival).rangeBetween(Window.unboundedPreceding, -1)
+    joined = stepped.withColumn("_local", F.max("block_timestamp").over(within)).join(carry_in, "_step", "left")
     before_batch = F.lit(carried).cast("timestamp")
-    highest = F.greatest(F.col("_local"), F.col("_before_range"), before_batch)
+    highest = F.greatest(F.col("_local"), F.col("_before_step"), before_batch)
     watermark = highest - F.expr(f"INTERVAL {delay}")
     return joined.withColumn("watermark", watermark) \
         .where(F.col("block_timestamp") < F.col("watermark")) \
@@ -48,7 +49,7 @@ def late_rows(batch: DataFrame, carried, ranges: int, delay: str = DELAY) -> Dat
 
 
 def detect_late(spark: SparkSession, source: str, sink: str, state_root: str, checkpoint: str,
-                ranges: int = 8, max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ``source`` (native transaction files, in arrival order) and collect the late rows."""
     state = BatchVersions(spark, state_root)
     output = BatchVersions(spark, sink)
@@ -56,7 +57,7 @@ def detect_late(spark: SparkSession, source: str, sink: str, state_root: str, ch
     def apply(batch: DataFrame, batch_id: int) -> None:
         previous = state.latest_before(batch_id)
         carried = state.read(previous, STATE_SCHEMA).first()[0] if previous is not None else None
-        output.write(batch_id, late_rows(batch, carried, ranges))
+        output.write(batch_id, late_rows(batch, carried))
         batch_max = batch.agg(F.max("block_timestamp")).first()[0]
         known = [t for t in (carried, batch_max) if t is not None]
         state.write(batch_id, spark.createDataFrame([(max(known) if known else None,)], STATE_SCHEMA))

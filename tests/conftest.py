@@ -1,15 +1,10 @@
-import datetime as dt
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from ledgerloom.session import build_session
 
-TABLES = ["native_txs", "token_transfers", "contracts", "token_metadata", "native_opening",
-          "token_opening", "nft_opening", "address_queries"]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -40,33 +35,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return con
-
-
-def normalise(row) -> tuple:
-    out = []
-    for v in row:
-        if isinstance(v, dt.datetime) and v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        if isinstance(v, list):
-            v = tuple(v)
-        out.append(v)
-    return tuple(out)
-
-
-def rows(df) -> list[tuple]:
-    return sorted((normalise(r) for r in df.collect()), key=repr)
-
-
-def sql_rows(con, sql: str) -> list[tuple]:
-    return sorted((normalise(r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def utc(text: str) -> dt.datetime:
-    return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)

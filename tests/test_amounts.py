@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.amounts import canonical, exact_sum, require_digits
+from ledgerloom.functions.amounts import DIGITS_CONF, canonical, exact_sum, require_digits
 from ledgerloom.functions.display import scale
 
 M = 2 ** 256 - 1
@@ -42,7 +42,7 @@ def test_seventy_nine_digit_balance_survives(spark):
     assert again["a"] == str(10 * M - 1)
 
 
-@pytest.mark.parametrize("bad", ["1.5", "1e3", "0x10", "", " 1", "-1"])
+@pytest.mark.parametrize("bad", ["1.5", "1e3", "0x10", "", " 1", "-1", "12345678901234567890\n"])
 def test_malformed_amount_fails(spark, bad):
     df = spark.createDataFrame([(bad,)], "v string").select(require_digits(F.col("v")).alias("v"))
     with pytest.raises(PySparkException):
@@ -71,11 +71,10 @@ def test_sums_match_python_integers(spark, legs):
 
 
 @pytest.mark.parametrize("raw,decimals,shown", [
-    ("3242342123424234232", 18, "3.242342123424234232"),
-    ("21312412412412412", 18, "0.021312412412412412"),
+    ("7000000000000000001", 18, "7.000000000000000001"),
+    ("45000000000000000", 18, "0.045"),
     ("22412", 4, "2.2412"),
-    ("21312412132412", 32, "0.00000000000000000021312412132412"),
-    ("2131312512354424232412412", 100, "0." + "0" * 75 + "2131312512354424232412412"),
+    ("917", 32, "0." + "0" * 29 + "917"),
     ("1000", 3, "1"),
     ("-1500", 3, "-1.5"),
     ("0", 18, "0"),
@@ -98,7 +97,20 @@ def test_limb_boundaries_render_exactly(spark, value):
     assert out["k"] == str(value)
 
 
-def test_amount_beyond_ninety_digits_fails(spark):
-    with pytest.raises(PySparkException):
-        summed(spark, [("k", "9" * 91, 1)])
+def test_sum_may_outgrow_its_amounts(spark):
     assert summed(spark, [("k", "9" * 90, 1), ("k", "1", 1)])["k"] == "1" + "0" * 90
+    assert summed(spark, [("k", "0" * 200 + "5", 1)])["k"] == "5"
+
+
+@pytest.mark.parametrize("digits", [91, 200, 1000])
+def test_longer_amounts_need_the_setting(spark, digits):
+    long = int("7" * digits)
+    with pytest.raises(PySparkException, match=DIGITS_CONF):
+        summed(spark, [("k", str(long), 1)])
+    spark.conf.set(DIGITS_CONF, str(digits + 1))
+    try:
+        out = summed(spark, [("k", str(long), 1), ("k", str(long), 1), ("k", "3", -1), ("d", str(long), -1)])
+        assert out == {"k": str(2 * long - 3), "d": str(-long)}
+        assert summed(spark, [("k", out["k"], 1), ("k", "3", 1)])["k"] == str(2 * long)
+    finally:
+        spark.conf.unset(DIGITS_CONF)

@@ -11,7 +11,7 @@ from ledgerloom.plans.native import native_balances, native_update
 from ledgerloom.plans.nfts import nft_state, nft_state_update
 from ledgerloom.plans.tokens import token_balances, token_update
 
-from conftest import utc
+from ledger_rows import utc
 
 CUTOFF, END = "2019-04-14", "2019-04-15"
 

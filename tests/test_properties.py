@@ -9,7 +9,7 @@ from ledgerloom.plans.runs import Run
 from ledgerloom.sources.store import MissingSnapshot
 from ledgerloom.sources.tables import Tables
 
-from conftest import rows, duck, sql_rows
+from ledger_rows import rows, duck, sql_rows
 
 START, MID, END = "2019-03-01", "2019-04-01", "2019-04-15"
 

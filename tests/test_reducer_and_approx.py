@@ -1,56 +1,47 @@
 """Queries without fixed SQL output: checked against brute force and exact values."""
 
+import datetime as dt
 import os
 import tempfile
-from functools import reduce
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerloom import schemas
 from ledgerloom.plans import analytics, approx, custody, native
 from ledgerloom.sources.tables import Tables
 
-from conftest import duck
-
-
-def brute_force_reducer(rows):
-    """The pairwise set reducer applied sequentially in custody order, in plain Python.
-
-    rows: (block_timestamp, log_index, transaction_hash, token_address, from_address, to_address, value)
-    """
-    legs = {}
-    for ts, log, tx, token, frm, to, value in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
-        ids = value.split(" ")
-        if to is not None:
-            legs.setdefault((to, token), []).append((ids, []))
-        if frm is not None:
-            legs.setdefault((frm, token), []).append(([], ids))
-
-    def merge(x, y):
-        deposit, debit = set(x[0] + y[0]), set(x[1] + y[1])
-        return list(deposit - debit), list(debit - deposit)
-
-    out = {}
-    for key, parts in legs.items():
-        if len(parts) == 1:
-            d, w = parts[0]
-            out[key] = (" ".join(d), " ".join(w))
-        else:
-            d, w = reduce(merge, parts)
-            out[key] = (" ".join(sorted(i for i in d if i)), " ".join(sorted(i for i in w if i)))
-    return out
-
-
-@pytest.mark.parametrize("name", ["odd", "sf0.01"])
-def test_original_reducer_matches_brute_force(spark, name):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
-    con = duck(folder)
-    rows = con.execute(
-        "SELECT block_timestamp, log_index, transaction_hash, token_address, from_address, to_address, value "
-        "FROM token_transfers WHERE token_address IN (SELECT address FROM contracts WHERE is_erc721) "
-        "AND block_timestamp < TIMESTAMPTZ '2019-04-14 00:00:00+00'").fetchall()
-    expected = brute_force_reducer(rows)
-    got = {(r["address"], r["token_address"]): (r["deposit"], r["debit"])
-           for r in custody.nft_rebuild_original_reducer(spark, folder).collect()}
+from ledger_rows import duck
+
+
+def transfer(minute, token_id, sender, receiver):
+    """An NFT transfer made up for these tests."""
+    at = dt.datetime(2019, 3, 1, 0, minute, tzinfo=dt.timezone.utc)
+    return (f"h{minute}", 0, at, at, "N", sender, receiver, token_id)
+
+
+@pytest.mark.parametrize("moves,expected", [
+    # One receipt and one send leave nothing on either side.
+    ([("1", "A", "B"), ("1", "B", "C")], {"A": ("", "1"), "B": ("", ""), "C": ("1", "")}),
+    # A set holds an id once, so a second receipt adds nothing and one send empties it.
+    ([("1", "A", "B"), ("1", "C", "B"), ("1", "B", "D")], {"A": ("", "1"), "B": ("", ""), "C": ("", "1"), "D": ("1", "")}),
+    # Several ids in one value.
+    ([("1 10 2", "A", "B"), ("10", "B", "A")], {"A": ("", "1 2"), "B": ("1 2", "")}),
+])
+def test_original_reducer_on_small_ledgers(spark, tmp_path, moves, expected):
+    names = {f.name: i for i, f in enumerate(schemas.TOKEN_TRANSFERS)}
+    fields = ["transaction_hash", "log_index", "block_timestamp", "loaded_at", "token_address", "from_address", "to_address", "value"]
+    rows = []
+    for minute, move in enumerate(moves):
+        row = [None] * len(names)
+        for name, value in zip(fields, transfer(minute, *move)):
+            row[names[name]] = value
+        rows.append(tuple(row))
+    spark.createDataFrame(rows, schemas.TOKEN_TRANSFERS).write.parquet(str(tmp_path / "token_transfers.parquet"))
+    contracts = spark.createDataFrame([("N", True)], "address string, is_erc721 boolean")
+    columns = [F.col(f.name) if f.name in contracts.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.CONTRACTS]
+    contracts.select(*columns).write.parquet(str(tmp_path / "contracts.parquet"))
+    got = {r["address"]: (r["deposit"], r["debit"]) for r in custody.nft_rebuild_original_reducer(spark, str(tmp_path)).collect()}
     assert got == expected
 
 

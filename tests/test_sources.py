@@ -12,7 +12,7 @@ from ledgerloom.sources.export import export_csv, load_csv, publish_via_csv, rep
 from ledgerloom.sources.store import MissingSnapshot, SnapshotStore
 from ledgerloom.sources.tables import TIMESTAMP_FORMAT, Tables, read_records
 
-from conftest import rows
+from ledger_rows import rows
 
 
 def test_staged_json_round_trip_is_exact(spark, odd):

@@ -15,7 +15,7 @@ from ledgerloom.streaming.late import detect_late
 from ledgerloom.streaming.maintain import maintain
 from ledgerloom.streaming.volume import daily_token_volume
 
-from conftest import utc
+from ledger_rows import utc
 
 
 def tx(h, ts, f, t, v, loaded=None):
@@ -104,7 +104,7 @@ def test_late_detection_across_batches(spark, scratch):
                          tx("e", "2019-03-01 12:00:00", "A", "B", "1", "2019-03-02 00:00:01"),
                          tx("f", "2019-03-01 10:30:00", "A", "B", "1", "2019-03-02 00:00:02")], schemas.NATIVE_TXS)
     late = detect_late(spark, source, os.path.join(scratch, "late"), os.path.join(scratch, "state"),
-                       os.path.join(scratch, "checkpoint"), ranges=2, max_files_per_trigger=1)
+                       os.path.join(scratch, "checkpoint"), max_files_per_trigger=1)
     got = {r["hash"]: r["watermark"] for r in late.collect()}
     assert set(got) == {"b", "d", "f"}
     assert got["f"] == dt.datetime(2019, 3, 1, 11, 0) or got["f"].hour == 11
