@@ -23,7 +23,7 @@ MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
 CHUNK = re.compile(f"[ {MARKER}]+[^ {MARKER}]*")
 #: A task forgets its chunk table when it holds this many characters.
-TABLE_CHARS = 8_000_000
+TABLE_CHARS = 4_000_000
 
 
 def _model_bytes(path: str) -> bytes:
@@ -61,7 +61,8 @@ def encode(docs: DataFrame, model_path: str, text: str = "text", into: str = "id
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _processor(model)
         end = [pieces.eos_id()]
-        table: dict[str, list[int]] = {}
+        alone = {marker: [pieces.piece_to_id(MARKER)] for marker in f" {MARKER}"}
+        table = dict(alone)
         held = 0
         for batch in batches:
             out = []
@@ -70,10 +71,10 @@ def encode(docs: DataFrame, model_path: str, text: str = "text", into: str = "id
                 new = list({c for c in chunks if c not in table})
                 if new:
                     if held > TABLE_CHARS:
-                        table, held = {}, 0
-                        new = list(set(chunks))
+                        table, held = dict(alone), 0
+                        new = list(set(chunks) - set(table))
                     # The library puts one marker before a text: the chunk's own first one.
-                    table.update(zip(new, pieces.encode([c[1:] or c for c in new], num_threads=1), strict=True))
+                    table.update(zip(new, pieces.encode([c[1:] for c in new], num_threads=1), strict=True))
                     held += sum(map(len, new))
                 out.append(list(chain(chain.from_iterable(map(table.__getitem__, chunks)), end)))
             yield pa.array(out, pa.list_(pa.int32()))

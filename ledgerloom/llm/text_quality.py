@@ -139,6 +139,7 @@ def word_distance(m: Column, shares: dict[str, float]) -> Column:
 def rate(measured: DataFrame, references: list[dict], measures: str = "measures", into: str = "quality") -> DataFrame:
     """``measured`` with a struct column ``into``: base_failed, class_distance, word_distance and kept.
 
+    ``measured`` should be a computed table: the distances refer to its counts many times.
     Each distance is the one to the nearest language. It is null, and not held against
     the document, for a text below the minimum lengths or where no language is known.
     """
