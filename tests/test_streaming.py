@@ -6,12 +6,14 @@ All rows are made up for the test; short names stand for addresses and hashes.
 import datetime as dt
 import os
 import tempfile
+from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.streaming.dedup import deduplicate
-from ledgerloom.streaming.late import detect_late
+from ledgerloom.streaming.late import detect_late, late_rows
 from ledgerloom.streaming.maintain import maintain
 from ledgerloom.streaming.volume import daily_token_volume
 
@@ -108,3 +110,19 @@ def test_late_detection_across_batches(spark, scratch):
     got = {r["hash"]: r["watermark"] for r in late.collect()}
     assert set(got) == {"b", "d", "f"}
     assert got["f"] == dt.datetime(2019, 3, 1, 11, 0) or got["f"].hour == 11
+
+
+def test_late_rows_equal_a_plain_calculation(spark):
+    """The running maximum must not depend on how the rows are partitioned."""
+    table = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "native_txs.parquet")
+    batch = spark.read.parquet(table).repartition(7)
+    got = sorted(tuple(r) for r in late_rows(batch, None).select(
+        "hash", F.unix_micros("block_timestamp"), F.unix_micros("loaded_at"), F.unix_micros("watermark")).collect())
+    rows = batch.select("hash", F.unix_micros("block_timestamp"), F.unix_micros("loaded_at")).collect()
+    expected, latest = [], None
+    for arrival, together in groupby(sorted(rows, key=lambda r: r[2]), key=lambda r: r[2]):
+        together = list(together)
+        if latest is not None:
+            expected += [(h, at, arrival, latest - 3_600_000_000) for h, at, _ in together if at < latest - 3_600_000_000]
+        latest = max([at for _, at, _ in together] + ([] if latest is None else [latest]))
+    assert got == sorted(expected) and got
