@@ -8,8 +8,6 @@ so a batch meets few runs however many batches came before it.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -83,14 +83,13 @@ def rejected_templates(tree: DataFrame) -> DataFrame:
                 .where(F.col("bad") + F.col("good") > 0)
                 .withColumn("parent", F.regexp_replace("template", "/[^/]*$", "")))
     around = labelled.groupBy("host", "parent").agg(F.sum("bad").alias("bad around"), F.sum("good").alias("good around"))
-    prior = labelled.agg((F.sum("bad") / F.sum(F.col("bad") + F.col("good"))).alias("prior"))
+    prior = labelled.agg(F.sum("bad") / F.sum(F.col("bad") + F.col("good"))).head()[0] or 0.0
     own, pool = F.col("bad") + F.col("good"), F.col("bad around") + F.col("good around")
     share = F.col("bad around") / pool
     alike = F.abs(F.col("bad") / own - share) <= ALIKE * F.sqrt(share * (1 - share) / own)
     bad, pages = F.when(alike, F.col("bad around")).otherwise(F.col("bad")), F.when(alike, pool).otherwise(own)
-    purity = (bad + PRIOR_PAGES * F.col("prior")) / (pages + PRIOR_PAGES)
-    return (labelled.join(around, ["host", "parent"]).crossJoin(F.broadcast(prior))  # the prior is one row
-            .where(purity > REJECT).select("host", "template"))
+    purity = (bad + PRIOR_PAGES * prior) / (pages + PRIOR_PAGES)
+    return labelled.join(around, ["host", "parent"]).where(purity > REJECT).select("host", "template")
 
 
 def judge(pages: DataFrame, url: str = "url", rules: dict[str, str] = RULES, into: str = "judged") -> DataFrame:
