@@ -3,7 +3,8 @@
 On-chain amounts are 256-bit integers (up to 78 decimal digits) and balances can
 grow past that, while a Spark decimal holds at most 38 digits. An amount is
 therefore cut into signed limbs of base 10^``LIMB_DIGITS``, as many as the setting
-``ledgerloom.amount.digits`` (90 unless set) needs. A limb is
+``ledgerloom.amount.digits`` (90 unless set) needs. A job that writes its result
+runs again with more limbs if it meets a longer amount (``at_any_length``). A limb is
 parsed as a BIGINT (a cheap parse, with the sign applied as a long multiply) and
 widened to ``decimal(38,0)`` only inside the sum. Spark sums every limb natively,
 with partial aggregation before the shuffle, and the carry between limbs is
@@ -19,8 +20,12 @@ Negation multiplies by -1: unary minus on a 38-digit decimal rounds it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
+from functools import wraps
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,6 +71,26 @@ def limb_count() -> int:
     return max(2, -(-digits // LIMB_DIGITS))
 
 
+def at_any_length(job: Callable) -> Callable:
+    """``job``, run again with more limbs for as long as it meets an amount with too many digits.
+
+    For jobs that write their result and may be repeated. Ordinary data cost no extra
+    pass. The session keeps the wider setting, as the balances written need it too.
+    """
+    @wraps(job)
+    def run(*args, **kwargs):
+        while True:
+            try:
+                return job(*args, **kwargs)
+            except (PySparkException, Py4JJavaError) as error:
+                longest = [int(n) for n in re.findall(rf"an amount of (\d+) digits exceeds {DIGITS_CONF}", str(error))]
+                if not longest:
+                    raise
+                digits = max(2 * LIMB_DIGITS * limb_count(), *longest)
+                SparkSession.getActiveSession().conf.set(DIGITS_CONF, str(digits))
+    return run
+
+
 def limb_names(prefix: str) -> list[str]:
     return [f"{prefix}{i}" for i in range(limb_count())]
 
@@ -84,7 +109,7 @@ def with_limbs(df: DataFrame, keep: Sequence[str], text: str, sign: str | None =
     short = f"ltrim('0', {magnitude})"
     padded = (f"CASE WHEN {magnitude} IS NULL OR length({magnitude}) <= {most} THEN lpad({magnitude}, {most}, '0') "
               f"WHEN length({short}) <= {most} THEN lpad({short}, {most}, '0') "
-              f"ELSE raise_error(concat('amount longer than {DIGITS_CONF}: ', {t})) END")
+              f"ELSE raise_error(concat('an amount of ', length({short}), ' digits exceeds {DIGITS_CONF}')) END")
     factor = f"CASE WHEN startswith({t}, '-') THEN -1 ELSE 1 END"
     if sign:
         factor = f"({factor}) * {_q(sign)}"

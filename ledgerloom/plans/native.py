@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
-from ledgerloom.functions.amounts import canonical, exact_sum, require_digits
+from ledgerloom.functions.amounts import at_any_length, canonical, exact_sum, require_digits
 from ledgerloom.operators.legs import balance_legs, for_holders, native_legs, signed_text
 from ledgerloom.operators.select import time_bound
 from ledgerloom.plans.runs import OPENING_AS_OF, REBUILD_CUTOFF, UPDATE_END, Run, ensure_opening
@@ -49,12 +49,14 @@ def clean_opening(snapshot: DataFrame) -> DataFrame:
 
 # ---- job entry points -----------------------------------------------------------
 
+@at_any_length
 def rebuild_native(run: Run, cutoff=REBUILD_CUTOFF) -> DataFrame:
     """Rebuild, write the snapshot as of ``cutoff`` and return it."""
     run.store.write(LEDGER, cutoff, native_balances(run.tables.native_txs, cutoff))
     return run.store.read(LEDGER, cutoff, schemas.NATIVE_SNAPSHOT)
 
 
+@at_any_length
 def update_native(run: Run, start, end) -> DataFrame:
     """Read the snapshot as of ``start`` (it must exist), write the one as of ``end``."""
     if str(start) >= str(end):

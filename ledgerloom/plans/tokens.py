@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
-from ledgerloom.functions.amounts import exact_sum
+from ledgerloom.functions.amounts import at_any_length, exact_sum
 from ledgerloom.operators.legs import balance_legs, for_holders, signed_text, token_legs
 from ledgerloom.operators.select import select_transfers
 from ledgerloom.plans.runs import OPENING_AS_OF, REBUILD_CUTOFF, UPDATE_END, Run, ensure_opening
@@ -56,12 +56,14 @@ def token_leg_rows(transfers: DataFrame, contracts: DataFrame, cutoff=REBUILD_CU
 
 # ---- job entry points -----------------------------------------------------------
 
+@at_any_length
 def rebuild_tokens(run: Run, cutoff=REBUILD_CUTOFF, scope="token", debits=True) -> DataFrame:
     t = run.tables
     run.store.write(LEDGER, cutoff, token_balances(t.token_transfers, t.contracts, cutoff, scope, debits))
     return run.store.read(LEDGER, cutoff, schemas.TOKEN_SNAPSHOT)
 
 
+@at_any_length
 def update_tokens(run: Run, start, end, scope="token", debits=True) -> DataFrame:
     if str(start) >= str(end):
         raise ValueError("an update needs start < end")

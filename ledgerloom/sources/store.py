@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.functions.dates import as_date
@@ -56,8 +57,18 @@ class SnapshotStore:
         return self.spark.read.schema(schema).parquet(self.path(ledger, as_of))
 
     def write(self, ledger: str, as_of, df: DataFrame) -> None:
-        """Write (or replace) the snapshot of one date; an empty snapshot still exists."""
-        df.write.mode("overwrite").parquet(self.path(ledger, as_of))
+        """Write (or replace) the snapshot of one date; an empty snapshot still exists.
+
+        The previous snapshot of that date stays until the new one commits.
+        """
+        before = fs.list_names(self.spark, self.path(ledger, as_of))
+        self._replace_dates(ledger, df.withColumn(AS_OF, F.lit(as_date(as_of))))
+        if fs.list_names(self.spark, self.path(ledger, as_of)) == before:  # no row, so no file
+            df.limit(0).write.mode("overwrite").parquet(self.path(ledger, as_of))
+
+    def _replace_dates(self, ledger: str, df: DataFrame) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(AS_OF).parquet(self.ledger_path(ledger)))
 
     def write_dates(self, ledger: str, df: DataFrame, expected=()) -> None:
         """Write several dates at once from a frame with an ``as_of`` date column.
@@ -67,10 +78,7 @@ class SnapshotStore:
         huge task nor spread over every task as small files. Dates in
         ``expected`` that received no row are written as empty snapshots.
         """
-        (df.hint("rebalance", AS_OF).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(AS_OF)
-           .parquet(self.ledger_path(ledger)))
+        self._replace_dates(ledger, df.hint("rebalance", AS_OF))
         for as_of in expected:
             if not self.exists(ledger, as_of):
                 self.write(ledger, as_of, df.drop(AS_OF).limit(0))

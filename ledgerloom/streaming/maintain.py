@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
-from ledgerloom.functions.amounts import exact_sum
+from ledgerloom.functions.amounts import at_any_length, exact_sum
 from ledgerloom.operators.legs import balance_legs, native_legs, nft_legs, nft_state_legs, token_legs
 from ledgerloom.operators.netting import id_lists, net_ids
 from ledgerloom.operators.select import select_transfers
@@ -64,6 +64,7 @@ def maintain(spark: SparkSession, ledger: str, source: str, opening: DataFrame,
     schema = STATE_SCHEMA[ledger]
     start = opening_state(ledger, opening)
 
+    @at_any_length
     def apply(batch: DataFrame, batch_id: int) -> None:
         previous = versions.latest_before(batch_id)
         state = start if previous is None else versions.read(previous, schema)

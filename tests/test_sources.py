@@ -4,15 +4,16 @@ import os
 import tempfile
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from ledgerloom import schemas
+from ledgerloom.functions.amounts import DIGITS_CONF
 from ledgerloom.plans import native, nfts, tokens
 from ledgerloom.sources.export import export_csv, load_csv, publish_via_csv, replace_table
 from ledgerloom.sources.store import MissingSnapshot, SnapshotStore
 from ledgerloom.sources.tables import TIMESTAMP_FORMAT, Tables, read_records
 
-from ledger_rows import rows
+from ledger_rows import rows, utc
 
 
 def test_staged_json_round_trip_is_exact(spark, odd):
@@ -72,3 +73,32 @@ def test_staging_jobs_write_json_records_and_replace_on_rerun(spark, sf0001):
     assert first == again == rows(native.native_fetch_legs(spark, sf0001))
     assert os.listdir(os.path.join(run_dir, "staging", "native_legs"))
     assert rows(nfts.nft_fetch_staging(spark, sf0001, fmt="json")) == rows(nfts.nft_fetch_staging(spark, sf0001))
+
+
+@pytest.mark.parametrize("digits", [91, 200])
+def test_ledger_jobs_sum_amounts_of_any_length(spark, digits):
+    folder, long = tempfile.mkdtemp(prefix="ledgerloom-long-"), int("9" * digits)
+    log = [("h", 0, 0, utc(day), a, b, v, 0, 1, utc(day)) for day, a, b, v in
+           [("2019-03-02", "a", "b", str(long)), ("2019-03-02", "a", "b", str(long)), ("2019-03-03", "b", "c", "5"),
+            ("2019-04-14", "b", "a", str(long))]]
+    spark.createDataFrame(log, schemas.NATIVE_TXS).write.parquet(f"{folder}/native_txs.parquet")
+    spark.conf.unset(DIGITS_CONF)
+    try:
+        first = native.native_rebuild(spark, folder, run_dir=f"{folder}/run")
+        assert rows(first) == [("a", str(-2 * long)), ("b", str(2 * long - 5)), ("c", "5")]
+        spark.conf.unset(DIGITS_CONF)  # as in a new session
+        later = native.native_daily_update(spark, folder, "2019-04-14", "2019-04-15", store_root=f"{folder}/run/snapshots")
+        assert rows(later) == [("a", str(-long)), ("b", str(long - 5)), ("c", "5")]
+    finally:
+        spark.conf.unset(DIGITS_CONF)
+
+
+def test_a_failed_or_empty_rerun_of_a_snapshot(spark):
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="ledgerloom-rerun-"))
+    good = spark.createDataFrame([("a", "1")], schemas.NATIVE_SNAPSHOT)
+    store.write("native", "2019-04-14", good)
+    with pytest.raises(PySparkException):
+        store.write("native", "2019-04-14", good.selectExpr("address", "raise_error('stopped') AS balance"))
+    assert rows(store.read("native", "2019-04-14", schemas.NATIVE_SNAPSHOT)) == [("a", "1")]
+    store.write("native", "2019-04-14", good.limit(0))
+    assert store.read("native", "2019-04-14", schemas.NATIVE_SNAPSHOT).isEmpty()
