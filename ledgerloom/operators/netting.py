@@ -27,9 +27,10 @@ def net_ids(legs: DataFrame) -> DataFrame:
 ID_PREFIX = 3
 
 
-def id_lists(state: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def id_lists(state: DataFrame, by: tuple[str, ...] = (), sides: tuple[str, ...] = ("deposit", "debit")) -> DataFrame:
     """Published form: one row per key (and ``by`` columns) with sorted, space-joined
-    ``deposit`` and ``debit``; keys whose ids all cancel keep '' and ''.
+    ``deposit`` and ``debit``; keys whose ids all cancel keep '' and ''. ``sides``
+    may name just one of the two lists.
 
     A key that holds very many ids (a mint address, a collection's treasury) is
     not sorted in one task: the ids are first joined per (key, id prefix), each
@@ -38,16 +39,14 @@ def id_lists(state: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     per key.
     """
     keys = (*by, *KEY)
-    held = F.when(F.col("net") > 0, F.col("token_id"))
-    owed = F.when(F.col("net") < 0, F.col("token_id"))
+    listed = {"deposit": F.when(F.col("net") > 0, F.col("token_id")), "debit": F.when(F.col("net") < 0, F.col("token_id"))}
     bucket = F.coalesce(F.substring("token_id", 1, ID_PREFIX), F.lit(""))
     per_bucket = state.groupBy(*keys, bucket.alias("_bucket")).agg(
-        join_ids(F.collect_list(held)).alias("_deposit"),
-        join_ids(F.collect_list(owed)).alias("_debit"))
-    pieces = F.array_sort(F.collect_list(F.struct("_bucket", "_deposit", "_debit")))
+        *[join_ids(F.collect_list(listed[side])).alias(side) for side in sides])
+    pieces = F.array_sort(F.collect_list(F.struct("_bucket", *sides)))
 
     def joined(field: str):
         texts = F.transform(pieces, lambda p: p[field])
         return F.array_join(F.filter(texts, lambda t: t != ""), " ")
 
-    return per_bucket.groupBy(*keys).agg(joined("_deposit").alias("deposit"), joined("_debit").alias("debit"))
+    return per_bucket.groupBy(*keys).agg(*[joined(side).alias(side) for side in sides])

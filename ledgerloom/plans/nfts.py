@@ -148,6 +148,14 @@ def nft_fetch_staging(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF,
     return replace_table(staged, run.path("staging/nft_transfers"), fmt)
 
 
+def nft_fetch_staging_as_written(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF,
+                                 run_dir: str | None = None) -> DataFrame:
+    """Stage the transfers that the legacy NFT rebuild reads; each run replaces the staging table."""
+    run = Run(spark, data_dir, "nft_fetch_staging_as_written", run_dir)
+    staged = nft_fetch(run.tables.token_transfers, run.tables.contracts, cutoff, "as_written")
+    return replace_table(staged, run.path("staging/nft_transfers_as_written"))
+
+
 def nft_daily_fetch(spark: SparkSession, data_dir: str, start=REBUILD_CUTOFF, end=UPDATE_END,
                    run_dir: str | None = None) -> DataFrame:
     """Stage the NFT transfers of one update's days; each run replaces the staging table."""
@@ -241,6 +249,9 @@ NFT_UPDATE_AS_WRITTEN_SQL = _holdings_sql("as_written", False, "2019-03-01", "20
 NFT_FETCH_STAGING_SQL = ("SELECT from_address, to_address, token_address, value FROM ("
                          + _selection_sql("token", None, "2019-04-14") + ") s")
 
+NFT_FETCH_STAGING_AS_WRITTEN_SQL = ("SELECT from_address, to_address, token_address, value FROM ("
+                                    + _selection_sql("as_written", None, "2019-04-14") + ") s")
+
 NFT_ID_LEGS_SQL = _id_legs_sql("token", None, "2019-04-14", True)
 
 NFT_OPENING_DECODE_SQL = (

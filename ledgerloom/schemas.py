@@ -44,6 +44,9 @@ TABLES = {
     "token_opening": TOKEN_SNAPSHOT,
     "nft_opening": NFT_SNAPSHOT,
     "address_queries": ADDRESS_QUERIES,
+    "native_published": NATIVE_SNAPSHOT,
+    "token_published": TOKEN_SNAPSHOT,
+    "nft_published": NFT_SNAPSHOT,
 }
 
 # Published ledgers are all-string tables.

@@ -5,7 +5,7 @@ import datetime as dt
 import duckdb
 
 TABLES = ["native_txs", "token_transfers", "contracts", "token_metadata", "native_opening",
-          "token_opening", "nft_opening", "address_queries"]
+          "token_opening", "nft_opening", "address_queries", "native_published", "token_published", "nft_published"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -21,7 +21,7 @@ def normalise(row) -> tuple:
         if isinstance(v, dt.datetime) and v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         if isinstance(v, list):
-            v = tuple(v)
+            v = tuple(tuple(x.values()) if isinstance(x, dict) else tuple(x) if isinstance(x, tuple) else x for x in v)
         out.append(v)
     return tuple(out)
 
