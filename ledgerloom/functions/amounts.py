@@ -2,14 +2,14 @@
 
 On-chain amounts are 256-bit integers (up to 78 decimal digits) and balances can
 grow past that, while a Spark decimal holds at most 38 digits. An amount is
-therefore cut into signed limbs of base 10^``LIMB_DIGITS``, as many as the setting
-``ledgerloom.amount.digits`` (90 unless set) needs. A job that writes its result
-runs again with more limbs if it meets a longer amount (``at_any_length``). A limb is
-parsed as a BIGINT (a cheap parse, with the sign applied as a long multiply) and
-widened to ``decimal(38,0)`` only inside the sum. Spark sums every limb natively,
-with partial aggregation before the shuffle, and the carry between limbs is
-propagated once per group after the aggregation, just before rendering the
-canonical digit string.
+therefore cut into signed limbs of base 10^``LIMB_DIGITS``. There are as many limbs
+as the longest amount at hand needs (``Limbs.holding`` reads the amounts once, and no
+other column), so there is no limit, and a ledger of small amounts carries two limbs
+where 256-bit tokens carry five. A limb is parsed as a BIGINT (a cheap parse, with the
+sign applied as a long multiply) and widened to ``decimal(38,0)`` only inside the sum.
+Spark sums every limb natively, with partial aggregation before the shuffle, and the
+carry between limbs is propagated once per group after the aggregation, just before
+rendering the canonical digit string.
 
 A limb is below 10^18, so its sum has room for 10^20 legs per key before it
 could reach 38 digits; with ANSI mode on, an overflow raises rather than
@@ -20,20 +20,15 @@ Negation multiplies by -1: unary minus on a 38-digit decimal rounds it.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
-from functools import wraps
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LIMB_DIGITS = 18
-#: Session setting: the most digits of an amount or balance, apart from leading zeros.
-DIGITS_CONF = "ledgerloom.amount.digits"
-DEFAULT_DIGITS = 90
 LIMB = T.DecimalType(38, 0)
 
 # An amount is one or more ASCII digits; a stored balance may carry a '-' sign.
@@ -64,113 +59,6 @@ def is_digits(text: Column, signed: bool = False) -> Column:
     return text.rlike(SIGNED_DIGITS if signed else DIGITS)
 
 
-def limb_count() -> int:
-    """Limbs of an amount in this session; a longer amount fails the job and names the setting."""
-    spark = SparkSession.getActiveSession()
-    digits = int(spark.conf.get(DIGITS_CONF, str(DEFAULT_DIGITS))) if spark else DEFAULT_DIGITS
-    return max(2, -(-digits // LIMB_DIGITS))
-
-
-def at_any_length(job: Callable) -> Callable:
-    """``job``, run again with more limbs for as long as it meets an amount with too many digits.
-
-    For jobs that write their result and may be repeated. Ordinary data cost no extra
-    pass. The session keeps the wider setting, as the balances written need it too.
-    """
-    @wraps(job)
-    def run(*args, **kwargs):
-        while True:
-            try:
-                return job(*args, **kwargs)
-            except (PySparkException, Py4JJavaError) as error:
-                longest = [int(n) for n in re.findall(rf"an amount of (\d+) digits exceeds {DIGITS_CONF}", str(error))]
-                if not longest:
-                    raise
-                digits = max(2 * LIMB_DIGITS * limb_count(), *longest)
-                SparkSession.getActiveSession().conf.set(DIGITS_CONF, str(digits))
-    return run
-
-
-def limb_names(prefix: str) -> list[str]:
-    return [f"{prefix}{i}" for i in range(limb_count())]
-
-
-def with_limbs(df: DataFrame, keep: Sequence[str], text: str, sign: str | None = None,
-               prefix: str = "_l") -> DataFrame:
-    """Project ``keep`` plus the limbs of column ``text`` (times column ``sign``).
-
-    ``text`` must be validated: digits, optionally after a '-'. NULL text gives
-    NULL limbs, which sums skip. Each limb is a BIGINT below 10^18 in magnitude.
-    The padded text is projected first so that it is computed once per row.
-    """
-    t = _q(text)
-    magnitude = f"(CASE WHEN startswith({t}, '-') THEN substr({t}, 2) ELSE {t} END)"
-    most = LIMB_DIGITS * limb_count()
-    short = f"ltrim('0', {magnitude})"
-    padded = (f"CASE WHEN {magnitude} IS NULL OR length({magnitude}) <= {most} THEN lpad({magnitude}, {most}, '0') "
-              f"WHEN length({short}) <= {most} THEN lpad({short}, {most}, '0') "
-              f"ELSE raise_error(concat('an amount of ', length({short}), ' digits exceeds {DIGITS_CONF}')) END")
-    factor = f"CASE WHEN startswith({t}, '-') THEN -1 ELSE 1 END"
-    if sign:
-        factor = f"({factor}) * {_q(sign)}"
-    staged = df.select(*keep, F.expr(padded).alias("_pad"), F.expr(factor).alias("_factor"))
-    limbs = [F.expr(f"CAST(substring(_pad, {most - LIMB_DIGITS * (i + 1) + 1}, {LIMB_DIGITS}) AS BIGINT)"
-                    f" * _factor").alias(n) for i, n in enumerate(limb_names(prefix))]
-    return staged.select(*keep, *limbs)
-
-
-def limb_sums(prefix: str = "_l", when: Column | None = None, out: str | None = None) -> list[Column]:
-    """Aggregates summing each limb column as DECIMAL(38,0), optionally only where ``when`` holds."""
-    names = limb_names(prefix)
-    target = limb_names(out or prefix)
-    cols = [F.col(n) if when is None else F.when(when, F.col(n)) for n in names]
-    return [F.sum(c.cast(LIMB)).alias(t) for c, t in zip(cols, target)]
-
-
-def _carried(df: DataFrame, prefix: str) -> tuple[DataFrame, list[str], str]:
-    """Add the carried form of the limb-sum columns ``prefix0..``.
-
-    Every limb but the top lies in [0, base) and the top keeps the sign, so
-    (top, lows from the most significant down) orders like the number. Each sum
-    is split once into quotient and remainder by the base (``DIV`` and ``%``, the
-    only decimal operations); the remainders and quotients are then carried in
-    BIGINT arithmetic, one projection per limb. A quotient is bounded by the
-    number of legs summed, so it fits a BIGINT (ANSI mode would raise otherwise).
-    Returns the frame, the low limb names (least significant first) and the top
-    name (a DECIMAL(38,0)).
-    """
-    names = limb_names(prefix)
-    limbs = len(names)
-    keep = list(df.columns)
-    split = []
-    for i, n in enumerate(names[:-1]):
-        total = f"CAST(coalesce({_q(n)}, 0) AS {_LIMB_SQL})"
-        split += [F.expr(f"{total} DIV {_BASE_SQL}").alias(f"{prefix}_q{i}"),
-                  F.expr(f"CAST({total} % {_BASE_SQL} AS BIGINT)").alias(f"{prefix}_m{i}")]
-    df = df.select(*keep, *split, F.col(names[-1]).alias(f"{prefix}_t"))
-    base = 10 ** LIMB_DIGITS
-    lows: list[str] = []
-    carry = "0"
-    pending = [f"{prefix}_q{i}" for i in range(limbs - 1)] + [f"{prefix}_m{i}" for i in range(limbs - 1)]
-    for i in range(limbs - 1):
-        incoming = f"{_q(prefix + '_q' + str(i - 1))}" if i else "0"
-        value = f"({_q(prefix + '_m' + str(i))} + {incoming} + {carry})"
-        low, nxt = f"{prefix}_r{i}", f"{prefix}_c{i}"
-        rest = [c for c in pending if c not in (f"{prefix}_m{i}", f"{prefix}_q{i - 1}")]
-        df = df.select(*keep, *lows, *rest, f"{prefix}_t",
-                       F.expr(f"pmod({value}, {base})").alias(low),
-                       F.expr(f"({value} - pmod({value}, {base})) DIV {base}").alias(nxt))
-        pending = rest
-        lows.append(low)
-        carry = _q(nxt)
-    top = f"{prefix}_top"
-    last_q = _q(f"{prefix}_q{limbs - 2}")
-    df = df.select(*keep, *lows, F.expr(
-        f"CAST(coalesce({_q(prefix + '_t')}, 0) AS {_LIMB_SQL}) + CAST({last_q} + {carry} AS {_LIMB_SQL})")
-        .alias(top))
-    return df, lows, top
-
-
 def _digits_sql(lows: Sequence[str], top: str) -> str:
     parts = [f"CAST({top} AS STRING)"] + [f"lpad(CAST({n} AS STRING), {LIMB_DIGITS}, '0')" for n in reversed(lows)]
     return f"regexp_replace(concat({', '.join(parts)}), '^0+(?=[0-9])', '')"
@@ -195,58 +83,141 @@ def _magnitude_of_negative(lows: Sequence[str], top: str) -> tuple[list[str], st
     return out, neg_top
 
 
-def add_rendered(df: DataFrame, prefix: str = "_l", out: str = "balance", keep_limbs: bool = False) -> DataFrame:
-    """Add ``out``: canonical digit string of the limb columns ``prefix0..``.
-
-    No leading zeros, '-' when negative, '0' for zero; all-NULL limbs (an empty
-    sum) give '0'. The limb columns are dropped unless ``keep_limbs``.
-    """
-    names = limb_names(prefix)
-    original = [c for c in df.columns if keep_limbs or c not in names]
-    staged, lows, top = _carried(df, prefix)
-    neg_lows, neg_top = _magnitude_of_negative(lows, top)
-    text = (f"CASE WHEN {_q(top)} < 0 THEN concat('-', {_digits_sql(neg_lows, neg_top)}) "
-            f"ELSE {_digits_sql([_q(n) for n in lows], _q(top))} END")
-    return staged.select(*original, F.expr(text).alias(out))
-
-
-def add_sign(df: DataFrame, prefix: str = "_l", out: str = "_sign") -> DataFrame:
-    """Add ``out``: -1, 0 or 1, the sign of the limb columns ``prefix0..`` (kept).
-
-    Filtering on this column keeps a filter on the amount's sign away from the
-    text rendering, which Catalyst would otherwise inline into the filter.
-    """
-    original = list(df.columns)
-    staged, lows, top = _carried(df, prefix)
-    any_low = " OR ".join(f"{_q(n)} <> 0" for n in lows)
-    sign = f"CASE WHEN {_q(top)} < 0 THEN -1 WHEN {_q(top)} > 0 OR {any_low} THEN 1 ELSE 0 END"
-    return staged.select(*original, F.expr(sign).alias(out))
-
-
-def add_order_key(df: DataFrame, prefix: str = "_l", key: str = "_k") -> tuple[DataFrame, list[str]]:
-    """Add columns whose lexicographic order is the numeric order of the limb vector."""
-    original = list(df.columns)
-    staged, lows, top = _carried(df, prefix)
-    names = [f"{key}{i}" for i in range(limb_count())]
-    ordered = [top, *reversed(lows)]
-    return staged.select(*original, *[F.col(c).alias(n) for c, n in zip(ordered, names)]), names
-
-
-def subtract_limbs(df: DataFrame, a: str, b: str, out: str) -> DataFrame:
-    """Add limb columns ``out`` = ``a`` - ``b`` (NULL counts as zero)."""
-    zero = F.lit(0).cast(LIMB)
-    return df.withColumns({o: F.coalesce(F.col(x), zero) - F.coalesce(F.col(y), zero)
-                           for o, x, y in zip(limb_names(out), limb_names(a), limb_names(b))})
-
-
-def exact_sum(df: DataFrame, keys: Sequence[str], value: str = "value", sign: str | None = "sign",
-              out: str = "balance") -> DataFrame:
-    """One row per key with the exact sum of ``value`` (times ``sign``) as canonical text.
-
-    ``value`` must already be validated (digits, optionally with a '-' sign).
-    """
-    limbs = with_limbs(df, keys, value, sign)
-    return add_rendered(limbs.groupBy(*keys).agg(*limb_sums()), out=out)
+@dataclass(frozen=True)
+class Limbs:
+    """The limbs of some amounts: columns ``<prefix>0`` (the lowest) to ``<prefix><count - 1>``."""
+
+    count: int
+
+    @classmethod
+    def holding(cls, *amounts: tuple[DataFrame, str]) -> Limbs:
+        """Limbs for the longest digit string in the given columns, leading zeros aside.
+
+        Lists of several numbers, such as token ids, are no amounts and don't count.
+        """
+        text = [rows.select(F.when(F.instr(c, " ") == 0, F.length(F.ltrim(F.col(c), F.lit("0")))).alias("digits"))
+                .agg(F.max("digits").alias("digits")) for rows, c in amounts]
+        return cls(max(2, -(-(reduce(DataFrame.union, text).agg(F.max("digits")).first()[0] or 0) // LIMB_DIGITS)))
+
+    def wider(self) -> Limbs:
+        """Limbs for the sums of these amounts, to be summed again."""
+        return Limbs(self.count + 2)
+
+    def names(self, prefix: str) -> list[str]:
+        return [f"{prefix}{i}" for i in range(self.count)]
+
+    def split(self, df: DataFrame, keep: Sequence[str], text: str, sign: str | None = None,
+              prefix: str = "_l") -> DataFrame:
+        """Project ``keep`` plus the limbs of column ``text`` (times column ``sign``).
+
+        ``text`` must be validated: digits, optionally after a '-'. NULL text gives
+        NULL limbs, which sums skip. Each limb is a BIGINT below 10^18 in magnitude.
+        The padded text is projected first so that it is computed once per row.
+        """
+        t = _q(text)
+        magnitude = f"(CASE WHEN startswith({t}, '-') THEN substr({t}, 2) ELSE {t} END)"
+        most = LIMB_DIGITS * self.count
+        short = f"ltrim('0', {magnitude})"
+        padded = (f"CASE WHEN {magnitude} IS NULL OR length({magnitude}) <= {most} THEN lpad({magnitude}, {most}, '0') "
+                  f"WHEN length({short}) <= {most} THEN lpad({short}, {most}, '0') "
+                  f"ELSE raise_error(concat('an amount of ', length({short}), ' digits is longer than all that were there before')) END")
+        factor = f"CASE WHEN startswith({t}, '-') THEN -1 ELSE 1 END"
+        if sign:
+            factor = f"({factor}) * {_q(sign)}"
+        staged = df.select(*keep, F.expr(padded).alias("_pad"), F.expr(factor).alias("_factor"))
+        limbs = [F.expr(f"CAST(substring(_pad, {most - LIMB_DIGITS * (i + 1) + 1}, {LIMB_DIGITS}) AS BIGINT)"
+                        f" * _factor").alias(n) for i, n in enumerate(self.names(prefix))]
+        return staged.select(*keep, *limbs)
+
+    def sums(self, prefix: str = "_l", when: Column | None = None, out: str | None = None) -> list[Column]:
+        """Aggregates summing each limb column as DECIMAL(38,0), optionally only where ``when`` holds."""
+        names = self.names(prefix)
+        target = self.names(out or prefix)
+        cols = [F.col(n) if when is None else F.when(when, F.col(n)) for n in names]
+        return [F.sum(c.cast(LIMB)).alias(t) for c, t in zip(cols, target)]
+
+    def _carried(self, df: DataFrame, prefix: str) -> tuple[DataFrame, list[str], str]:
+        """Add the carried form of the limb-sum columns ``prefix0..``.
+
+        Every limb but the top lies in [0, base) and the top keeps the sign, so
+        (top, lows from the most significant down) orders like the number. Each sum
+        is split once into quotient and remainder by the base (``DIV`` and ``%``, the
+        only decimal operations); the remainders and quotients are then carried in
+        BIGINT arithmetic, one projection per limb. A quotient is bounded by the
+        number of legs summed, so it fits a BIGINT (ANSI mode would raise otherwise).
+        Returns the frame, the low limb names (least significant first) and the top
+        name (a DECIMAL(38,0)).
+        """
+        names = self.names(prefix)
+        limbs = len(names)
+        keep = list(df.columns)
+        split = []
+        for i, n in enumerate(names[:-1]):
+            total = f"CAST(coalesce({_q(n)}, 0) AS {_LIMB_SQL})"
+            split += [F.expr(f"{total} DIV {_BASE_SQL}").alias(f"{prefix}_q{i}"),
+                      F.expr(f"CAST({total} % {_BASE_SQL} AS BIGINT)").alias(f"{prefix}_m{i}")]
+        df = df.select(*keep, *split, F.col(names[-1]).alias(f"{prefix}_t"))
+        base = 10 ** LIMB_DIGITS
+        lows: list[str] = []
+        carry = "0"
+        pending = [f"{prefix}_q{i}" for i in range(limbs - 1)] + [f"{prefix}_m{i}" for i in range(limbs - 1)]
+        for i in range(limbs - 1):
+            incoming = f"{_q(prefix + '_q' + str(i - 1))}" if i else "0"
+            value = f"({_q(prefix + '_m' + str(i))} + {incoming} + {carry})"
+            low, nxt = f"{prefix}_r{i}", f"{prefix}_c{i}"
+            rest = [c for c in pending if c not in (f"{prefix}_m{i}", f"{prefix}_q{i - 1}")]
+            df = df.select(*keep, *lows, *rest, f"{prefix}_t",
+                           F.expr(f"pmod({value}, {base})").alias(low),
+                           F.expr(f"({value} - pmod({value}, {base})) DIV {base}").alias(nxt))
+            pending = rest
+            lows.append(low)
+            carry = _q(nxt)
+        top = f"{prefix}_top"
+        last_q = _q(f"{prefix}_q{limbs - 2}")
+        df = df.select(*keep, *lows, F.expr(
+            f"CAST(coalesce({_q(prefix + '_t')}, 0) AS {_LIMB_SQL}) + CAST({last_q} + {carry} AS {_LIMB_SQL})")
+            .alias(top))
+        return df, lows, top
+
+    def render(self, df: DataFrame, prefix: str = "_l", out: str = "balance", keep_limbs: bool = False) -> DataFrame:
+        """Add ``out``: canonical digit string of the limb columns ``prefix0..``.
+
+        No leading zeros, '-' when negative, '0' for zero; all-NULL limbs (an empty
+        sum) give '0'. The limb columns are dropped unless ``keep_limbs``.
+        """
+        names = self.names(prefix)
+        original = [c for c in df.columns if keep_limbs or c not in names]
+        staged, lows, top = self._carried(df, prefix)
+        neg_lows, neg_top = _magnitude_of_negative(lows, top)
+        text = (f"CASE WHEN {_q(top)} < 0 THEN concat('-', {_digits_sql(neg_lows, neg_top)}) "
+                f"ELSE {_digits_sql([_q(n) for n in lows], _q(top))} END")
+        return staged.select(*original, F.expr(text).alias(out))
+
+    def add_sign(self, df: DataFrame, prefix: str = "_l", out: str = "_sign") -> DataFrame:
+        """Add ``out``: -1, 0 or 1, the sign of the limb columns ``prefix0..`` (kept).
+
+        Filtering on this column keeps a filter on the amount's sign away from the
+        text rendering, which Catalyst would otherwise inline into the filter.
+        """
+        original = list(df.columns)
+        staged, lows, top = self._carried(df, prefix)
+        any_low = " OR ".join(f"{_q(n)} <> 0" for n in lows)
+        sign = f"CASE WHEN {_q(top)} < 0 THEN -1 WHEN {_q(top)} > 0 OR {any_low} THEN 1 ELSE 0 END"
+        return staged.select(*original, F.expr(sign).alias(out))
+
+    def subtract(self, df: DataFrame, a: str, b: str, out: str) -> DataFrame:
+        """Add limb columns ``out`` = ``a`` - ``b`` (NULL counts as zero)."""
+        zero = F.lit(0).cast(LIMB)
+        return df.withColumns({o: F.coalesce(F.col(x), zero) - F.coalesce(F.col(y), zero)
+                               for o, x, y in zip(self.names(out), self.names(a), self.names(b))})
+
+    def total(self, df: DataFrame, keys: Sequence[str], value: str = "value", sign: str | None = "sign",
+                  out: str = "balance") -> DataFrame:
+        """One row per key with the exact sum of ``value`` (times ``sign``) as canonical text.
+
+        ``value`` must already be validated (digits, optionally with a '-' sign).
+        """
+        return self.render(self.split(df, keys, value, sign).groupBy(*keys).agg(*self.sums()), out=out)
 
 
 def canonical(text: Column) -> Column:
@@ -256,6 +227,13 @@ def canonical(text: Column) -> Column:
     return F.when(negative & (magnitude != "0"), F.concat(F.lit("-"), magnitude)).otherwise(magnitude)
 
 
+def order_of(balance: Column) -> list[Column]:
+    """Columns by which canonical balances of any length sort as numbers."""
+    negative = balance.startswith("-")
+    return [F.when(negative, -F.length(balance)).otherwise(F.length(balance)),
+            F.when(negative, F.translate(balance, "0123456789", "9876543210")).otherwise(balance)]
+
+
 def sign_of(balance: Column) -> Column:
     """-1, 0 or 1 for a canonical balance string."""
     return F.when(balance.startswith("-"), -1).when(balance == "0", 0).otherwise(1)

@@ -17,14 +17,18 @@ falls back to a shuffled join when it is not.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import instant
+from ledgerloom.functions.dates import as_instant, instant
 
 SCOPES = ("token", "endpoint", "as_written")
 STANDARD_FLAGS = {"erc20": "is_erc20", "erc721": "is_erc721"}
 ZERO_ADDRESS = "0x" + "0" * 40
+#: Partition column of a log kept by block day: the UTC date of ``block_timestamp``.
+BLOCK_DAY = "block_day"
 
 
 def time_bound(start=None, end=None, column: str = "block_timestamp") -> Column:
@@ -37,6 +41,23 @@ def time_bound(start=None, end=None, column: str = "block_timestamp") -> Column:
     return cond
 
 
+def within(log: DataFrame, start=None, end=None) -> DataFrame:
+    """Rows of a transfer log with ``start <= block_timestamp < end``.
+
+    A log kept by block day is also filtered by its partition column, so that Spark
+    lists and opens only the files of those days.
+    """
+    rows = log.where(time_bound(start, end))
+    if BLOCK_DAY not in log.columns:
+        return rows
+    if start is not None:
+        rows = rows.where(F.col(BLOCK_DAY) >= F.lit(as_instant(start).astimezone(dt.timezone.utc).date()))
+    if end is not None:
+        last = as_instant(end).astimezone(dt.timezone.utc) - dt.timedelta(microseconds=1)
+        rows = rows.where(F.col(BLOCK_DAY) <= F.lit(last.date()))
+    return rows
+
+
 def flagged(contracts: DataFrame, standard: str) -> DataFrame:
     """Distinct addresses with the standard's flag true (NULL counts as false)."""
     flag = STANDARD_FLAGS[standard]
@@ -61,9 +82,9 @@ def select_transfers(transfers: DataFrame, contracts: DataFrame, standard: str,
     c = flagged(contracts, standard)
     in_time = time_bound(start, end)
     if scope == "token":
-        return transfers.where(in_time).join(
+        return within(transfers, start, end).join(
             c.withColumnRenamed("address", "token_address"), "token_address", "left_semi")
-    rows = transfers.where(in_time) if scope == "endpoint" else transfers
+    rows = within(transfers, start, end) if scope == "endpoint" else transfers
     # Outer joins, as adaptive execution splits a hot address there but not in an existence join.
     marked = rows.join(c.select(F.col("address").alias("_from_flagged")), F.col("from_address") == F.col("_from_flagged"), "left") \
         .join(c.select(F.col("address").alias("_to_flagged")), F.col("to_address") == F.col("_to_flagged"), "left")

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.amounts import add_rendered, add_sign, exact_sum, limb_names, limb_sums, subtract_limbs, with_limbs
+from ledgerloom.functions.amounts import Limbs
 from ledgerloom.operators.legs import balance_legs, native_legs, nft_legs, nft_opening_legs, token_legs
-from ledgerloom.operators.select import select_transfers, time_bound
+from ledgerloom.operators.select import select_transfers, within
 from ledgerloom.plans import native, nfts, tokens
 from ledgerloom.plans.runs import OPENING_AS_OF, REBUILD_CUTOFF
 from ledgerloom.sources.tables import Tables
@@ -27,11 +27,15 @@ SECONDS_AT_ONCE = 3_600
 def account_legs(t: Tables, start=None, end=None) -> DataFrame:
     """Native and fungible legs in [start, end) with the time and transaction they belong to."""
     extra = ("block_timestamp", "transaction_hash")
-    coin = t.native_txs.where(time_bound(start, end)).withColumnRenamed("hash", "transaction_hash")
+    coin = within(t.native_txs, start, end).withColumnRenamed("hash", "transaction_hash")
     transfers = select_transfers(t.token_transfers, t.contracts, tokens.STANDARD, start, end)
     return native_legs(coin, extra).withColumn("token_address", F.lit(None).cast("string")).unionByName(token_legs(transfers, extra=extra))
 
 
+def account_limbs(t: Tables, start=None, end=None, *more: tuple[DataFrame, str]) -> Limbs:
+    return Limbs.holding((within(t.native_txs, start, end), "value"), (within(t.token_transfers, start, end), "value"), *more)
+
+
 def statement(t: Tables, start=OPENING_AS_OF) -> DataFrame:
     """Each transaction's change to each account, with the balance after it.
 
@@ -40,33 +44,35 @@ def statement(t: Tables, start=OPENING_AS_OF) -> DataFrame:
     """
     entry = (*KEY, "block_timestamp", "transaction_hash")
     hour = F.floor(F.unix_seconds("block_timestamp") / SECONDS_AT_ONCE)
-    changes = with_limbs(account_legs(t, start), entry, "value", "sign").groupBy(*entry).agg(*limb_sums())
+    limbs = account_limbs(t, start, None, (t.native_opening, "balance"), (t.token_opening, "balance"))
+    changes = limbs.split(account_legs(t, start), entry, "value", "sign").groupBy(*entry).agg(*limbs.sums())
     changes = changes.withColumn("hour", hour)
     opening = balance_legs(t.native_opening.withColumn("token_address", F.lit(None).cast("string")), KEY) \
         .unionByName(balance_legs(t.token_opening, KEY))
-    opening = with_limbs(opening, KEY, "value").withColumn("hour", F.lit(None).cast("long"))  # NULL comes first
+    opening = limbs.split(opening, KEY, "value").withColumn("hour", F.lit(None).cast("long"))  # NULL comes first
 
-    hours = changes.select(*KEY, "hour", *limb_names("_l")).unionByName(opening).groupBy(*KEY, "hour").agg(*limb_sums())
+    hours = changes.select(*KEY, "hour", *limbs.names("_l")).unionByName(opening).groupBy(*KEY, "hour").agg(*limbs.sums())
     earlier = Window.partitionBy(*KEY).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     carried = hours.select(F.struct(*KEY, "hour").alias("at"),
-                           *[F.sum(n).over(earlier).alias(c) for n, c in zip(limb_names("_l"), limb_names("_c"))])
+                           *[F.sum(n).over(earlier).alias(c) for n, c in zip(limbs.names("_l"), limbs.names("_c"))])
     here = [F.col(name).eqNullSafe(F.col("at")[name]) for name in (*KEY, "hour")]
     within = Window.partitionBy(*KEY, "hour").orderBy("block_timestamp", "transaction_hash") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = [(F.sum(n).over(within) + F.coalesce(c, F.lit(0))).cast("decimal(38,0)").alias(b)
-             for n, c, b in zip(limb_names("_l"), limb_names("_c"), limb_names("_b"))]
-    rows = changes.join(carried.where("at.hour IS NOT NULL"), here).select(*entry, *limb_names("_l"), *after)
-    return add_rendered(add_rendered(rows, "_l", "change"), "_b", "balance").select(*entry, "change", "balance")
+             for n, c, b in zip(limbs.names("_l"), limbs.names("_c"), limbs.names("_b"))]
+    rows = changes.join(carried.where("at.hour IS NOT NULL"), here).select(*entry, *limbs.names("_l"), *after)
+    return limbs.render(limbs.render(rows, "_l", "change"), "_b", "balance").select(*entry, "change", "balance")
 
 
 def split_wallets(t: Tables, cutoff=REBUILD_CUTOFF) -> DataFrame:
     """Accounts whose address the log spells in several letter cases, with each spelling's balance and their sum."""
     wallet = F.translate("address", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    each = exact_sum(account_legs(t, end=cutoff), KEY).withColumn("wallet", wallet)
-    limbs = with_limbs(each, ("wallet", *KEY, "balance"), "balance")
-    found = limbs.groupBy("wallet", "token_address").agg(
-        F.array_sort(F.collect_list(F.struct("address", "balance"))).alias("each"), *limb_sums()).where(F.size("each") > 1)
-    return add_rendered(found, out="total").select(
+    limbs = account_limbs(t, end=cutoff)
+    each = limbs.total(account_legs(t, end=cutoff), KEY).withColumn("wallet", wallet)
+    limbs = limbs.wider()
+    found = limbs.split(each, ("wallet", *KEY, "balance"), "balance").groupBy("wallet", "token_address").agg(
+        F.array_sort(F.collect_list(F.struct("address", "balance"))).alias("each"), *limbs.sums()).where(F.size("each") > 1)
+    return limbs.render(found, out="total").select(
         "wallet", "token_address", F.col("each.address").alias("spellings"), F.col("each.balance").alias("balances"), "total")
 
 
@@ -86,23 +92,24 @@ def missing_numbers(txs: DataFrame) -> DataFrame:
         F.expr("next - nonce - 1").alias("missing"))
 
 
-def _differences(ledger: str, stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+def _differences(ledger: str, limbs: Limbs, stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Accounts whose legs of the two sides have different sums."""
     both = stored.withColumn("new", F.lit(False)).unionByName(rebuilt.withColumn("new", F.lit(True)), allowMissingColumns=True)
-    sums = with_limbs(both, (*KEY, "new"), "value", "sign").groupBy(*KEY).agg(
-        *limb_sums(when=~F.col("new"), out="_s"), *limb_sums(when=F.col("new"), out="_r"))
-    found = add_sign(subtract_limbs(sums, "_r", "_s", "_x"), "_x", "differs").where("differs <> 0")
+    sums = limbs.split(both, (*KEY, "new"), "value", "sign").groupBy(*KEY).agg(
+        *limbs.sums(when=~F.col("new"), out="_s"), *limbs.sums(when=F.col("new"), out="_r"))
+    found = limbs.add_sign(limbs.subtract(sums, "_r", "_s", "_x"), "_x", "differs").where("differs <> 0")
     for prefix, name in (("_s", "stored"), ("_r", "rebuilt"), ("_x", "difference")):
-        found = add_rendered(found, prefix, name)
+        found = limbs.render(found, prefix, name)
     return found.select(F.lit(ledger).alias("ledger"), *KEY, F.lit(None).cast("string").alias("token_id"), "stored", "rebuilt", "difference")
 
 
 def reconciliation(t: Tables, as_of=PUBLISHED_AS_OF) -> DataFrame:
     """Every holding where a published snapshot differs from a rebuild to its date."""
     none = F.lit(None).cast("string")
-    coin = _differences("native", balance_legs(t.native_published.withColumn("token_address", none), KEY),
-                        native_legs(t.native_txs.where(time_bound(end=as_of))).withColumn("token_address", none))
-    fungible = _differences("fungible", balance_legs(t.token_published, KEY),
+    limbs = account_limbs(t, None, as_of, (t.native_published, "balance"), (t.token_published, "balance"))
+    coin = _differences("native", limbs, balance_legs(t.native_published.withColumn("token_address", none), KEY),
+                        native_legs(within(t.native_txs, end=as_of)).withColumn("token_address", none))
+    fungible = _differences("fungible", limbs, balance_legs(t.token_published, KEY),
                             token_legs(select_transfers(t.token_transfers, t.contracts, tokens.STANDARD, end=as_of)))
 
     of_side = lambda new: F.coalesce(F.sum(F.when(F.col("new") == new, F.col("sign"))), F.lit(0))

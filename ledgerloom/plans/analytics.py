@@ -1,6 +1,6 @@
 """Reports over the ledgers and the raw logs: rankings, distributions, daily activity.
 
-Rankings order balances as exact integers through the limb order key; per-group
+Rankings order balances as exact integers by sign, length and digits; per-group
 top-k uses ``row_number`` filters, which Spark evaluates with a partial window
 group limit before the shuffle, so a hot token sends at most k rows per map task.
 Distinct counts are grouped aggregations with map-side partial aggregation.
@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.amounts import (
-    add_order_key, add_rendered, limb_sums, require_digits, sign_of, subtract_limbs, with_limbs,
-)
+from ledgerloom.functions.amounts import Limbs, order_of, require_digits, sign_of
 from ledgerloom.functions.dates import utc_day
 from ledgerloom.operators.select import ZERO_ADDRESS, flagged, standards
 from ledgerloom.plans import native, tokens
@@ -24,18 +22,14 @@ from ledgerloom.sources.tables import Tables
 
 def _ranked(balances: DataFrame, partition: tuple[str, ...], limit: int) -> DataFrame:
     """Rows ranked 1..limit by balance (largest first, ties by address) within ``partition``."""
-    columns = balances.columns
-    limbs = with_limbs(balances.withColumn("_text", F.col("balance")), columns, "_text")
-    keyed, names = add_order_key(limbs)
-    keyed = keyed.select(*columns, *names)
-    ordering = [F.col(n).desc() for n in names] + [F.col("address").asc()]
+    ordering = [key.desc() for key in order_of(F.col("balance"))] + [F.col("address").asc()]
     if not partition:
-        keyed = keyed.orderBy(*ordering).limit(limit)
+        balances = balances.orderBy(*ordering).limit(limit)
         window = Window.orderBy(*ordering)
     else:
         window = Window.partitionBy(*partition).orderBy(*ordering)
-    ranked = keyed.withColumn("rank", F.row_number().over(window))
-    return ranked.where(F.col("rank") <= limit).drop(*names).withColumn("rank", F.col("rank").cast("int"))
+    ranked = balances.withColumn("rank", F.row_number().over(window))
+    return ranked.where(F.col("rank") <= limit).withColumn("rank", F.col("rank").cast("int"))
 
 
 def rich_list(native_balances: DataFrame, size: int = 100) -> DataFrame:
@@ -47,18 +41,18 @@ def top_holders(token_balances: DataFrame, size: int = 10) -> DataFrame:
         "token_address", "rank", "address", "balance")
 
 
-def holder_concentration(token_balances: DataFrame, top: int = 10) -> DataFrame:
+def holder_concentration(token_balances: DataFrame, limbs: Limbs, top: int = 10) -> DataFrame:
     """Per token: positive holders, exact positive supply, exact supply of the ``top``
-    largest holders and its share of the positive supply."""
+    largest holders and its share of the positive supply. ``limbs`` holds the balances."""
     signed = token_balances.withColumn("_positive", sign_of(F.col("balance")) > 0)
     # Positive balances rank first, so the top positive holders are the positive
     # rows among the top ranks of all holders.
     ranked = _ranked(signed, ("token_address",), top).select("token_address", "balance", "_positive")
-    top_sums = add_rendered(with_limbs(ranked, ("token_address", "_positive"), "balance")
-                            .groupBy("token_address").agg(*limb_sums(when=F.col("_positive"))), out="top_supply")
-    all_sums = with_limbs(signed, ("token_address", "_positive"), "balance").groupBy("token_address") \
-        .agg(F.count(F.when(F.col("_positive"), 1)).alias("holders"), *limb_sums(when=F.col("_positive")))
-    all_sums = add_rendered(all_sums.where(F.col("holders") > 0), out="positive_supply")
+    top_sums = limbs.render(limbs.split(ranked, ("token_address", "_positive"), "balance")
+                            .groupBy("token_address").agg(*limbs.sums(when=F.col("_positive"))), out="top_supply")
+    all_sums = limbs.split(signed, ("token_address", "_positive"), "balance").groupBy("token_address") \
+        .agg(F.count(F.when(F.col("_positive"), 1)).alias("holders"), *limbs.sums(when=F.col("_positive")))
+    all_sums = limbs.render(all_sums.where(F.col("holders") > 0), out="positive_supply")
     joined = all_sums.join(top_sums, "token_address")
     share = F.col("top_supply").cast("double") / F.col("positive_supply").cast("double")
     return joined.select("token_address", "holders", "positive_supply", "top_supply", share.alias("top_share"))
@@ -72,18 +66,20 @@ def holder_counts(token_balances: DataFrame) -> DataFrame:
         F.count(F.when(s < 0, 1)).alias("negative_holders"))
 
 
-def balance_summary(native_balances: DataFrame) -> DataFrame:
-    """One row: address counts by sign and the exact totals of positive and negative balances."""
+def balance_summary(native_balances: DataFrame, limbs: Limbs) -> DataFrame:
+    """One row: address counts by sign and the exact totals of positive and negative balances.
+
+    ``limbs`` holds the balances.
+    """
     s = sign_of(F.col("balance"))
-    limbs = with_limbs(native_balances.withColumn("_s", s), ("_s",), "balance")
-    summary = limbs.agg(
+    summary = limbs.split(native_balances.withColumn("_s", s), ("_s",), "balance").agg(
         F.count(F.lit(1)).alias("addresses"),
         F.count(F.when(F.col("_s") > 0, 1)).alias("positive"),
         F.count(F.when(F.col("_s") == 0, 1)).alias("zero"),
         F.count(F.when(F.col("_s") < 0, 1)).alias("negative"),
-        *limb_sums(when=F.col("_s") > 0, out="_p"),
-        *limb_sums(when=F.col("_s") < 0, out="_n"))
-    summary = add_rendered(add_rendered(summary, "_p", "total_positive"), "_n", "total_negative")
+        *limbs.sums(when=F.col("_s") > 0, out="_p"),
+        *limbs.sums(when=F.col("_s") < 0, out="_n"))
+    summary = limbs.render(limbs.render(summary, "_p", "total_positive"), "_n", "total_negative")
     return summary.select("addresses", "positive", "zero", "negative", "total_positive", "total_negative")
 
 
@@ -93,12 +89,12 @@ def token_supply(transfers: DataFrame, contracts: DataFrame) -> DataFrame:
                               "token_address", "left_semi")
     rows = selected.select("token_address", "from_address", "to_address",
                            require_digits(F.col("value")).alias("value"))
-    limbs = with_limbs(rows, ("token_address", "from_address", "to_address"), "value")
-    sums = limbs.groupBy("token_address").agg(
-        *limb_sums(when=F.col("from_address") == ZERO_ADDRESS, out="_m"),
-        *limb_sums(when=F.col("to_address") == ZERO_ADDRESS, out="_b"))
-    sums = subtract_limbs(sums, "_m", "_b", "_d")
-    sums = add_rendered(add_rendered(add_rendered(sums, "_m", "minted"), "_b", "burned"), "_d", "net_supply")
+    limbs = tokens.amount_limbs(transfers)
+    sums = limbs.split(rows, ("token_address", "from_address", "to_address"), "value").groupBy("token_address").agg(
+        *limbs.sums(when=F.col("from_address") == ZERO_ADDRESS, out="_m"),
+        *limbs.sums(when=F.col("to_address") == ZERO_ADDRESS, out="_b"))
+    sums = limbs.subtract(sums, "_m", "_b", "_d")
+    sums = limbs.render(limbs.render(limbs.render(sums, "_m", "minted"), "_b", "burned"), "_d", "net_supply")
     return sums.select("token_address", "minted", "burned", "net_supply")
 
 
@@ -106,20 +102,20 @@ def unreceived_value(txs: DataFrame) -> DataFrame:
     """Per day, value debited from senders with no recipient (contract creations)."""
     rows = txs.where(F.col("to_address").isNull() & F.col("value").isNotNull()).select(
         utc_day(F.col("block_timestamp")).alias("day"), require_digits(F.col("value")).alias("value"))
-    limbs = with_limbs(rows, ("day",), "value")
-    sums = limbs.groupBy("day").agg(F.count(F.lit(1)).alias("rows"), *limb_sums())
-    return add_rendered(sums, out="total_value").select("day", "rows", "total_value")
+    limbs = Limbs.holding((txs, "value"))
+    sums = limbs.split(rows, ("day",), "value").groupBy("day").agg(F.count(F.lit(1)).alias("rows"), *limbs.sums())
+    return limbs.render(sums, out="total_value").select("day", "rows", "total_value")
 
 
 def daily_volume(txs: DataFrame) -> DataFrame:
     rows = txs.select(utc_day(F.col("block_timestamp")).alias("day"), "from_address", "to_address",
                       require_digits(F.col("value")).alias("value"))
-    limbs = with_limbs(rows, ("day", "from_address", "to_address"), "value")
-    sums = limbs.groupBy("day").agg(
-        F.count(F.lit(1)).alias("transactions"), *limb_sums(),
+    limbs = Limbs.holding((txs, "value"))
+    sums = limbs.split(rows, ("day", "from_address", "to_address"), "value").groupBy("day").agg(
+        F.count(F.lit(1)).alias("transactions"), *limbs.sums(),
         F.countDistinct("from_address").alias("senders"),
         F.countDistinct("to_address").alias("receivers"))
-    return add_rendered(sums, out="total_value").select(
+    return limbs.render(sums, out="total_value").select(
         "day", "transactions", "total_value", "senders", "receivers")
 
 
@@ -166,11 +162,11 @@ def activity_summary(txs: DataFrame) -> DataFrame:
 def counterparty_edges(txs: DataFrame) -> DataFrame:
     rows = txs.where(F.col("to_address").isNotNull()).select(
         "from_address", "to_address", "block_timestamp", require_digits(F.col("value")).alias("value"))
-    limbs = with_limbs(rows, ("from_address", "to_address", "block_timestamp"), "value")
-    sums = limbs.groupBy("from_address", "to_address").agg(
-        F.count(F.lit(1)).alias("transfers"), *limb_sums(),
+    limbs = Limbs.holding((txs, "value"))
+    sums = limbs.split(rows, ("from_address", "to_address", "block_timestamp"), "value").groupBy("from_address", "to_address").agg(
+        F.count(F.lit(1)).alias("transfers"), *limbs.sums(),
         F.min("block_timestamp").alias("first_at"), F.max("block_timestamp").alias("last_at"))
-    return add_rendered(sums, out="total_value").select(
+    return limbs.render(sums, out="total_value").select(
         "from_address", "to_address", "transfers", "total_value", "first_at", "last_at")
 
 
@@ -196,7 +192,8 @@ def token_holder_counts(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOF
 def token_holder_concentration(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF) -> DataFrame:
     """Share of each fungible token's positive supply held by its ten largest holders."""
     t = Tables(spark, data_dir)
-    return holder_concentration(tokens.token_balances(t.token_transfers, t.contracts, cutoff))
+    limbs = tokens.amount_limbs(t.token_transfers, None, cutoff)
+    return holder_concentration(tokens.token_balances(t.token_transfers, t.contracts, cutoff), limbs.wider())
 
 
 def token_supply_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +204,8 @@ def token_supply_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def native_balance_summary(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF) -> DataFrame:
     """Counts and exact totals of positive, zero and negative native balances."""
-    return balance_summary(native.native_balances(Tables(spark, data_dir).native_txs, cutoff))
+    txs = Tables(spark, data_dir).native_txs
+    return balance_summary(native.native_balances(txs, cutoff), Limbs.holding((txs, "value")).wider())
 
 
 def native_unreceived_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
-from ledgerloom.functions.amounts import at_any_length, canonical, exact_sum, require_digits
+from ledgerloom.functions.amounts import Limbs, canonical, require_digits
 from ledgerloom.operators.legs import balance_legs, for_holders, native_legs, signed_text
-from ledgerloom.operators.select import time_bound
+from ledgerloom.operators.select import within
 from ledgerloom.plans.runs import OPENING_AS_OF, REBUILD_CUTOFF, UPDATE_END, Run, ensure_opening
 from ledgerloom.sources.export import publish, publish_via_csv, replace_table
 from ledgerloom.sources.tables import read_table
@@ -26,18 +26,20 @@ KEY = ("address",)
 
 def native_balances(txs: DataFrame, cutoff=REBUILD_CUTOFF, holders: DataFrame | None = None) -> DataFrame:
     """Balance of every address (or of ``holders`` only) from all transactions before ``cutoff``."""
-    return exact_sum(for_holders(native_legs(txs.where(time_bound(end=cutoff))), holders), KEY)
+    log = within(txs, end=cutoff)
+    return Limbs.holding((log, "value")).total(for_holders(native_legs(log), holders), KEY)
 
 
 def native_update(snapshot: DataFrame, txs: DataFrame, start, end) -> DataFrame:
     """Roll a snapshot as of ``start`` forward over [start, end)."""
-    legs = native_legs(txs.where(time_bound(start, end))).unionByName(balance_legs(snapshot, KEY))
-    return exact_sum(legs, KEY)
+    log = within(txs, start, end)
+    limbs = Limbs.holding((log, "value"), (snapshot, "balance"))
+    return limbs.total(native_legs(log).unionByName(balance_legs(snapshot, KEY)), KEY)
 
 
 def native_fetch(txs: DataFrame, end=REBUILD_CUTOFF, start=None) -> DataFrame:
     """The signed legs in [start, end) as (address, balance) text rows, a bag."""
-    legs = native_legs(txs.where(time_bound(start, end)))
+    legs = native_legs(within(txs, start, end))
     return signed_text(legs, KEY, out="balance")
 
 
@@ -49,14 +51,12 @@ def clean_opening(snapshot: DataFrame) -> DataFrame:
 
 # ---- job entry points -----------------------------------------------------------
 
-@at_any_length
 def rebuild_native(run: Run, cutoff=REBUILD_CUTOFF) -> DataFrame:
     """Rebuild, write the snapshot as of ``cutoff`` and return it."""
     run.store.write(LEDGER, cutoff, native_balances(run.tables.native_txs, cutoff))
     return run.store.read(LEDGER, cutoff, schemas.NATIVE_SNAPSHOT)
 
 
-@at_any_length
 def update_native(run: Run, start, end) -> DataFrame:
     """Read the snapshot as of ``start`` (it must exist), write the one as of ``end``."""
     if str(start) >= str(end):

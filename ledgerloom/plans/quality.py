@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.amounts import add_rendered, add_sign, is_digits, limb_sums, with_limbs
+from ledgerloom.functions.amounts import Limbs, is_digits
 from ledgerloom.functions.dates import day_start, utc_day
 from ledgerloom.operators.legs import balance_legs, native_legs
 from ledgerloom.operators.select import flagged, standards
@@ -54,13 +54,14 @@ def restatement(opening: DataFrame, txs: DataFrame) -> DataFrame:
     legs = native_legs(txs, extra=("block_timestamp", "loaded_at")) \
         .select("address", "value", "sign", on_time.alias("_on_time"))
     start = balance_legs(opening, ("address",)).withColumn("_on_time", F.lit(True))
-    limbs = with_limbs(legs.unionByName(start), ("address", "_on_time"), "value", "sign")
-    sums = limbs.groupBy("address").agg(*limb_sums(out="_f"),
-                                        *limb_sums(when=F.col("_on_time"), out="_d"),
-                                        *limb_sums(when=~F.col("_on_time"), out="_x"))
-    differs = add_sign(sums, "_x", "_late").where(F.col("_late") != 0)
-    out = add_rendered(add_rendered(add_rendered(differs, "_f", "restated_balance"), "_d", "daily_balance"),
-                       "_x", "difference")
+    limbs = Limbs.holding((txs, "value"), (opening, "balance"))
+    sums = limbs.split(legs.unionByName(start), ("address", "_on_time"), "value", "sign").groupBy("address").agg(
+        *limbs.sums(when=F.col("_on_time"), out="_d"), *limbs.sums(when=~F.col("_on_time"), out="_x"))
+    differs = limbs.add_sign(sums, "_x", "_late").where(F.col("_late") != 0)
+    zero = F.lit(0).cast("decimal(38,0)")
+    whole = differs.withColumns({f: F.coalesce(d, zero) + F.coalesce(x, zero) for f, d, x in zip(
+        limbs.names("_f"), limbs.names("_d"), limbs.names("_x"))})
+    out = limbs.render(limbs.render(limbs.render(whole, "_f", "restated_balance"), "_d", "daily_balance"), "_x", "difference")
     return out.select("address", "daily_balance", "restated_balance", "difference")
 
 

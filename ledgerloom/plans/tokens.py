@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
-from ledgerloom.functions.amounts import at_any_length, exact_sum
+from ledgerloom.functions.amounts import Limbs
 from ledgerloom.operators.legs import balance_legs, for_holders, signed_text, token_legs
-from ledgerloom.operators.select import select_transfers
+from ledgerloom.operators.select import select_transfers, within
 from ledgerloom.plans.runs import OPENING_AS_OF, REBUILD_CUTOFF, UPDATE_END, Run, ensure_opening
 from ledgerloom.sources.export import publish, publish_via_csv, replace_table
 from ledgerloom.sources.tables import Tables
@@ -25,12 +25,18 @@ KEY = ("address", "token_address")
 STANDARD = "erc20"
 
 
+def amount_limbs(transfers: DataFrame, start=None, end=None, scope: str = "token", *more: tuple[DataFrame, str]) -> Limbs:
+    """Limbs for the amounts of the transfers that a ledger of this scope reads, and of ``more`` columns."""
+    log = transfers if scope == "as_written" else within(transfers, start, end)
+    return Limbs.holding((log, "value"), *more)
+
+
 def token_balances(transfers: DataFrame, contracts: DataFrame, cutoff=REBUILD_CUTOFF,
                    scope: str = "token", debits: bool = True, holders: DataFrame | None = None) -> DataFrame:
     """Balance per (address, token_address) from selected transfers before ``cutoff``
     (for ``holders`` only when given)."""
     selected = select_transfers(transfers, contracts, STANDARD, end=cutoff, scope=scope)
-    return exact_sum(for_holders(token_legs(selected, debits), holders), KEY)
+    return amount_limbs(transfers, None, cutoff, scope).total(for_holders(token_legs(selected, debits), holders), KEY)
 
 
 def token_update(snapshot: DataFrame, transfers: DataFrame, contracts: DataFrame, start, end,
@@ -38,7 +44,7 @@ def token_update(snapshot: DataFrame, transfers: DataFrame, contracts: DataFrame
     """Roll a snapshot as of ``start`` forward over [start, end)."""
     selected = select_transfers(transfers, contracts, STANDARD, start, end, scope)
     legs = token_legs(selected, debits).unionByName(balance_legs(snapshot, KEY))
-    return exact_sum(legs, KEY)
+    return amount_limbs(transfers, start, end, scope, (snapshot, "balance")).total(legs, KEY)
 
 
 def token_fetch(transfers: DataFrame, contracts: DataFrame, end=REBUILD_CUTOFF, scope: str = "token",
@@ -56,14 +62,12 @@ def token_leg_rows(transfers: DataFrame, contracts: DataFrame, cutoff=REBUILD_CU
 
 # ---- job entry points -----------------------------------------------------------
 
-@at_any_length
 def rebuild_tokens(run: Run, cutoff=REBUILD_CUTOFF, scope="token", debits=True) -> DataFrame:
     t = run.tables
     run.store.write(LEDGER, cutoff, token_balances(t.token_transfers, t.contracts, cutoff, scope, debits))
     return run.store.read(LEDGER, cutoff, schemas.TOKEN_SNAPSHOT)
 
 
-@at_any_length
 def update_tokens(run: Run, start, end, scope="token", debits=True) -> DataFrame:
     if str(start) >= str(end):
         raise ValueError("an update needs start < end")

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.amounts import DIGITS_CONF, canonical, exact_sum, require_digits
+from ledgerloom.functions.amounts import Limbs, canonical, order_of, require_digits
 from ledgerloom.functions.display import scale
 
 M = 2 ** 256 - 1
@@ -15,7 +15,7 @@ M = 2 ** 256 - 1
 def summed(spark, pairs):
     """pairs: (key, value text, sign) -> {key: balance text}."""
     df = spark.createDataFrame(pairs, "k string, value string, sign int")
-    return {r["k"]: r["balance"] for r in exact_sum(df, ("k",)).collect()}
+    return {r["k"]: r["balance"] for r in Limbs.holding((df, "value")).total(df, ("k",)).collect()}
 
 
 def test_edge_cases(spark):
@@ -103,14 +103,19 @@ def test_sum_may_outgrow_its_amounts(spark):
 
 
 @pytest.mark.parametrize("digits", [91, 200, 1000])
-def test_longer_amounts_need_the_setting(spark, digits):
+def test_amounts_of_any_length(spark, digits):
     long = int("7" * digits)
-    with pytest.raises(PySparkException, match=DIGITS_CONF):
-        summed(spark, [("k", str(long), 1)])
-    spark.conf.set(DIGITS_CONF, str(digits + 1))
-    try:
-        out = summed(spark, [("k", str(long), 1), ("k", str(long), 1), ("k", "3", -1), ("d", str(long), -1)])
-        assert out == {"k": str(2 * long - 3), "d": str(-long)}
-        assert summed(spark, [("k", out["k"], 1), ("k", "3", 1)])["k"] == str(2 * long)
-    finally:
-        spark.conf.unset(DIGITS_CONF)
+    out = summed(spark, [("k", str(long), 1), ("k", str(long), 1), ("k", "3", -1), ("d", str(long), -1)])
+    assert out == {"k": str(2 * long - 3), "d": str(-long)}
+    assert summed(spark, [("k", out["k"], 1), ("k", "3", 1)])["k"] == str(2 * long)
+
+
+def test_limbs_fit_the_amounts(spark):
+    count = lambda *texts: Limbs.holding((spark.createDataFrame([(t,) for t in texts], "v string"), "v")).count
+    assert (count("0" * 300 + "1"), count("9" * 37), count("1 " * 100), count(None), count()) == (2, 3, 2, 2, 2)
+
+
+def test_order_of_balances(spark):
+    values = [0, 5, 10, -5, -10, -9, 10 ** 100, -(10 ** 100), 99, 100]
+    df = spark.createDataFrame([(str(v),) for v in values], "v string")
+    assert [int(r[0]) for r in df.orderBy(*order_of(F.col("v"))).collect()] == sorted(values)
