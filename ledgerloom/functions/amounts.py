@@ -197,13 +197,15 @@ class Limbs:
         """Add ``out``: -1, 0 or 1, the sign of the limb columns ``prefix0..`` (kept).
 
         Filtering on this column keeps a filter on the amount's sign away from the
-        text rendering, which Catalyst would otherwise inline into the filter.
+        text rendering. Catalyst would still write such a filter out in terms of the limb
+        sums, each carry within the next, which grows exponentially with the limbs. It
+        leaves filters on a column alone that depends on the partition, so this one does.
         """
         original = list(df.columns)
         staged, lows, top = self._carried(df, prefix)
         any_low = " OR ".join(f"{_q(n)} <> 0" for n in lows)
         sign = f"CASE WHEN {_q(top)} < 0 THEN -1 WHEN {_q(top)} > 0 OR {any_low} THEN 1 ELSE 0 END"
-        return staged.select(*original, F.expr(sign).alias(out))
+        return staged.select(*original, F.expr(f"CASE WHEN spark_partition_id() >= 0 THEN {sign} END").alias(out))
 
     def subtract(self, df: DataFrame, a: str, b: str, out: str) -> DataFrame:
         """Add limb columns ``out`` = ``a`` - ``b`` (NULL counts as zero)."""

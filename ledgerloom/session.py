@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, ANSI arithmetic (a decimal
 # overflow raises instead of turning into NULL) and adaptive execution, which
@@ -76,3 +76,9 @@ def workspace(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, for one run of ``job``."""
     return f"{workspace(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def settled(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once and cut its lineage, in the folder that all executors share."""
+    workspace(frame.sparkSession)  # names a checkpoint folder where a local session has none
+    return frame.checkpoint()

@@ -22,3 +22,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder; one that exists stays."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
