@@ -11,8 +11,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,9 @@ MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
 CHUNK = re.compile(f"[ {MARKER}]+[^ {MARKER}]*")
 #: A task forgets its chunk table when it holds this many characters.
-TABLE_CHARS = 4_000_000
+TABLE_CHARS = 1_500_000
+#: Rows that a task works on at a time.
+SLICE_ROWS = 256
 
 
 def _model_bytes(path: str) -> bytes:
@@ -47,6 +49,12 @@ def check_vocabulary(model: bytes) -> None:
             raise ValueError(f"piece {i} crosses a white-space marker; chunks can't be segmented alone")
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for low in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(low, SLICE_ROWS)
+
+
 def encode(docs: DataFrame, model_path: str, text: str = "text", into: str = "ids") -> DataFrame:
     """``docs`` with the token ids of ``text`` and the end id, as array<int> column ``into``.
 
@@ -60,24 +68,29 @@ def encode(docs: DataFrame, model_path: str, text: str = "text", into: str = "id
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _processor(model)
-        end = [pieces.eos_id()]
-        alone = {marker: [pieces.piece_to_id(MARKER)] for marker in f" {MARKER}"}
+        end = np.array([pieces.eos_id()], dtype=np.int32).tobytes()
+        alone = {marker: np.array([pieces.piece_to_id(MARKER)], dtype=np.int32).tobytes() for marker in f" {MARKER}"}
         table = dict(alone)
         held = 0
-        for batch in batches:
+        for slice_ in _slices(batches):
             out = []
-            for value in batch:
-                chunks = CHUNK.findall(" " + (value.as_py() or "")) if value.is_valid and len(value.as_py()) else []
+            for value in slice_:
+                chunks = CHUNK.findall(" " + value.as_py()) if value.is_valid and len(value.as_py()) else []
                 new = list({c for c in chunks if c not in table})
                 if new:
                     if held > TABLE_CHARS:
                         table, held = dict(alone), 0
                         new = list(set(chunks) - set(table))
                     # The library puts one marker before a text: the chunk's own first one.
-                    table.update(zip(new, pieces.encode([c[1:] for c in new], num_threads=1), strict=True))
+                    for low in range(0, len(new), 1000):
+                        some = new[low:low + 1000]
+                        ids = pieces.encode([c[1:] for c in some], num_threads=1)
+                        table.update(zip(some, (np.array(x, dtype=np.int32).tobytes() for x in ids), strict=True))
                     held += sum(map(len, new))
-                out.append(list(chain(chain.from_iterable(map(table.__getitem__, chunks)), end)))
-            yield pa.array(out, pa.list_(pa.int32()))
+                out.append(b"".join([*map(table.__getitem__, chunks), end]))
+            ends = np.cumsum([0, *map(len, out)], dtype=np.int64) // 4
+            values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(out))])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
     return docs.withColumn(into, ids_of(F.col(text)))
 
@@ -89,9 +102,8 @@ def decode(tokens: DataFrame, model_path: str, ids: str = "ids", into: str = "de
     @F.arrow_udf("string")
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _processor(model)
-        for batch in batches:
-            yield pa.array([pieces.decode(x.values.to_pylist()) if x.is_valid and len(x) else "" for x in batch],
-                           pa.string())
+        for slice_ in _slices(batches):
+            yield pa.array([pieces.decode(x.values.to_pylist()) if x.is_valid and len(x) else "" for x in slice_], pa.string())
 
     return tokens.withColumn(into, text_of(F.col(ids)))
 
