@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.corpus import read
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 BETWEEN_WORDS = re.compile(r"[\W\d_]+")
 SIZES = (2, 3, 4, 5)
 PROBES = 3
@@ -70,7 +69,7 @@ class LanguageFilter:
 
     def decide(self, text: str | None) -> tuple[str, float]:
         """The language and the corrected share of the text's n-grams that it contains."""
-        if text is None or not LETTER.search(text):
+        if text is None or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         hashes = ngrams(text)
         first, *others = self._slots_of(hashes, int(len(self.slots)).bit_length() - 1)

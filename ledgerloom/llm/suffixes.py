@@ -27,6 +27,8 @@ GRAM = 24
 #: Buckets for each shuffle partition; a bucket is one group in memory.
 BUCKETS_PER_PARTITION = 2
 PORTION_BYTES = 3_000_000
+#: Windows of a bucket that are sorted together.
+WINDOWS_AT_ONCE = 1_000_000
 #: How the blocks' bytes are compressed on their way to the buckets.
 CODEC = "zstd"
 
@@ -85,12 +87,31 @@ def suffix_order(text: np.ndarray, needed: np.ndarray, depth: int) -> np.ndarray
     return order[chosen[order]]
 
 
-def repeated_windows(text: np.ndarray, starts: np.ndarray, doc: np.ndarray, size: int) -> np.ndarray:
-    """Which of the windows at ``starts`` also occur in a document with a smaller number."""
+def repeated_windows(text: np.ndarray, starts: np.ndarray, doc: np.ndarray, size: int, most: int = WINDOWS_AT_ONCE) -> np.ndarray:
+    """Which of the windows at ``starts`` also occur in a document with a smaller number.
+
+    Equal windows begin with equal bytes, so many windows are sorted in shares by their
+    first bytes, of about ``most`` windows each.
+    """
+    shares = -(-len(starts) // most)
+    if shares > 1:
+        repeated = np.zeros(len(starts), dtype=bool)
+        share = np.zeros(len(starts), dtype=np.uint32)
+        for step in range(0, min(size, 12), 2):
+            share = share * np.uint32(0x01000193) + text[starts + step]
+        share = (share >> np.uint32(7)) % np.uint32(shares)
+        for i in range(shares):
+            own = np.flatnonzero(share == i)
+            repeated[own] = _repeated(text, starts[own], doc[own], size)
+        return repeated
+    return _repeated(text, starts, doc, size)
+
+
+def _repeated(text: np.ndarray, starts: np.ndarray, doc: np.ndarray, size: int) -> np.ndarray:
     if not len(starts):
         return np.zeros(0, dtype=bool)
-    rank = np.empty(len(text), dtype=np.int64)
-    rank[starts] = np.arange(len(starts))
+    rank = np.empty(len(text), dtype=np.int32)
+    rank[starts] = np.arange(len(starts), dtype=np.int32)
     order = suffix_order(text, starts, size)
     view = np.lib.stride_tricks.sliding_window_view(text, size)
     new = np.ones(len(order), dtype=bool)

@@ -102,18 +102,22 @@ def spread(least: np.ndarray, hot: np.ndarray, own: Callable[[], np.ndarray]) ->
     return np.where(busy, own(), least) if busy.any() else least
 
 
+#: Bits of a position within a text; a Spark string is shorter than 2 ** 31 bytes.
+PLACE_BITS = 31
+
+
 def part_of_id(text: bytes) -> int:
-    """Tells apart the texts of rows that share an id: a number that goes above the positions."""
+    """Tells apart the texts of rows that share an id: 32 bits of a hash that go above the positions."""
     import xxhash
 
-    return (xxhash.xxh64_intdigest(text) & 0x7FFF) << 40
+    return (xxhash.xxh64_intdigest(text) & 0xFFFFFFFF) << PLACE_BITS
 
 
 def covered(runs: np.ndarray, part: int, size: int, length: int) -> np.ndarray:
     """Which of ``length`` items lie in a window of ``size``, given rows of (start, n) of windows."""
-    own = runs[runs[:, 0] >> 40 == part >> 40] if len(runs) else runs.reshape(0, 2)
+    own = runs[runs[:, 0] >> PLACE_BITS == part >> PLACE_BITS] if len(runs) else runs.reshape(0, 2)
     marks = np.zeros(length + 1, dtype=np.int64)
-    starts = own[:, 0] & (1 << 40) - 1
+    starts = own[:, 0] & (1 << PLACE_BITS) - 1
     np.add.at(marks, starts, 1)
     np.add.at(marks, starts + own[:, 1] + size - 1, -1)
     return np.cumsum(marks)[:-1] > 0

@@ -239,3 +239,27 @@ def test_empty_tables(spark):
                    url_templates.judge(spark.createDataFrame([], "page_id long, url string")),
                    embedding_forest.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int"))):
         assert result.isEmpty()
+
+
+def test_windows_sorted_in_shares():
+    random = np.random.default_rng(9)
+    text = np.concatenate([random.integers(97, 100, 4000), np.full(3000, 97), random.integers(97, 100, 500)]).astype(np.uint8)
+    text = np.concatenate([text, text[1000:2500]])
+    starts = np.arange(len(text) - 20)
+    doc = starts // 700
+    whole = suffixes.repeated_windows(text, starts, doc, 20)
+    assert whole.any() and not whole.all()
+    assert (suffixes.repeated_windows(text, starts, doc, 20, most=900) == whole).all()
+
+
+def test_many_rows_without_an_id(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, f"{i} {passage}" if i % 2 else f"{i}", "xx", "s", 1) for i in range(900)] + [(1, passage, "xx", "s", 1)]
+    for drop in (suffixes.drop_repeated_bytes, word_graph.drop_repeated_words):
+        got = drop(frame(spark, rows, clashes=False), into="kept").where("doc_id is null").select("kept.n_removed").collect()
+        assert len(got) == 900 and sum(r["n_removed"] > 0 for r in got) == 450
+
+
+def test_texts_without_letters_have_no_language():
+    model = language.LanguageFilter.build({"xx": language.ngrams("some words")})
+    assert [model.decide(t)[0] for t in ("\u00b2 \u00bd", "\u2167\u2460", "12 _", None, "w")] == ["und"] * 4 + ["xx"]
