@@ -219,7 +219,11 @@ class Limbs:
 
         ``value`` must already be validated (digits, optionally with a '-' sign).
         """
-        return self.render(self.split(df, keys, value, sign).groupBy(*keys).agg(*self.sums()), out=out)
+        return self.render(self.sum_by(df, keys, value, sign), out=out)
+
+    def sum_by(self, df: DataFrame, keys: Sequence[str], value: str = "value", sign: str | None = "sign") -> DataFrame:
+        """One row per key with the limb sums of ``value`` (times ``sign``)."""
+        return self.split(df, keys, value, sign).groupBy(*keys).agg(*self.sums())
 
 
 def canonical(text: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom import schemas
 from ledgerloom.functions.amounts import Limbs, canonical, require_digits
 from ledgerloom.operators.legs import balance_legs, for_holders, native_legs, signed_text
+from ledgerloom.operators.rolling import add_changes
 from ledgerloom.operators.select import within
 from ledgerloom.plans.runs import OPENING_AS_OF, REBUILD_CUTOFF, UPDATE_END, Run, ensure_opening
 from ledgerloom.sources.export import publish, publish_via_csv, replace_table
@@ -31,10 +32,11 @@ def native_balances(txs: DataFrame, cutoff=REBUILD_CUTOFF, holders: DataFrame |
 
 
 def native_update(snapshot: DataFrame, txs: DataFrame, start, end) -> DataFrame:
-    """Roll a snapshot as of ``start`` forward over [start, end)."""
+    """Roll a snapshot as of ``start``, with one row per address, forward over [start, end)."""
     log = within(txs, start, end)
     limbs = Limbs.holding((log, "value"), (snapshot, "balance"))
-    return limbs.total(native_legs(log).unionByName(balance_legs(snapshot, KEY)), KEY)
+    held = limbs.split(balance_legs(snapshot, KEY), KEY, "value")
+    return limbs.render(add_changes(held, limbs.sum_by(native_legs(log), KEY), KEY, limbs.names("_l")))
 
 
 def native_fetch(txs: DataFrame, end=REBUILD_CUTOFF, start=None) -> DataFrame:
@@ -53,7 +55,7 @@ def clean_opening(snapshot: DataFrame) -> DataFrame:
 
 def rebuild_native(run: Run, cutoff=REBUILD_CUTOFF) -> DataFrame:
     """Rebuild, write the snapshot as of ``cutoff`` and return it."""
-    run.store.write(LEDGER, cutoff, native_balances(run.tables.native_txs, cutoff))
+    run.store.write(LEDGER, cutoff, native_balances(run.tables.native_txs, cutoff), KEY)
     return run.store.read(LEDGER, cutoff, schemas.NATIVE_SNAPSHOT)
 
 
@@ -61,14 +63,15 @@ def update_native(run: Run, start, end) -> DataFrame:
     """Read the snapshot as of ``start`` (it must exist), write the one as of ``end``."""
     if str(start) >= str(end):
         raise ValueError("an update needs start < end")
-    snapshot = run.store.read(LEDGER, start, schemas.NATIVE_SNAPSHOT)
-    run.store.write(LEDGER, end, native_update(snapshot, run.tables.native_txs, start, end))
+    snapshot = run.store.read(LEDGER, start, schemas.NATIVE_SNAPSHOT, KEY)
+    run.store.write(LEDGER, end, native_update(snapshot, run.tables.native_txs, start, end), KEY)
     return run.store.read(LEDGER, end, schemas.NATIVE_SNAPSHOT)
 
 
 def seed_native(run: Run, as_of=OPENING_AS_OF) -> None:
-    """Import the opening snapshot table into the store as of its date."""
-    run.store.write(LEDGER, as_of, run.tables.native_opening.select("address", "balance"))
+    """Import the opening snapshot table into the store as of its date; repeated addresses are added up."""
+    opening = run.tables.native_opening
+    run.store.write(LEDGER, as_of, Limbs.holding((opening, "balance")).total(balance_legs(opening, KEY), KEY), KEY)
 
 
 def native_rebuild(spark: SparkSession, data_dir: str, cutoff=REBUILD_CUTOFF,

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.functions.ids import split_ids
-from ledgerloom.operators.legs import for_holders, nft_legs, nft_opening_legs, nft_state_legs
-from ledgerloom.operators.netting import id_lists, net_ids
+from ledgerloom.operators.legs import for_holders, nft_legs, nft_opening_legs
+from ledgerloom.operators.netting import KEY, id_lists, net_ids
+from ledgerloom.operators.rolling import add_changes
 from ledgerloom.operators.select import select_transfers
 from ledgerloom.plans.runs import OPENING_AS_OF, REBUILD_CUTOFF, UPDATE_END, Run, ensure_opening
 from ledgerloom.sources.export import publish, publish_via_csv, replace_table
@@ -23,6 +24,7 @@ from ledgerloom.sources.tables import Tables
 
 LEDGER = "nft"
 STANDARD = "erc721"
+STATE_KEY = (*KEY, "token_id")
 
 
 def nft_state(transfers: DataFrame, contracts: DataFrame, cutoff=REBUILD_CUTOFF,
@@ -35,9 +37,9 @@ def nft_state(transfers: DataFrame, contracts: DataFrame, cutoff=REBUILD_CUTOFF,
 
 def nft_state_update(state: DataFrame, transfers: DataFrame, contracts: DataFrame, start, end,
                      scope: str = "token", debits: bool = True) -> DataFrame:
-    """Roll a stored state as of ``start`` forward over [start, end)."""
+    """Roll a stored state as of ``start``, with one row per holder and id, forward over [start, end)."""
     selected = select_transfers(transfers, contracts, STANDARD, start, end, scope)
-    return net_ids(nft_legs(selected, debits).unionByName(nft_state_legs(state)))
+    return add_changes(state, net_ids(nft_legs(selected, debits)), STATE_KEY, ["net"])
 
 
 def opening_state(snapshot: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ def opening_decode(snapshot: DataFrame) -> DataFrame:
 
 def rebuild_nfts(run: Run, cutoff=REBUILD_CUTOFF, scope="token", debits=True) -> DataFrame:
     t = run.tables
-    run.store.write(LEDGER, cutoff, nft_state(t.token_transfers, t.contracts, cutoff, scope, debits))
+    run.store.write(LEDGER, cutoff, nft_state(t.token_transfers, t.contracts, cutoff, scope, debits), STATE_KEY)
     return run.store.read(LEDGER, cutoff, schemas.NFT_STATE)
 
 
@@ -79,15 +81,15 @@ def update_nfts(run: Run, start, end, scope="token", debits=True) -> DataFrame:
     if str(start) >= str(end):
         raise ValueError("an update needs start < end")
     t = run.tables
-    state = run.store.read(LEDGER, start, schemas.NFT_STATE)
+    state = run.store.read(LEDGER, start, schemas.NFT_STATE, STATE_KEY)
     run.store.write(LEDGER, end, nft_state_update(state, t.token_transfers, t.contracts, start, end,
-                                                  scope, debits))
+                                                  scope, debits), STATE_KEY)
     return run.store.read(LEDGER, end, schemas.NFT_STATE)
 
 
 def seed_nfts(run: Run, as_of=OPENING_AS_OF) -> None:
     """Import the opening (string) snapshot into the store as state."""
-    run.store.write(LEDGER, as_of, opening_state(run.tables.nft_opening))
+    run.store.write(LEDGER, as_of, opening_state(run.tables.nft_opening), STATE_KEY)
 
 
 def _rebuild(spark, data_dir, job, cutoff, scope, debits, run_dir):

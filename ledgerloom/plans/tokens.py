@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom import schemas
 from ledgerloom.functions.amounts import Limbs
 from ledgerloom.operators.legs import balance_legs, for_holders, signed_text, token_legs
+from ledgerloom.operators.rolling import add_changes
 from ledgerloom.operators.select import select_transfers, within
 from ledgerloom.plans.runs import OPENING_AS_OF, REBUILD_CUTOFF, UPDATE_END, Run, ensure_opening
 from ledgerloom.sources.export import publish, publish_via_csv, replace_table
@@ -41,10 +42,11 @@ def token_balances(transfers: DataFrame, contracts: DataFrame, cutoff=REBUILD_CU
 
 def token_update(snapshot: DataFrame, transfers: DataFrame, contracts: DataFrame, start, end,
                  scope: str = "token", debits: bool = True) -> DataFrame:
-    """Roll a snapshot as of ``start`` forward over [start, end)."""
+    """Roll a snapshot as of ``start``, with one row per holder and token, forward over [start, end)."""
     selected = select_transfers(transfers, contracts, STANDARD, start, end, scope)
-    legs = token_legs(selected, debits).unionByName(balance_legs(snapshot, KEY))
-    return amount_limbs(transfers, start, end, scope, (snapshot, "balance")).total(legs, KEY)
+    limbs = amount_limbs(transfers, start, end, scope, (snapshot, "balance"))
+    held = limbs.split(balance_legs(snapshot, KEY), KEY, "value")
+    return limbs.render(add_changes(held, limbs.sum_by(token_legs(selected, debits), KEY), KEY, limbs.names("_l")))
 
 
 def token_fetch(transfers: DataFrame, contracts: DataFrame, end=REBUILD_CUTOFF, scope: str = "token",
@@ -64,7 +66,7 @@ def token_leg_rows(transfers: DataFrame, contracts: DataFrame, cutoff=REBUILD_CU
 
 def rebuild_tokens(run: Run, cutoff=REBUILD_CUTOFF, scope="token", debits=True) -> DataFrame:
     t = run.tables
-    run.store.write(LEDGER, cutoff, token_balances(t.token_transfers, t.contracts, cutoff, scope, debits))
+    run.store.write(LEDGER, cutoff, token_balances(t.token_transfers, t.contracts, cutoff, scope, debits), KEY)
     return run.store.read(LEDGER, cutoff, schemas.TOKEN_SNAPSHOT)
 
 
@@ -72,15 +74,16 @@ def update_tokens(run: Run, start, end, scope="token", debits=True) -> DataFrame
     if str(start) >= str(end):
         raise ValueError("an update needs start < end")
     t = run.tables
-    snapshot = run.store.read(LEDGER, start, schemas.TOKEN_SNAPSHOT)
+    snapshot = run.store.read(LEDGER, start, schemas.TOKEN_SNAPSHOT, KEY)
     run.store.write(LEDGER, end, token_update(snapshot, t.token_transfers, t.contracts, start, end,
-                                              scope, debits))
+                                              scope, debits), KEY)
     return run.store.read(LEDGER, end, schemas.TOKEN_SNAPSHOT)
 
 
 def seed_tokens(run: Run, as_of=OPENING_AS_OF) -> None:
-    """Import the opening snapshot table into the store as of its date."""
-    run.store.write(LEDGER, as_of, run.tables.token_opening.select("address", "token_address", "balance"))
+    """Import the opening snapshot table into the store as of its date; repeated keys are added up."""
+    opening = run.tables.token_opening
+    run.store.write(LEDGER, as_of, Limbs.holding((opening, "balance")).total(balance_legs(opening, KEY), KEY), KEY)
 
 
 def _rebuild(spark, data_dir, job, cutoff, scope, debits, run_dir):

@@ -24,6 +24,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and every folder above it."""
+    fs, hpath = _fs(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create an empty folder; one that exists stays."""
     fs, hpath = _fs(spark, path)
