@@ -8,6 +8,8 @@ and a template is rejected when its smoothed share of bad labels is high.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,6 @@ from ledgerloom.llm.corpus import fresh, read, settle
 #: Prefix rules: what to do with a host, its subdomains and the paths below the prefix.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
-#: Segments below this depth share the wildcard of the last level.
-DEPTH = 4
 #: A segment position varies if it has so many values, and one for each so many pages at least.
 VALUES, PAGES_PER_VALUE = 8, 4
 #: Weight, in pages, of the share of bad pages among all labelled ones.
@@ -49,47 +49,60 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.array_max(F.array(*fitting))
 
 
-def templates(pages: DataFrame, depth: int = DEPTH) -> DataFrame:
+def templates(pages: DataFrame) -> DataFrame:
     """One row for each host and path of ``pages`` (host, path, bad, good) with its ``template``.
 
-    ``bad`` and ``good`` count the labelled pages; both are added up. A number within a
+    ``bad`` and ``good`` count the labelled pages; both are added up. ``above`` lists the
+    nodes of the tree over the template, from the host's root down. A number within a
     segment always varies. Other segments vary where their position in the tree has many
     values in relation to its pages. Repeated paths are one row, so a busy host costs no
-    more than its distinct paths.
+    more than its distinct paths. The tree grows by a level at a time, wherever enough paths
+    are left for a segment to vary; the rest of a path below that is one last node.
     """
-    steps = F.slice(F.split(F.regexp_replace(F.ltrim(F.col("path"), F.lit("/")), r"[0-9]+", "#"), "/"), 1, depth)
-    tree = settle(pages.groupBy("host", "path").agg(F.count("*").alias("pages"), F.sum("bad").alias("bad"),
-                                                    F.sum("good").alias("good"))
-                  .withColumn("steps", steps).withColumn("template", F.lit("")))
-    for level in range(depth):
-        step = F.get("steps", F.lit(level))
-        branches = (tree.where(step.isNotNull()).groupBy("host", "template", step.alias("step")).agg(F.sum("pages").alias("pages"))
-                    .groupBy("host", "template").agg(F.count("*").alias("values"), F.sum("pages").alias("below")))
+    steps = F.split(F.regexp_replace(F.ltrim(F.col("path"), F.lit("/")), r"[0-9]+", "#"), "/")
+    growing = settle(pages.groupBy("host", "path").agg(F.count("*").alias("pages"), F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+                     .withColumns({"steps": steps, "template": F.lit(""), "above": F.array().cast("array<string>")}))
+    grown, node = [], ["host", "template"]
+    while not grown or not growing.isEmpty():
+        step = F.get("steps", F.lit(0))
+        branches = (growing.groupBy(*node, step.alias("step")).agg(F.sum("pages").alias("pages"), F.count("*").alias("paths"))
+                    .groupBy(*node).agg(F.count("*").alias("values"), F.sum("pages").alias("below"), F.sum("paths").alias("paths")))
         varies = (F.col("values") >= VALUES) & (F.col("values") * PAGES_PER_VALUE >= F.col("below"))
-        tree = (tree.join(branches.select("host", "template", varies.alias("varies")), ["host", "template"], "left")
-                .withColumn("template", F.when(step.isNull(), F.col("template"))
-                            .otherwise(F.concat("template", F.lit("/"), F.when(F.col("varies"), "*").otherwise(step))))
-                .drop("varies"))
-    return tree.drop("steps")
+        few = F.col("paths") < VALUES
+        name = F.when(few, F.array_join("steps", "/")).when(varies, "*").otherwise(step)
+        left = F.when(~few, F.slice("steps", 2, F.greatest(F.size("steps"), F.lit(1)))).otherwise(F.array().cast("array<string>"))
+        level = settle(growing.join(branches, node).select(
+            "host", "path", "pages", "bad", "good", left.alias("steps"), F.concat("template", F.lit("/"), name).alias("template"),
+            F.array_append("above", F.col("template")).alias("above")))
+        grown.append(level.where(F.size("steps") == 0))
+        growing = level.where(F.size("steps") > 0)
+    return reduce(DataFrame.union, grown).drop("steps", "pages")
 
 
 def rejected_templates(tree: DataFrame) -> DataFrame:
     """Host and template of those whose smoothed share of bad labels is above ``REJECT``.
 
-    A branch takes the counts of all labelled branches of its parent where its own share
-    can't be told from theirs. Templates without a label are never rejected.
+    A node of the tree has the labels of all pages below it. It takes those of its parent
+    where its own share can't be told from the parent's. A template without a label is
+    judged by the nearest node above it that has one; on a host without any, it stays.
     """
-    labelled = (tree.groupBy("host", "template").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-                .where(F.col("bad") + F.col("good") > 0)
-                .withColumn("parent", F.regexp_replace("template", "/[^/]*$", "")))
-    around = labelled.groupBy("host", "parent").agg(F.sum("bad").alias("bad around"), F.sum("good").alias("good around"))
-    prior = labelled.agg(F.sum("bad") / F.sum(F.col("bad") + F.col("good"))).head()[0] or 0.0
+    lineage = (tree.groupBy("host", "template", "above").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+               .select("host", "template", "bad", "good", F.posexplode(F.array_append("above", F.col("template"))).alias("depth", "node"),
+                       F.array_append("above", F.col("template")).alias("line"))
+               .withColumn("parent", F.get("line", F.greatest(F.col("depth") - 1, F.lit(0)))).drop("line"))
+    labelled = (lineage.where(F.col("bad") + F.col("good") > 0).groupBy("host", "node", "parent", "depth")
+                .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
+    around = labelled.select("host", F.col("node").alias("parent"), (F.col("depth") + 1).alias("depth"),
+                             F.col("bad").alias("bad around"), F.col("good").alias("good around"))
+    prior = tree.agg(F.sum("bad") / F.nullif(F.sum(F.col("bad") + F.col("good")), F.lit(0))).head()[0] or 0.0
     own, pool = F.col("bad") + F.col("good"), F.col("bad around") + F.col("good around")
     share = F.col("bad around") / pool
-    alike = F.abs(F.col("bad") / own - share) <= ALIKE * F.sqrt(share * (1 - share) / own)
+    alike = F.coalesce(F.abs(F.col("bad") / own - share) <= ALIKE * F.sqrt(share * (1 - share) / own), F.lit(False))
     bad, pages = F.when(alike, F.col("bad around")).otherwise(F.col("bad")), F.when(alike, pool).otherwise(own)
     purity = (bad + PRIOR_PAGES * prior) / (pages + PRIOR_PAGES)
-    return labelled.join(around, ["host", "parent"]).where(purity > REJECT).select("host", "template")
+    judged = labelled.join(around, ["host", "parent", "depth"], "left").select("host", "node", "depth", (purity > REJECT).alias("rejected"))
+    return (lineage.select("host", "template", "node", "depth").join(judged, ["host", "node", "depth"])
+            .groupBy("host", "template").agg(F.max_by("rejected", "depth").alias("rejected")).where("rejected").select("host", "template"))
 
 
 def judge(pages: DataFrame, url: str = "url", rules: dict[str, str] = RULES, into: str = "judged") -> DataFrame:
@@ -105,9 +118,9 @@ def judge(pages: DataFrame, url: str = "url", rules: dict[str, str] = RULES, int
     rows = (pages.withColumn(host, host_of(link)).withColumn(path, path_of(link))
             .withColumn(ruled, rule_for(F.col(host), F.col(path), rules)))
     verdict = F.col(ruled)["verdict"]
-    tree = settle(templates(rows.select(F.col(host).alias("host"), F.col(path).alias("path"),
-                                        F.coalesce((verdict == "block").cast("long"), F.lit(0)).alias("bad"),
-                                        F.coalesce((verdict == "allow").cast("long"), F.lit(0)).alias("good"))))
+    tree = templates(rows.select(F.col(host).alias("host"), F.col(path).alias("path"),
+                                 F.coalesce((verdict == "block").cast("long"), F.lit(0)).alias("bad"),
+                                 F.coalesce((verdict == "allow").cast("long"), F.lit(0)).alias("good")))
     rejected = (tree.join(rejected_templates(tree), ["host", "template"], "left_semi")
                 .select(F.col("host").alias(host), F.col("path").alias(path), F.lit(True).alias(bad_path)))
     learned = F.when(F.col(bad_path), "block").otherwise("allow")

@@ -1,5 +1,6 @@
 """Every operator against a brute-force version, on ordinary and odd rows and on an empty table."""
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -204,7 +205,7 @@ def test_url_templates(spark):
     got = [tuple(r["judged"]) for r in url_templates.judge(
         spark.createDataFrame(list(enumerate(urls)), "page_id int, url string").withColumn("host", F.lit("kept"))).orderBy("page_id").collect()]
     assert got == [
-        ("a.example.com", "/de/1", "example.com/de/", "block"), ("a.example.com", "/en/1", None, "allow"),
+        ("a.example.com", "/de/1", "example.com/de/", "block"), ("a.example.com", "/en/1", None, "block"),
         ("x.example.net", "/en/2", "example.net/en/", "allow"), ("x.example.net", "/es/", "net/", "block"),
         ("net", "/", "net/", "block"), ("planet", "/", None, "allow"), ("b.org", "/fr/9", "org/fr/", "allow"), ("org", "", None, "allow"),
         ("", "", None, "allow"), ("", "", None, "allow"), ("é.net", "", None, "allow"), ("c.org", "/a://b", None, "allow")]
@@ -216,6 +217,58 @@ def test_a_template_of_bad_pages_is_rejected(spark):
     assert [tuple(r) for r in url_templates.rejected_templates(tree).collect()] == [("h", "/item/*")]
 
 
+def rejected_paths(pages):
+    """Paths of one host that its template tree rejects, by plain recursion."""
+    lines_of, prior = {}, sum(p[1] for p in pages) / max(1, sum(p[1] + p[2] for p in pages))
+
+    def grow(paths, above):  # paths: {path: remaining steps}
+        if len(paths) < 8:
+            return lines_of.update({p: [*above, "/".join(s)] for p, s in paths.items()})
+        heads = {s[0] for s in paths.values()}
+        below = sum(q[0] in paths for q in pages)
+        branches = defaultdict(dict)
+        for p, s in paths.items():
+            branches["*" if len(heads) >= 8 and len(heads) * 4 >= below else s[0]][p] = s[1:]
+        for name, members in branches.items():
+            lines_of.update({p: [*above, name] for p, s in members.items() if not s})
+            grow({p: s for p, s in members.items() if s}, [*above, name])
+
+    grow({p: re.sub("[0-9]+", "#", p.lstrip("/")).split("/") for p, _, _ in pages}, [""])
+    labels = defaultdict(lambda: np.zeros(2))
+    for path, bad, good in pages:
+        for depth in range(len(lines_of[path])):
+            labels[tuple(lines_of[path][:depth + 1])] += bad, good
+    out = set()
+    for path, line in lines_of.items():
+        while line and not labels[tuple(line)].sum():
+            line = line[:-1]
+        if line:
+            own, around = labels[tuple(line)], labels[tuple(line[:-1])]
+            share = around[0] / max(1, around.sum())
+            if len(line) > 1 and abs(own[0] / own.sum() - share) <= 1.96 * np.sqrt(share * (1 - share) / own.sum()):
+                own = around
+            if (own[0] + 4 * prior) / (own.sum() + 4) > 0.5:
+                out.add(path)
+    return out
+
+
+def test_the_tree_judges_paths_without_a_label(spark):
+    random = np.random.default_rng(12)
+    pages = []
+    for i in range(700):
+        section = ["shop", "blog", "wiki", "docs"][random.integers(4)]
+        deep = "/".join(random.choice(["x", "y"], 9)) if section == "docs" else f"{random.choice(['old', 'new'])}/{'abcdefghij'[i % 10] * (i % 37 + 1)}/p{i}"
+        bad = int(random.random() < {"shop": 0.9, "blog": 0.1, "wiki": 0.5}.get(section, deep.startswith("x/y")))
+        known = random.random() < 0.2
+        pages.append((f"/{section}/{deep}", int(known and bad), int(known and not bad)))
+    pages += [("", 0, 0), ("/", 0, 0), ("/shop", 0, 0), ("/" + "z/" * 3000, 0, 0)]
+    tree = url_templates.templates(spark.createDataFrame([("h", *p) for p in pages] + [("unknown", "/a", 0, 0)],
+                                                         "host string, path string, bad long, good long"))
+    got = {r.path for r in tree.join(url_templates.rejected_templates(tree), ["host", "template"]).collect()}
+    assert got == rejected_paths(pages) and 0 < len(got) < len({p[0] for p in pages})
+    assert any(bad + good == 0 and path in got for path, bad, good in pages)
+
+
 def test_lines(spark):
     key = lambda line: line.strip(" \t\n\x0b\f\r").translate(PLAIN)
     first, want = {}, {}
