@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import language, lines, mixing, pieces, simhash
-from ledgerloom.llm.corpus import read
+from ledgerloom.llm.corpus import fresh, read
 from ledgerloom.session import new_run_dir
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told."""
+    """Keep the documents whose language can be told; all of them if none has a label to learn from."""
     model = language.learn(docs.where(~language.held_out()))
+    if not model.languages:
+        return docs
     found = language.identify(docs, model, into="found language")
     return found.where(F.col("found language.lang") != language.UNKNOWN).drop("found language")
 
@@ -34,7 +36,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or thin out documents until every source has its share of words."""
-    return mixing.emit_copies(mixing.mix(docs))
+    into = fresh(docs, "mix")
+    return mixing.emit_copies(mixing.mix(docs, into=into), into)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
