@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom.llm import windows
 from ledgerloom.llm.corpus import fresh, read, sortable_id
@@ -29,7 +30,7 @@ BUCKETS_PER_PARTITION = 2
 PORTION_BYTES = 3_000_000
 #: Windows of a bucket that are sorted together.
 WINDOWS_AT_ONCE = 1_000_000
-#: How the blocks' bytes are compressed on their way to the buckets.
+#: How texts, blocks and lists of hashes are compressed on their way through a shuffle.
 CODEC = "zstd"
 
 
@@ -175,8 +176,28 @@ def _lists(bucket: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.Record
         name: pa.ListArray.from_arrays(ends, pa.array(values[order])) for name, values in columns.items()})
 
 
-def copied(found: Blocks, chosen: np.ndarray, window: int) -> np.ndarray:
-    """Which of the chosen blocks equal one of a document with a smaller id here."""
+class Sent:
+    """Digests of the blocks that a task has sent with their bytes, each with its least hash and smallest document."""
+
+    def __init__(self) -> None:
+        self.digests, self.least, self.doc = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+
+    def earlier(self, digests: np.ndarray, least: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        """Which blocks equal a sent one of a document with a smaller id."""
+        if not len(self.digests):
+            return np.zeros(len(digests), dtype=bool)
+        at = np.minimum(np.searchsorted(self.digests, digests), len(self.digests) - 1)
+        return (self.digests[at] == digests) & (self.least[at] == least) & (self.doc[at] < doc)
+
+    def add(self, digests: np.ndarray, least: np.ndarray, doc: np.ndarray) -> None:
+        digests, least, doc = (np.concatenate(both) for both in ((self.digests, digests), (self.least, least), (self.doc, doc)))
+        order = np.lexsort((doc, digests))
+        order = order[np.diff(digests[order], prepend=~digests[order[:1]]) != 0]
+        self.digests, self.least, self.doc = digests[order], least[order], doc[order]
+
+
+def copied(found: Blocks, chosen: np.ndarray, window: int, sent: Sent) -> np.ndarray:
+    """Which of the chosen blocks equal one of a document with a smaller id, here or among those sent before."""
     import xxhash
 
     text = found.text.tobytes()
@@ -190,14 +211,23 @@ def copied(found: Blocks, chosen: np.ndarray, window: int) -> np.ndarray:
     first = np.flatnonzero(new)
     known = np.zeros(len(order), dtype=bool)
     known[order] = doc[order] > np.repeat(doc[order[first]], np.diff(first, append=len(order)))
+    known |= sent.earlier(digests, least, doc)
+    sent.add(digests[~known], least[~known], doc[~known])
     return known
 
 
-def _blocks(found: Blocks, chosen: np.ndarray, start: np.ndarray, bucket: np.ndarray, buckets: int, window: int | None) -> pa.RecordBatch:
-    """The chosen blocks by bucket; with their bytes if ``window`` is given."""
+def _known(found: Blocks, chosen: np.ndarray, start: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """The chosen blocks without their bytes; those that follow each other in a document are one."""
+    doc, start, n = found.doc[chosen], start[chosen], found.n[chosen]
+    first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + n[:-1]))[:len(doc)])
+    n = np.add.reduceat(n, first) if len(first) else n
+    rows = _lists((doc[first] % buckets).astype(np.int32), buckets, ids=doc[first], starts=start[first], lengths=n.astype(np.int32))
+    return rows.append_column("bytes", pa.nulls(buckets, pa.binary()))
+
+
+def _blocks(found: Blocks, chosen: np.ndarray, start: np.ndarray, bucket: np.ndarray, buckets: int, window: int) -> pa.RecordBatch:
+    """The chosen blocks by bucket, with their bytes."""
     rows = _lists(bucket, buckets, ids=found.doc[chosen], starts=start[chosen], lengths=found.n[chosen].astype(np.int32))
-    if window is None:
-        return rows.append_column("bytes", pa.nulls(buckets, pa.binary()))
     order = np.argsort(bucket, kind="stable")
     sizes = found.n[chosen[order]] + window - 1
     whole = found.text[windows.expand(found.place[chosen[order]], sizes)].tobytes()
@@ -205,6 +235,43 @@ def _blocks(found: Blocks, chosen: np.ndarray, start: np.ndarray, bucket: np.nda
     return rows.append_column("bytes", pa.array([pa.compress(whole[a:b], CODEC, asbytes=True) for a, b in pairwise(edges)], pa.binary()))
 
 
+def _packed(bucket: np.ndarray, buckets: int, keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket, with its entries as compressed bytes; an id as its distance from the one before."""
+    order = np.argsort(bucket, kind="stable")
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
+    keys, ids = keys[order], ids[order]
+    return pa.record_batch({
+        "bucket": pa.array(np.arange(buckets), pa.int32()), "n": pa.array(np.diff(edges), pa.int32()),
+        "entries": pa.array([pa.compress(keys[a:b].tobytes() + np.diff(ids[a:b], prepend=0).tobytes(), CODEC, asbytes=True)
+                             for a, b in pairwise(edges)], pa.binary())})
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and ids of the rows that ``_packed`` made."""
+    keys, ids = [np.zeros(0, dtype=np.int32)], [np.zeros(0, dtype=np.int64)]
+    for n, entries in zip(table["n"].to_pylist(), table["entries"].to_pylist(), strict=True):
+        raw = pa.decompress(entries, 12 * n, CODEC, asbytes=True)
+        keys.append(np.frombuffer(raw, dtype=np.int32, count=n))
+        ids.append(np.cumsum(np.frombuffer(raw[4 * n:], dtype=np.int64)))
+    return np.concatenate(keys), np.concatenate(ids)
+
+
+@F.arrow_udf(T.BinaryType())
+def _shrunk(texts: pa.Array) -> pa.Array:
+    """Each text's UTF-8 bytes, compressed, after their number."""
+    raws = texts.cast(pa.large_binary()).to_pylist()
+    return pa.array([len(raw).to_bytes(4, "little") + pa.compress(raw, CODEC, asbytes=True) for raw in raws], pa.binary())
+
+
+def _restored(shrunk: bytes) -> bytes:
+    return pa.decompress(shrunk[4:], int.from_bytes(shrunk[:4], "little"), CODEC, asbytes=True)
+
+
+@F.arrow_udf(T.StringType())
+def _text(shrunk: pa.Array) -> pa.Array:
+    return pa.array([_restored(value) for value in shrunk.to_pylist()], pa.binary()).cast(pa.string())
+
+
 def _flat(table: pa.Table, name: str) -> np.ndarray:
     return table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
@@ -223,6 +290,8 @@ def drop_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.withColumn(text, F.coalesce(F.col(text), F.lit(""))).withColumn(order, sortable_id(doc_id))
 
+    small = rows.withColumn(text, _shrunk(text))
+
     hot = windows.hot_hashes(rows, order, text, lambda texts: least_hashes(np.frombuffer(texts[0], dtype=np.uint8), window))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,27 +302,28 @@ def drop_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                 if not len(found.key):
                     continue
                 several, first = shared(found.least, found.doc)
-                asked = _lists((found.least[first] % np.uint64(buckets)).astype(np.int32), buckets,
-                               keys=found.key[first], ids=found.doc[first])
+                first.sort()  # by document, so that ids lie close together
+                asked = _packed((found.least[first] % np.uint64(buckets)).astype(np.int32), buckets, found.key[first], found.doc[first])
                 known = _lists((found.doc[several] % buckets).astype(np.int32), buckets,
                                known_keys=found.key[several], known_ids=found.doc[several])
                 yield pa.RecordBatch.from_arrays([*asked.columns, *known.columns[1:]], [*asked.schema.names, *known.schema.names[1:]])
 
     def answer(table: pa.Table) -> pa.Table:
-        values, ids = _flat(table, "keys"), _flat(table, "ids")
+        values, ids = _unpacked(table)
         several, _ = shared(values, ids)
         return pa.table({"id": np.concatenate([ids[several], _flat(table, "known_ids")]),
                          "key": np.concatenate([values[several], _flat(table, "known_keys")])})
 
-    common = (rows.select(order, text).mapInArrow(ask, "bucket int, keys array<int>, ids array<long>, known_keys array<int>, known_ids array<long>")
+    common = (rows.select(order, text).mapInArrow(ask, "bucket int, n int, entries binary, known_keys array<int>, known_ids array<long>")
               .groupBy("bucket").applyInArrow(answer, "id long, key int")
               .groupBy(F.col("id").alias(order)).agg(F.collect_set("key").alias(keys)))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The blocks whose hash several documents have, with their bytes."""
+        sent = Sent()
         for batch in batches:
-            lists = batch.column(keys)
-            for ids, texts, wanted in windows.parts(batch.column(order), batch.column(text), PORTION_BYTES, lists):
+            whole = pa.array([_restored(value) for value in batch.column(text).to_pylist()], pa.large_binary())
+            for ids, texts, wanted in windows.parts(batch.column(order), whole, PORTION_BYTES, batch.column(keys)):
                 found = Blocks(ids, texts, window, hot)
                 if not len(found.key):
                     continue
@@ -261,8 +331,8 @@ def drop_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                 pairs = own << 32 | wanted.flatten().to_numpy(zero_copy_only=False).view(np.uint32)
                 chosen = np.flatnonzero(np.isin(found.owner << 32 | found.key.view(np.uint32), pairs))
                 start = found.offset + np.array([windows.part_of_id(t) for t in texts])[found.owner]
-                known = copied(found, chosen, window)
-                yield _blocks(found, chosen[known], start, (found.doc[chosen[known]] % buckets).astype(np.int32), buckets, None)
+                known = copied(found, chosen, window, sent)
+                yield _known(found, chosen[known], start, buckets)
                 chosen = chosen[~known]
                 yield _blocks(found, chosen, start, (found.least[chosen] % np.uint64(buckets)).astype(np.int32), buckets, window)
 
@@ -282,7 +352,7 @@ def drop_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                          "start": np.concatenate([at[first], _flat(known, "starts")]),
                          "n": np.concatenate([n, _flat(known, "lengths")]).astype(np.int32)})
 
-    found = (rows.join(common, order)
+    found = (small.join(common, order)
              .mapInArrow(send, "bucket int, ids array<long>, starts array<long>, lengths array<int>, bytes binary")
              .where(F.size("ids") > 0).groupBy("bucket").applyInArrow(compare, windows.RUNS))
 
@@ -290,14 +360,14 @@ def drop_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     def without(texts: pa.Array, lists: pa.Array) -> pa.Array:
         out = []
         for value, found in zip(texts, lists, strict=True):
-            raw = value.as_py().encode()
+            raw = _restored(value.as_py())
             gone = windows.covered(windows.run_array(found), windows.part_of_id(raw), window, len(raw))
             out.append({"bytes": np.frombuffer(raw, dtype=np.uint8)[~gone].tobytes(), "n_bytes": len(raw),
                         "n_removed": int(gone.sum()), "n_spans": int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())})
         return pa.array(out, pa.struct([("bytes", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
                                         ("n_spans", pa.int64())]))
 
-    return (windows.with_runs(rows, order, found, runs).withColumn(into, without(text, runs))
+    return (windows.with_runs(small, order, found, runs).withColumn(into, without(text, runs)).withColumn(text, _text(text))
             .select(*[f"`{c}`" for c in docs.columns if c != into], into))
 
 

@@ -122,6 +122,18 @@ def test_repeated_bytes(spark, monkeypatch):
     same_columns(result, "kept")
 
 
+def test_copies_travel_once():
+    random = np.random.default_rng(3)
+    passage, other = (random.integers(97, 123, 400).astype(np.uint8).tobytes() for _ in range(2))
+    sent = suffixes.Sent()
+    for doc, text, copies in ((5, passage, False), (7, passage, True), (3, passage, False), (4, passage, True), (9, other, False)):
+        found = suffixes.Blocks(np.array([doc]), [text], 50, np.zeros(0, dtype=np.uint64))
+        known = suffixes.copied(found, np.arange(len(found.n)), 50, sent)
+        assert len(known) > 5 and (known == copies).all()
+        rows = suffixes._known(found, np.flatnonzero(known), found.offset, 4).to_pylist()
+        assert [x for r in rows for x in zip(r["ids"], r["starts"], r["lengths"])] == ([(doc, 0, 351)] if copies else [])
+
+
 def test_suffix_order():
     random = np.random.default_rng(0)
     for _ in range(200):
