@@ -1,10 +1,12 @@
 """Sources and sinks: JSON and CSV records, staging, CSV publishing and the snapshot store."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.plans import native, nfts, tokens
@@ -96,3 +98,16 @@ def test_a_failed_or_empty_rerun_of_a_snapshot(spark):
     assert rows(store.read("native", "2019-04-14", schemas.NATIVE_SNAPSHOT)) == [("a", "1")]
     store.write("native", "2019-04-14", good.limit(0))
     assert store.read("native", "2019-04-14", schemas.NATIVE_SNAPSHOT).isEmpty()
+
+
+def test_dates_are_written_without_a_shuffle(spark):
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="ledgerloom-dates-"))
+    dates = [dt.date(2020, 1, d) for d in (1, 2, 3)]
+    dated = spark.range(0, 40, 1, 4).select("id", F.explode(F.lit(dates)).alias("as_of"))
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    store.write_dates("ledger", dated, [*dates, dt.date(2020, 1, 4)])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    assert store.dates("ledger") == [*dates, dt.date(2020, 1, 4)]
+    for date in dates:  # each of the four tasks has written its own rows
+        got = spark.read.parquet(store.path("ledger", date)).groupBy(F.input_file_name()).count().collect()
+        assert [r["count"] for r in got] == [10] * 4
