@@ -9,7 +9,8 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
-from ledgerloom.plans import native, nfts, tokens
+from ledgerloom.functions.amounts import Limbs
+from ledgerloom.plans import history, native, nfts, tokens
 from ledgerloom.sources.export import export_csv, load_csv, publish_via_csv, replace_table
 from ledgerloom.sources.store import MissingSnapshot, SnapshotStore
 from ledgerloom.sources.tables import TIMESTAMP_FORMAT, Tables, read_records
@@ -111,3 +112,13 @@ def test_dates_are_written_without_a_shuffle(spark):
     for date in dates:  # each of the four tasks has written its own rows
         got = spark.read.parquet(store.path("ledger", date)).groupBy(F.input_file_name()).count().collect()
         assert [r["count"] for r in got] == [10] * 4
+
+
+def test_amounts_without_a_change_are_one_span(spark):
+    at = utc("2020-01-02T05:00:00")
+    opening = spark.createDataFrame([("a", "5", 1), ("b", "7", 1)], "address string, value string, sign int")
+    legs = spark.createDataFrame([("a", "2", 1, at)], "address string, value string, sign int, block_timestamp timestamp")
+    args = (opening, legs, Limbs(2), ("address",), "2020-01-01", "2020-01-03")
+    day = [dt.date(2020, 1, d) for d in (1, 2, 3)]
+    assert rows(history.amount_spans(*args)) == [(day[0], day[0], "a", "5"), (day[0], day[2], "b", "7"), (day[1], day[2], "a", "7")]
+    assert rows(history.amount_history(*args)) == sorted([(d, a, b) for a, held in (("a", "577"), ("b", "777")) for d, b in zip(day, held)], key=repr)
