@@ -30,22 +30,50 @@ BUCKETS_PER_PARTITION = 2
 PORTION_BYTES = 3_000_000
 #: Windows of a bucket that are sorted together.
 WINDOWS_AT_ONCE = 1_000_000
+#: Bytes of a text that are looked at together.
+BYTES_AT_ONCE = 1 << 20
 #: How texts, blocks and lists of hashes are compressed on their way through a shuffle.
 CODEC = "zstd"
 
 
-def suffix_order(text: np.ndarray, needed: np.ndarray, depth: int) -> np.ndarray:
+def rising_suffixes(text: np.ndarray, most: int = BYTES_AT_ONCE) -> np.ndarray:
+    """Which suffixes are smaller than their successors: the next byte that differs from their first is larger.
+
+    Slices of ``most`` bytes are taken from the end, as a run of equal bytes goes by what follows it.
+    """
+    rising = np.zeros(len(text) + 1, dtype=bool)  # the end counts as a smaller byte
+    for low in reversed(range(0, len(text), most)):
+        high = min(low + most, len(text))
+        part = text[low:high + 1]
+        changes = np.flatnonzero(part[1:] != part[:-1])
+        up = np.append(part[changes + 1] > part[changes], rising[high])
+        rising[low:high] = np.repeat(up, np.diff(changes, prepend=-1, append=high - low - 1))
+    return rising[:-1]
+
+
+def order_of_rows(columns: np.ndarray) -> np.ndarray:
+    """Order by the first column, then the next: a column is only looked at for rows that are equal so far."""
+    order = np.argsort(columns[0])
+    tied, group, values = np.arange(len(order)), np.zeros(len(order), dtype=np.int64), columns[0][order]
+    for column in columns[1:]:
+        new = np.ones(len(tied) + 1, dtype=bool)  # one more, as the last row has no next
+        new[1:-1] = (values[1:] != values[:-1]) | (group[1:] != group[:-1])
+        several = ~(new[1:] & new[:-1])
+        tied, group = tied[several], np.cumsum(new[:-1])[several]
+        values = column[order[tied]]
+        sub = np.lexsort((values, group))
+        order[tied], values = order[tied[sub]], values[sub]
+    return order
+
+
+def suffix_order(text: np.ndarray, needed: np.ndarray, depth: int, rising: np.ndarray | None = None) -> np.ndarray:
     """The ``needed`` positions of ``text`` in the order of the first ``depth`` bytes from there.
 
-    A suffix is rising if it is smaller than its successor: the next byte that differs
-    from its first is larger. Rising suffixes are sorted directly. A falling one begins
-    with a byte no smaller than its successor's, so a scan over the first bytes in
+    Rising suffixes are sorted directly. A falling one begins with a byte no smaller than its successor's, so a scan over the first bytes in
     ascending order meets the successor first and appends the suffix to its own bucket.
     """
     size = len(text)
-    changes = np.flatnonzero(text[1:] != text[:-1])
-    up = np.append(text[changes + 1] > text[changes], False)  # the end counts as a smaller byte
-    rising = np.repeat(up, np.diff(changes, prepend=-1, append=size - 1))
+    rising = rising_suffixes(text) if rising is None else rising
 
     # A falling suffix needs the chain of its successors up to the first rising one.
     wanted = np.zeros(size + 1, dtype=bool)
@@ -61,7 +89,7 @@ def suffix_order(text: np.ndarray, needed: np.ndarray, depth: int) -> np.ndarray
     padded = np.concatenate([text, np.zeros(wide, dtype=np.uint8)])
     keys = np.lib.stride_tricks.sliding_window_view(padded, wide)[direct]
     keys[:, depth:] = 0
-    direct = direct[np.lexsort(keys.view(">u8").T[::-1])]
+    direct = direct[order_of_rows(keys.view(">u8").T.astype(np.uint64, order="C"))]
 
     first = np.searchsorted(text[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
@@ -96,24 +124,26 @@ def repeated_windows(text: np.ndarray, starts: np.ndarray, doc: np.ndarray, size
     """
     shares = -(-len(starts) // most)
     if shares > 1:
-        repeated = np.zeros(len(starts), dtype=bool)
+        repeated, rising = np.zeros(len(starts), dtype=bool), rising_suffixes(text)
         share = np.zeros(len(starts), dtype=np.uint32)
         for step in range(0, min(size, 12), 2):
-            share = share * np.uint32(0x01000193) + text[starts + step]
-        share = (share >> np.uint32(7)) % np.uint32(shares)
+            share *= np.uint32(0x01000193)
+            share += text[starts + step]
+        share >>= np.uint32(7)
+        share %= np.uint32(shares)
         for i in range(shares):
             own = np.flatnonzero(share == i)
-            repeated[own] = _repeated(text, starts[own], doc[own], size)
+            repeated[own] = _repeated(text, starts[own], doc[own], size, rising)
         return repeated
     return _repeated(text, starts, doc, size)
 
 
-def _repeated(text: np.ndarray, starts: np.ndarray, doc: np.ndarray, size: int) -> np.ndarray:
+def _repeated(text: np.ndarray, starts: np.ndarray, doc: np.ndarray, size: int, rising: np.ndarray | None = None) -> np.ndarray:
     if not len(starts):
         return np.zeros(0, dtype=bool)
     rank = np.empty(len(text), dtype=np.int32)
     rank[starts] = np.arange(len(starts), dtype=np.int32)
-    order = suffix_order(text, starts, size)
+    order = suffix_order(text, starts, size, rising)
     view = np.lib.stride_tricks.sliding_window_view(text, size)
     new = np.ones(len(order), dtype=bool)
     for low in range(1, len(order), 1 << 18):  # common prefixes of neighbours, a slice at a time
@@ -343,10 +373,13 @@ def drop_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
         whole = np.frombuffer(b"".join(
             pa.decompress(row["bytes"], sum(row["lengths"]) + len(row["lengths"]) * (window - 1), CODEC, asbytes=True)
             for row in table.select(["lengths", "bytes"]).to_pylist()), dtype=np.uint8)
+        # A bucket has nearly as many windows as bytes, so they and their documents are kept as numbers of 32 bits.
         begins = np.cumsum(lengths + window - 1) - (lengths + window - 1)
-        doc, at = np.repeat(ids, lengths), windows.expand(starts, lengths)
-        repeated = repeated_windows(whole, windows.expand(begins, lengths), doc, window)
-        doc, at = doc[repeated], at[repeated]
+        number = np.unique(ids, return_inverse=True)[1].astype(np.int32)
+        repeated = np.flatnonzero(repeated_windows(whole, windows.expand(begins, lengths, np.int32), np.repeat(number, lengths), window))
+        ends = np.cumsum(lengths)
+        block = np.searchsorted(ends, repeated, side="right")
+        doc, at = ids[block], starts[block] + repeated - (ends - lengths)[block]
         first, n = windows.runs_of(doc, at) if len(doc) else (doc, doc)
         return pa.table({"id": np.concatenate([doc[first], _flat(known, "ids")]),
                          "start": np.concatenate([at[first], _flat(known, "starts")]),

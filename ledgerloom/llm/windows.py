@@ -59,10 +59,12 @@ def runs_of(ids: np.ndarray, starts: np.ndarray, *more: np.ndarray) -> tuple[np.
     return first, np.diff(first, append=len(ids))
 
 
-def expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def expand(starts: np.ndarray, lengths: np.ndarray, dtype: type = np.int64) -> np.ndarray:
     """All numbers of the given runs."""
     ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+    numbers = np.arange(ends[-1] if len(ends) else 0, dtype=dtype)
+    numbers += np.repeat((starts - ends + lengths).astype(dtype), lengths)
+    return numbers
 
 
 def parts(ids: pa.Array, texts: pa.Array, most_bytes: int, *more: pa.Array) -> Iterator[tuple]:

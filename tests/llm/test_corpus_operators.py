@@ -1,6 +1,7 @@
 """Every operator against a brute-force version, on ordinary and odd rows and on an empty table."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -143,6 +144,30 @@ def test_suffix_order():
         assert strings == sorted(text[i:i + 10].tobytes() for i in starts)
 
 
+def test_rising_suffixes_in_slices():
+    text = np.repeat(np.random.default_rng(2).integers(0, 3, 200).astype(np.uint8), np.arange(200) % 9)
+    whole = text.tobytes()
+    want = [whole[i:] < whole[i + 1:] for i in range(len(text))]
+    for most in (1, 7, len(text), 1 << 20):
+        assert suffixes.rising_suffixes(text, most).tolist() == want
+
+
+def test_rows_are_ordered_by_all_columns():
+    for n in (0, 1, 500):
+        columns = np.random.default_rng(n).integers(0, 4, (5, n)).astype(np.uint64)
+        assert columns[:, suffixes.order_of_rows(columns)].T.tolist() == sorted(columns.T.tolist())
+
+
+def test_a_long_text_is_compared_in_few_bytes_each():
+    text = np.random.default_rng(3).integers(97, 123, 4_000_000).astype(np.uint8)
+    starts = np.arange(0, len(text) - 50, 5_000)
+    tracemalloc.start()
+    assert not suffixes.repeated_windows(text, starts, starts, 50).any()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 * len(text)
+
+
 def test_mixing(spark):
     mixed = mixing.mix(frame(spark))
     same_columns(mixed, "mix")
