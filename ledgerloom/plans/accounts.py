@@ -22,6 +22,8 @@ PUBLISHED_AS_OF = "2019-04-22"
 #: Nonces, and seconds of a statement, that are put in order in one group.
 NONCES_AT_ONCE = 65_536
 SECONDS_AT_ONCE = 3_600
+#: Legs of accounts that are put in order in one group, and the shares of accounts that are counted together.
+LEGS_AT_ONCE, SHARES = 200_000, 65_536
 
 
 def account_legs(t: Tables, start=None, end=None) -> DataFrame:
@@ -36,32 +38,49 @@ def account_limbs(t: Tables, start=None, end=None, *more: tuple[DataFrame, str])
     return Limbs.holding((within(t.native_txs, start, end), "value"), (within(t.token_transfers, start, end), "value"), *more)
 
 
+def busy_shares(legs: DataFrame) -> list[int]:
+    """Shares of the accounts, by hash, that have more than ``LEGS_AT_ONCE`` legs together; most have none.
+
+    Only counts are exchanged for it, one for each share and task.
+    """
+    counts = legs.groupBy(share_of_account().alias("share")).count().where(F.col("count") > LEGS_AT_ONCE)
+    return [row["share"] for row in counts.collect()]
+
+
+def share_of_account() -> Column:
+    return F.pmod(F.xxhash64(*KEY), F.lit(SHARES))
+
+
 def statement(t: Tables, start=OPENING_AS_OF) -> DataFrame:
     """Each transaction's change to each account, with the balance after it.
 
-    Balances are carried from hour to hour and then within the hour, so that a busy
-    account is not put in order in one task.
+    An account's legs meet once, in order after its opening balance. A busy account is not
+    put in order in one task: each hour of it is a group, opened by the balance before.
     """
-    entry = (*KEY, "block_timestamp", "transaction_hash")
-    hour = F.floor(F.unix_seconds("block_timestamp") / SECONDS_AT_ONCE)
     limbs = account_limbs(t, start, None, (t.native_opening, "balance"), (t.token_opening, "balance"))
-    changes = limbs.split(account_legs(t, start), entry, "value", "sign").groupBy(*entry).agg(*limbs.sums())
-    changes = changes.withColumn("hour", hour)
-    opening = balance_legs(t.native_opening.withColumn("token_address", F.lit(None).cast("string")), KEY) \
-        .unionByName(balance_legs(t.token_opening, KEY))
-    opening = limbs.split(opening, KEY, "value").withColumn("hour", F.lit(None).cast("long"))  # NULL comes first
+    legs = account_legs(t, start)
+    busy = share_of_account().isin(busy_shares(legs))
+    hour = F.floor(F.unix_seconds("block_timestamp") / SECONDS_AT_ONCE)
+    none = F.lit(None).cast("string")
+    opening = balance_legs(t.native_opening.withColumn("token_address", none), KEY).unionByName(balance_legs(t.token_opening, KEY))
 
-    hours = changes.select(*KEY, "hour", *limbs.names("_l")).unionByName(opening).groupBy(*KEY, "hour").agg(*limbs.sums())
+    hours = limbs.split(legs.where(busy).withColumn("hour", hour), (*KEY, "hour"), "value", "sign").unionByName(
+        limbs.split(opening.where(busy).withColumn("hour", F.lit(None).cast("long")), (*KEY, "hour"), "value"))  # NULL comes first
     earlier = Window.partitionBy(*KEY).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = hours.select(F.struct(*KEY, "hour").alias("at"),
-                           *[F.sum(n).over(earlier).alias(c) for n, c in zip(limbs.names("_l"), limbs.names("_c"))])
-    here = [F.col(name).eqNullSafe(F.col("at")[name]) for name in (*KEY, "hour")]
-    within = Window.partitionBy(*KEY, "hour").orderBy("block_timestamp", "transaction_hash") \
+    before = hours.groupBy(*KEY, "hour").agg(*limbs.sums()).select(*KEY, "hour", *[F.sum(n).over(earlier).alias(n) for n in limbs.names("_l")])
+    before = limbs.render(before.where("hour IS NOT NULL"), out="value").withColumn("sign", F.lit(1))
+
+    entry = (*KEY, "hour", "block_timestamp", "transaction_hash")
+    group = F.when(busy, hour).otherwise(0)
+    rows = legs.withColumn("hour", group).unionByName(before, allowMissingColumns=True).unionByName(
+        opening.where(~busy).withColumn("hour", F.lit(0).cast("long")), allowMissingColumns=True)
+    limbs = limbs.wider()
+    changes = limbs.split(rows.repartition(*KEY, "hour"), entry, "value", "sign").groupBy(*entry).agg(*limbs.sums())
+    until_now = Window.partitionBy(*KEY, "hour").orderBy("block_timestamp", "transaction_hash") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = [(F.sum(n).over(within) + F.coalesce(c, F.lit(0))).cast("decimal(38,0)").alias(b)
-             for n, c, b in zip(limbs.names("_l"), limbs.names("_c"), limbs.names("_b"))]
-    rows = changes.join(carried.where("at.hour IS NOT NULL"), here).select(*entry, *limbs.names("_l"), *after)
-    return limbs.render(limbs.render(rows, "_l", "change"), "_b", "balance").select(*entry, "change", "balance")
+    after = [F.sum(n).over(until_now).cast("decimal(38,0)").alias(b) for n, b in zip(limbs.names("_l"), limbs.names("_b"))]
+    stated = changes.select(*entry, *limbs.names("_l"), *after).where("block_timestamp IS NOT NULL")
+    return limbs.render(limbs.render(stated, "_l", "change"), "_b", "balance").select(*KEY, *entry[3:], "change", "balance")
 
 
 def split_wallets(t: Tables, cutoff=REBUILD_CUTOFF) -> DataFrame:
