@@ -52,17 +52,24 @@ def rising_suffixes(text: np.ndarray, most: int = BYTES_AT_ONCE) -> np.ndarray:
 
 
 def order_of_rows(columns: np.ndarray) -> np.ndarray:
-    """Order by the first column, then the next: a column is only looked at for rows that are equal so far."""
+    """Order by the first column, then the next: a column only sorts groups of rows that are equal so far and differ in it."""
     order = np.argsort(columns[0])
-    tied, group, values = np.arange(len(order)), np.zeros(len(order), dtype=np.int64), columns[0][order]
+    values = columns[0][order]
+    new = np.ones(len(order), dtype=bool)  # the first row of each group of equal ones
+    new[1:] = values[1:] != values[:-1]
     for column in columns[1:]:
-        new = np.ones(len(tied) + 1, dtype=bool)  # one more, as the last row has no next
-        new[1:-1] = (values[1:] != values[:-1]) | (group[1:] != group[:-1])
-        several = ~(new[1:] & new[:-1])
-        tied, group = tied[several], np.cumsum(new[:-1])[several]
-        values = column[order[tied]]
-        sub = np.lexsort((values, group))
-        order[tied], values = order[tied[sub]], values[sub]
+        values = column[order]
+        differs = ~new
+        differs[1:] &= values[1:] != values[:-1]
+        if not differs.any():
+            continue
+        group = np.cumsum(new, dtype=np.int32) - 1
+        mixed = np.zeros(group[-1] + 1, dtype=bool)
+        mixed[group[differs]] = True
+        at = np.flatnonzero(mixed[group])
+        sub = at[np.lexsort((values[at], group[at]))]
+        order[at], values[at] = order[sub], values[sub]
+        new[1:] |= values[1:] != values[:-1]
     return order
 
 
