@@ -6,9 +6,11 @@ block time is earlier than that. This is the per-row form of the watermark
 Structured Streaming keeps per micro-batch.
 
 Within a micro-batch the running maximum is computed without gathering the
-batch into one task: rows are dealt out by fixed steps of their arrival time,
-each step computes its own running maximum with a window, and the latest block
-time of all earlier steps (one row per step) is carried in. The latest block time of
+batch into one task: the batch is reduced to the latest block time of each moment of
+arrival, these moments are dealt out by fixed steps of time, each step computes its own
+running maximum with a window, and the latest block time of all earlier steps (one row
+per step) is carried in. Each row then meets the watermark of its moment in a join, which
+Spark can split where a load stamped many rows with one moment. The latest block time of
 all earlier batches, a single value, is the only state kept between batches.
 """
 
@@ -22,7 +24,7 @@ from ledgerloom import schemas
 from ledgerloom.streaming.versions import BatchVersions
 
 DELAY = "1 hour"
-#: Rows that arrive within one such step are ordered in one task.
+#: Moments of arrival within one such step are ordered in one task.
 STEP_SECONDS = 600
 LATE_SCHEMA = T.StructType([
     T.StructField("hash", T.StringType()), T.StructField("block_timestamp", T.TimestampType()),
@@ -33,17 +35,18 @@ STATE_SCHEMA = T.StructType([T.StructField("max_block_timestamp", T.TimestampTyp
 def late_rows(batch: DataFrame, carried, delay: str = DELAY, step_seconds: int = STEP_SECONDS) -> DataFrame:
     """Late rows of one batch, given the latest block time of all earlier batches (or None)."""
     arrival = F.unix_micros(F.col("loaded_at"))
-    stepped = batch.select("hash", "block_timestamp", "loaded_at",
-                           F.floor(arrival / (step_seconds * 1_000_000)).alias("_step"))
-    per_step = stepped.groupBy("_step").agg(F.max("block_timestamp").alias("_step_max"))
+    moments = batch.groupBy("loaded_at").agg(F.max("block_timestamp").alias("_latest")) \
+                   .withColumn("_step", F.floor(arrival / (step_seconds * 1_000_000)))
+    per_step = moments.groupBy("_step").agg(F.max("_latest").alias("_step_max"))
     earlier = Window.orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
     carry_in = per_step.select("_step", F.max("_step_max").over(earlier).alias("_before_step"))
-    within = Window.partitionBy("_step").orderBy(arrival).rangeBetween(Window.unboundedPreceding, -1)
-    joined = stepped.withColumn("_local", F.max("block_timestamp").over(within)).join(carry_in, "_step", "left")
-    before_batch = F.lit(carried).cast("timestamp")
-    highest = F.greatest(F.col("_local"), F.col("_before_step"), before_batch)
+    within = Window.partitionBy("_step").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+    before = moments.withColumn("_local", F.max("_latest").over(within)).join(carry_in, "_step") \
+                    .select("loaded_at", F.greatest("_local", "_before_step").alias("_before"))
+    highest = F.greatest(F.col("_before"), F.lit(carried).cast("timestamp"))
     watermark = highest - F.expr(f"INTERVAL {delay}")
-    return joined.withColumn("watermark", watermark) \
+    return batch.select("hash", "block_timestamp", "loaded_at").join(before, "loaded_at", "left") \
+        .withColumn("watermark", watermark) \
         .where(F.col("block_timestamp") < F.col("watermark")) \
         .select("hash", "block_timestamp", "loaded_at", "watermark")
 

@@ -126,3 +126,21 @@ def test_late_rows_equal_a_plain_calculation(spark):
             expected += [(h, at, arrival, latest - 3_600_000_000) for h, at, _ in together if at < latest - 3_600_000_000]
         latest = max([at for _, at, _ in together] + ([] if latest is None else [latest]))
     assert got == sorted(expected) and got
+
+
+def test_rows_stamped_with_one_moment_are_shared_out(spark):
+    load = spark.range(80_000, numPartitions=4).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("hash"), F.timestamp_seconds(F.col("id")).alias("block_timestamp"),
+        F.timestamp_seconds(90_000 + F.col("id") % 1).alias("loaded_at"))
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k"}
+    usual = {name: spark.conf.get(name) for name in sizes}
+    for name, value in sizes.items():
+        spark.conf.set(name, value)
+    try:
+        late = late_rows(load, utc("1970-01-01 22:00:00")).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+    assert sum(n for _, n in late) == 21 * 3600
+    assert max(n for _, n in late) < 40_000
